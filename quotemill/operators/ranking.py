@@ -1,27 +1,71 @@
-"""Exact ranks, cumulative counts and medians of groups that are too large for one task.
+"""Exact ranks, cumulative counts and medians of groups of any size.
 
-A window ordered by value sorts its whole group in one task. Here the value axis is cut into slices
-of about equal size, each slice is ranked by itself, and the sizes of the slices ahead of it are
-added. The cuts come from approximate quantiles, but they only balance the work: any cuts give the
-same, exact result. Values order as in Spark, with NaN greatest, and nulls always come last.
+A window ordered by value sorts its whole group in one task. These operators count first: groups
+within `spark.quotemill.maxGroupRows` get that plain window, and larger ones are cut into slices
+that many tasks sort. Values order as in Spark, with NaN greatest, and nulls always come last.
 """
 
-import math
-from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import accumulate
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
-from quotemill.functions.search import constants, count_at_most
-from quotemill.session import shuffle_partitions
+from quotemill.operators.skew import groups_fit
+from quotemill.operators.slicing import in_cells, numbered
 from quotemill.sources.scratch import materialize
 
-_SLICES_PER_TASK = 4
-_MAX_SLICES = 16_384
+
+@dataclass(frozen=True)
+class Rank:
+    """SQL's RANK of a numeric column, under a name: ties share a rank and leave a gap."""
+
+    name: str
+    value: str
+    descending: bool = True
+
+
+@dataclass(frozen=True)
+class Ranker:
+    """Rows whose groups have been counted, so that it is known how to rank them."""
+
+    rows: DataFrame
+    within: tuple[str, ...]
+    fits: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, within: Sequence[str] = ()) -> "Ranker":
+        """Compute the rows once, now, to rank all of them or each group of the `within` columns."""
+        table = materialize(rows)
+        return cls(table, tuple(within), groups_fit(table, within))
+
+    def then(self, derived: DataFrame) -> "Ranker":
+        """A ranker for rows that were derived from these, and are no more numerous in any group."""
+        return replace(self, rows=derived) if self.fits else Ranker.of(derived, self.within)
+
+    def with_rank(self, rank: Rank, ordered: bool = False) -> DataFrame:
+        """The rows with one rank; if `ordered`, sorted by group and rank."""
+        order = _order(rank.value, rank.descending)
+        if self.fits:
+            ranked = self.with_ranks([rank])
+            return ranked.orderBy(*self.within, order) if ordered else ranked
+        return _rank_in_cells(numbered(self.rows), rank, self.within, ordered)
+
+    def with_ranks(self, ranks: Sequence[Rank]) -> DataFrame:
+        """The rows, which must be distinct, with several ranks of doubles that are never NaN."""
+        if self.fits:
+            group = Window.partitionBy(*self.within)
+            windows = {r.name: group.orderBy(_order(r.value, r.descending)) for r in ranks}
+            return self.rows.withColumns({name: F.rank().over(w) for name, w in windows.items()})
+
+        # Stacked into one column, any number of values is ranked in the same pass.
+        signed = F.array(*(r.value if r.descending else F.negative(r.value) for r in ranks))
+        stacked = numbered(self.rows).select("*", F.posexplode(signed).alias("_which", "_value"))
+        ranked = _rank_in_cells(stacked, Rank("_rank", "_value"), [*self.within, "_which"], False)
+        which, place = F.col("_which"), F.col("_rank")
+        return ranked.groupBy(*self.rows.columns).agg(
+            *(F.max(F.when(which == at, place)).alias(r.name) for at, r in enumerate(ranks))
+        )
 
 
 def with_rank(
@@ -32,22 +76,9 @@ def with_rank(
     within: Sequence[str] = (),
     descending: bool = True,
     ordered: bool = False,
-    rank_type: str = "int",
 ) -> DataFrame:
-    """Add SQL's RANK of a numeric column: ties share a rank and leave a gap.
-
-    The rank is over all rows, or over each group of the `within` columns. With `ordered`, the rows
-    come back in rank order, at no further shuffle. The input is computed once, during this call.
-    """
-    sliced = _in_slices(rows, value, within, descending, F.lit(1))
-    order = F.desc(value) if descending else F.asc(value)
-    if ordered:
-        sliced = sliced.repartitionByRange("_cell")
-    rank = F.col("_ahead") + F.rank().over(Window.partitionBy("_cell").orderBy(order))
-    ranked = sliced.withColumn(name, rank.cast(rank_type))
-    if ordered:
-        ranked = ranked.orderBy("_cell", order)
-    return ranked.select(*rows.columns, name)
+    """Add one rank. The rows are computed once, during this call."""
+    return Ranker.of(rows, within).with_rank(Rank(name, value, descending), ordered)
 
 
 def cumulative_counts(
@@ -58,100 +89,42 @@ def cumulative_counts(
     `rows_equal` counts the rows with the value, `rows_ahead` those that come before it, and
     `rows_total` all rows of the group.
     """
-    histogram = rows.groupBy(*within, value).agg(F.count("*").alias("rows_equal"))
-    sliced = _in_slices(histogram, value, within, descending, F.col("rows_equal"))
-    so_far = (
-        Window.partitionBy("_cell")
-        .orderBy(F.desc(value) if descending else F.asc(value))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    ahead = F.col("_ahead") + F.sum("rows_equal").over(so_far) - F.col("rows_equal")
-    return sliced.select(
+    histogram = materialize(rows.groupBy(*within, value).agg(F.count("*").alias("rows_equal")))
+    if groups_fit(histogram, within):
+        cell = Window.partitionBy(*within)
+        placed = histogram.withColumns({"_ahead": F.lit(0), "_total": F.sum("rows_equal").over(cell)})
+    else:
+        cell = Window.partitionBy("_cell")
+        placed = in_cells(numbered(histogram), value, within, descending, F.col("rows_equal"))
+    earlier = cell.orderBy(_order(value, descending)).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = F.col("_ahead") + F.zeroifnull(F.sum("rows_equal").over(earlier))
+    return placed.select(
         *histogram.columns, ahead.alias("rows_ahead"), F.col("_total").alias("rows_total")
     )
 
 
 def medians(rows: DataFrame, value: str, name: str, *, within: Sequence[str]) -> DataFrame:
-    """The exact median of each group that has a non-null value."""
-    counts = cumulative_counts(rows.where(F.isnotnull(value)), value, within=within)
+    """The exact median of each group that has a non-null value. The rows are read twice."""
+    values = rows.where(F.isnotnull(value))
+    if groups_fit(values, within):
+        return values.groupBy(*within).agg(F.median(value).alias(name))
+    counts = cumulative_counts(values, value, within=within)
     middle = counts.where("rows_total BETWEEN 2 * rows_ahead AND 2 * (rows_ahead + rows_equal)")
     return middle.groupBy(*within).agg(F.avg(value).alias(name))
 
 
-@dataclass(frozen=True)
-class _Slicing:
-    """Where each slice but the first begins, and over how many tasks each may be spread.
-
-    A value that fills several slices gets one to itself. Its rows are all tied, so they need not
-    meet, and the slice is dealt out in parts. NaN and null are always treated like that.
-    """
-
-    starts: list[float]
-    parts: list[int]
+def _order(value: str, descending: bool) -> Column:
+    return F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
 
-    @classmethod
-    def of(cls, rows: DataFrame, value: str) -> "_Slicing":
-        count = min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
-        shares = [step / count for step in range(1, count)]
-        repeats = Counter(rows.approxQuantile(value, shares, 0.25 / count))
-        kind = rows.schema[value].dataType
-        parts = dict.fromkeys(repeats, 1)
-        for cut, times in repeats.items():
-            if times > 1 and _stands_for_one_value(cut, kind):
-                parts[cut] = times
-                parts.setdefault(math.nextafter(cut, math.inf), 1)
-        starts = sorted(parts)
-        return cls([*starts, math.nan], [1, *(parts[start] for start in starts), count])
-
-    def assign(self, table: DataFrame, value: str, descending: bool) -> DataFrame:
-        """Add `_slice`, counted in rank order, and `_part` to the rows of a Parquet scan."""
-        found, last = count_at_most(self.starts, value), len(self.starts)
-        position = F.when(F.isnull(value), last + 1).otherwise(last - found if descending else found)
-        parts = [*(reversed(self.parts) if descending else self.parts), self.parts[-1]]
-        # A row's place in its file tells exact copies apart, and is the same when a task reruns.
-        part = F.col("_metadata.row_index") % F.get(constants(parts, "int"), "_slice")
-        return table.withColumn("_slice", position).withColumn("_part", part)
-
-
-def _stands_for_one_value(cut: float, kind) -> bool:
-    """Whether all values of a column that equal `cut` as doubles also equal each other."""
-    if isinstance(kind, IntegralType):
-        return abs(cut) < 2**53
-    return isinstance(kind, (DoubleType, FloatType))
-
-
-def _in_slices(
-    rows: DataFrame, value: str, within: Sequence[str], descending: bool, weight: Column
-) -> DataFrame:
-    """Place each row in a `_cell`, which is small enough for one task to sort.
 
-    `_ahead` is the weight of the row's group in earlier slices, and `_total` that in all slices.
-    """
-    table = materialize(rows)
-    slicing = _Slicing.of(table, value)
-    cell = F.struct(*within, "_slice", "_part")
-    sliced = slicing.assign(table, value, descending).withColumn("_cell", cell)
-    if not within:
-        weights = dict(sliced.groupBy("_slice").agg(F.sum(weight)).collect())
-        in_order = (weights.get(position, 0) for position in range(len(slicing.parts) + 1))
-        ahead = list(accumulate(in_order, initial=0))
-        return sliced.withColumns(
-            {
-                "_ahead": F.get(constants(ahead, "bigint"), "_slice"),
-                "_total": F.lit(ahead[-1]).cast("bigint"),
-            }
-        )
-
-    group = Window.partitionBy(*within).orderBy("_slice")
-    earlier = group.rangeBetween(Window.unboundedPreceding, -1)
-    whole = group.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy(*within, "_slice", "_part")
-        .agg(F.sum(weight).alias("_weight"))
-        .select(
-            cell.alias("_cell"),
-            F.coalesce(F.sum("_weight").over(earlier), F.lit(0)).alias("_ahead"),
-            F.sum("_weight").over(whole).alias("_total"),
-        )
-    )
-    return sliced.join(offsets, "_cell")
+def _rank_in_cells(rows: DataFrame, rank: Rank, within: Sequence[str], ordered: bool) -> DataFrame:
+    placed = in_cells(rows, rank.value, within, rank.descending, F.lit(1))
+    order = _order(rank.value, rank.descending)
+    if ordered:
+        # One shuffle by ranges of cells then serves both the window and the final sort.
+        placed = placed.repartitionByRange("_cell")
+    place = F.col("_ahead") + F.rank().over(Window.partitionBy("_cell").orderBy(order))
+    ranked = placed.withColumn(rank.name, place.cast("int"))
+    if ordered:
+        ranked = ranked.orderBy("_cell", order)
+    return ranked.select(*rows.columns, rank.name).drop("_row")

@@ -8,25 +8,31 @@ from pyspark.sql import functions as F
 
 from quotemill.functions import ColumnOrName
 from quotemill.functions.times import epoch_hour
-from quotemill.session import shuffle_partitions
+from quotemill.session import max_group_rows, shuffle_partitions
 
-HOT_KEY_ROWS = "spark.quotemill.hotKeyRows"
-
-_DEFAULT_HOT_KEY_ROWS = 20_000
 _HOT_KEYS_PER_TASK = 2
+_SALTS_PER_TASK = 4
+
+
+def groups_fit(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether every group, or without keys the whole table, is small enough for one task."""
+    return _oversized(rows, keys).isEmpty()
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that have too many rows to leave to one task.
+    """The non-null keys that have too many rows to leave to one task.
 
-    They are the largest few per shuffle task, so the list is bounded, and every other key holds
-    at most half of a task's fair share. Keys below `spark.quotemill.hotKeyRows` are never hot.
+    They are the largest few per shuffle task, so the list is bounded. Any other key either is small
+    or holds at most half of a task's fair share of the rows, so splitting it would gain nothing.
     """
-    spark = rows.sparkSession
-    least = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    sizes = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") >= least)
-    largest = sizes.orderBy(F.desc("count")).limit(_HOT_KEYS_PER_TASK * shuffle_partitions(spark))
-    return [row[key] for row in largest.collect()]
+    largest = _oversized(rows.where(F.isnotnull(key)), [key]).orderBy(F.desc("_rows"))
+    most = _HOT_KEYS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    return [row[key] for row in largest.take(most)]
+
+
+def _oversized(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return sizes.where(f"_rows > {max_group_rows(rows.sparkSession)}")
 
 
 def with_group_min(
@@ -36,8 +42,8 @@ def with_group_min(
 
     Groups are salted by `spread_by`, which should differ between rows. Keys must not be null.
     """
-    salts = shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), 4 * salts))
+    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     least = (
         salted.groupBy(*keys, "_salt")
         .agg(F.min(value).alias(name))

@@ -9,10 +9,12 @@ large as the input: no step needs it in one place.
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.search import constants, count_at_most
+from quotemill.operators.skew import groups_fit
 from quotemill.session import shuffle_partitions
 from quotemill.sources.scratch import materialize
 
@@ -27,12 +29,12 @@ def skyline(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """
     x, y, z = measures
     table = materialize(rows.dropna(subset=[x, y, z]))
+    if groups_fit(table, []):
+        return _sweep(table, [], measures)
+
     count = min(shuffle_partitions(rows.sparkSession), _MAX_CUTS)
     shares = [step / (count + 1) for step in range(1, count + 1)]
     x_cuts, y_cuts = table.approxQuantile([x, y], shares, 0.25 / count)
-    if not x_cuts:
-        return table
-
     placed = table.select(x, y, z, _slab(x, x_cuts).alias("_x"), _slab(y, y_cuts).alias("_y"))
     peaks = placed.groupBy("_x", "_y").agg(F.max(z).alias("peak")).toPandas()
     bars = rows.sparkSession.createDataFrame(_bars(peaks), "_x int, _y int, _bar double")
@@ -42,12 +44,14 @@ def skyline(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
         .drop("_bar")
         .distinct()
     )
-    for axis in ("_x", "_y"):
-        points = _sweep_slabs(points, axis, measures)
+    # The grid has settled the slabs of a single value, which may be huge, so they go cell by cell.
+    for axis, other in (("_x", "_y"), ("_y", "_x")):
+        piece = F.when(F.col(axis) % 2 == 1, F.col(other)).otherwise(-1)
+        points = _sweep(points.withColumn("_piece", piece), [axis, "_piece"], measures)
     return table.join(points, [x, y, z], "semi").select(*rows.columns)
 
 
-def _slab(value: str, cuts: list[float]):
+def _slab(value: str, cuts: list[float]) -> Column:
     """Slabs in ascending order: odd ones hold exactly a cut value, even ones what lies between."""
     cuts = sorted(set(cuts))
     passed = count_at_most(cuts, value)
@@ -55,7 +59,7 @@ def _slab(value: str, cuts: list[float]):
     return passed * 2 - on_cut.cast("int")
 
 
-def _bars(peaks):
+def _bars(peaks: pd.DataFrame) -> pd.DataFrame:
     """For each occupied cell, the least third value at which the grid cannot beat a point."""
     i, j = peaks["_x"].to_numpy(), peaks["_y"].to_numpy()
     grid = np.full((i.max() + 2, j.max() + 2), np.nan)
@@ -70,25 +74,23 @@ def _bars(peaks):
     return peaks[["_x", "_y"]].assign(_bar=bar)[rival != np.inf]
 
 
-def _sweep_slabs(points: DataFrame, axis: str, measures: Sequence[str]) -> DataFrame:
-    """Drop the distinct points that are beaten within their slab of one axis."""
-    x, y, z = measures
+def _sweep(points: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Drop the points that are beaten within their group."""
 
-    def unbeaten(slab):
+    def unbeaten(group):
         from bisect import bisect_left, bisect_right
 
-        slab = slab.sort_values([x, y, z], ascending=False)
+        group = group.sort_by([(measure, "descending") for measure in measures])
         # The staircase of what came before: along it, y rises while z falls.
-        step_y, step_depth, kept = [], [], []
-        for height, depth in zip(slab[y].tolist(), (-slab[z]).tolist()):
-            at = bisect_left(step_y, height)
-            kept.append(at == len(step_y) or step_depth[at] > depth)
-            if kept[-1]:
-                covered = slice(bisect_left(step_depth, depth), bisect_right(step_y, height))
-                step_y[covered], step_depth[covered] = [height], [depth]
-        return slab.loc[kept].drop(columns="_piece")
-
-    # The grid has settled the slabs of a single value, which may be huge, so they go cell by cell.
-    other = "_y" if axis == "_x" else "_x"
-    pieces = points.withColumn("_piece", F.when(F.col(axis) % 2 == 1, F.col(other)).otherwise(-1))
-    return pieces.groupBy(axis, "_piece").applyInPandas(unbeaten, points.schema)
+        step_y, step_depth = [], []
+        kept, last_kept = [], None
+        for x, y, z in zip(*(group[measure].to_pylist() for measure in measures)):
+            at = bisect_left(step_y, y)
+            if at == len(step_y) or step_depth[at] > -z:
+                covered = slice(bisect_left(step_depth, -z), bisect_right(step_y, y))
+                step_y[covered], step_depth[covered] = [y], [-z]
+                last_kept = (x, y, z)
+            kept.append((x, y, z) == last_kept)
+        return group.filter(kept)
+
+    return points.groupBy(*keys).applyInArrow(unbeaten, points.schema)

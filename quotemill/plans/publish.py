@@ -7,8 +7,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.rankings import leaderboard, observations
-from quotemill.rankings.measures import asset_measures
+from quotemill.rankings import observations
+from quotemill.rankings.leaderboard import Leaderboard
 from quotemill.rankings.scoring import DEFAULT_SCORING, RANK_OF, Scoring
 from quotemill.sources import scratch
 from quotemill.sources.store import DatedTable, history_table, read_or_empty, replace_table
@@ -56,13 +56,10 @@ def _publish_latest_date(history: DataFrame, analytics_dir: str) -> None:
 
 @scratch.scope()
 def _publish_rankings(history: DataFrame, analytics_dir: str, scoring: Scoring) -> None:
-    measures = asset_measures(history, scoring=scoring)
-    ranked = scratch.materialize(leaderboard.rank_measures(measures, scoring))
+    board = Leaderboard.of(history, scoring=scoring, with_volume=True, reused=True)
     for table, measure in SINGLE_RANKINGS.items():
-        ranking = ranked.select("name", *leaderboard.RANKING_COLUMNS[measure])
-        replace_table(ranking.dropna(subset=measure), f"{analytics_dir}/{table}")
-    board = leaderboard.full_leaderboard(ranked, scoring=scoring)
-    replace_table(board, f"{analytics_dir}/{LEADERBOARD}")
+        replace_table(board.ranking(measure), f"{analytics_dir}/{table}")
+    replace_table(board.full(), f"{analytics_dir}/{LEADERBOARD}")
 
 
 def read_published(spark: SparkSession, analytics_dir: str) -> DataFrame:

@@ -6,5 +6,5 @@ observations AS (
 )
 SELECT name, count(*) FILTER (NOT is_new) AS stored_rows, count(*) FILTER (is_new) AS new_rows,
     avg(market_cap) AS avg_market_cap,
-    round(avg(current_price)::VARCHAR::DECIMAL(38, 20), 3)::DOUBLE AS average_price
+    $mean_price AS average_price
 FROM observations GROUP BY name

@@ -9,9 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.ranking import with_rank
+from quotemill.operators.ranking import Rank, Ranker
 from quotemill.rankings.measures import asset_measures
 from quotemill.rankings.scoring import DEFAULT_SCORING, RANK_OF, Scoring, weighted_score
+from quotemill.sources.scratch import materialize
+
+SCORE = "top_performing_score"
+FINAL_RANK = Rank("top_performing_rank", SCORE, descending=False)
 
 # Column lists of the published tables, without their key.
 RANKING_COLUMNS = {
@@ -27,116 +31,105 @@ LEADERBOARD_COLUMNS = (
     "total_volume",
     "vol_market_ratio",
     "vol_market_rank",
-    "top_performing_score",
-    "top_performing_rank",
+    SCORE,
+    FINAL_RANK.name,
 )
 
 
-def single_ranking(
-    history: DataFrame, measure: str, key: str = "name", scoring: Scoring = DEFAULT_SCORING
-) -> DataFrame:
-    """The assets that have one measure, in its rank order."""
-    *columns, rank = RANKING_COLUMNS[measure]
-    values = asset_measures(history, key, scoring).select(key, *columns).dropna(subset=measure)
-    descending = measure not in scoring.lowest_first
-    return with_rank(values, measure, rank, descending=descending, ordered=True)
-
-
-def rank_measures(
-    measures: DataFrame, scoring: Scoring = DEFAULT_SCORING, within: Sequence[str] = ()
-) -> DataFrame:
-    """Add the rank of each measure to a table of one row per asset (and `within` group).
+class Leaderboard:
+    """The rankings of a table of measures, which has one row per key (and `within` group).
 
-    The measures are stacked into one column, so that all three are ranked in the same pass.
+    `ranked` holds all its rows with the rank of each measure. The measures are computed once, when
+    the leaderboard is made; set `reused` to compute `ranked` only once as well. The volume at the
+    peak ratio is costlier than the rest, and is left out unless `with_volume` is set.
     """
-    signed = [F.negative(name) if name in scoring.lowest_first else name for name in RANK_OF]
-    stacked = measures.select("*", F.posexplode(F.array(*signed)).alias("measure", "value"))
-    ranked = with_rank(stacked.dropna(subset="value"), "value", "rank", within=[*within, "measure"])
-    measure, rank = F.col("measure"), F.col("rank")
-    return ranked.groupBy(*measures.columns).agg(
-        *(F.max(F.when(measure == at, rank)).alias(name) for at, name in enumerate(RANK_OF.values()))
-    )
-
 
-def contenders(ranked: DataFrame, key: str = "name") -> DataFrame:
-    """The rows of `rank_measures` that have a key and all three ranks."""
-    return ranked.dropna(subset=[key, *RANK_OF.values()])
+    def __init__(
+        self,
+        measures: DataFrame,
+        key: str = "name",
+        scoring: Scoring = DEFAULT_SCORING,
+        *,
+        within: Sequence[str] = (),
+        with_volume: bool = False,
+        reused: bool = False,
+    ):
+        self._key, self._scoring, self._within = key, scoring, within
+        volume = ["total_volume"] if with_volume else []
+        self._ranker = Ranker.of(measures.select(*within, key, *RANK_OF, *volume), within)
+        ranked = self._ranker.with_ranks([_rank_of(measure, scoring) for measure in RANK_OF])
+        self.ranked = materialize(ranked) if reused and not self._ranker.fits else ranked
+
+    @classmethod
+    def of(
+        cls, history: DataFrame, key: str = "name", scoring: Scoring = DEFAULT_SCORING, **options
+    ) -> "Leaderboard":
+        """The leaderboard of validated observations, which are read once."""
+        return cls(asset_measures(history, key, scoring), key, scoring, **options)
+
+    def ranking(self, measure: str) -> DataFrame:
+        """The assets that have one measure, with its rank."""
+        return self.ranked.select(self._key, *RANKING_COLUMNS[measure]).dropna(subset=measure)
+
+    def scored(self) -> DataFrame:
+        """The assets that have a key and all three measures, with their score; lower is better."""
+        contenders = self.ranked.dropna(subset=[self._key, *RANK_OF])
+        return contenders.withColumn(SCORE, weighted_score(self._scoring.weights))
+
+    def standings(self) -> DataFrame:
+        """The three ranks, the score and the final rank. A single leaderboard comes best first."""
+        columns = [*self._within, self._key, *RANK_OF.values(), SCORE, FINAL_RANK.name]
+        return self._final().select(*columns)
+
+    def full(self) -> DataFrame:
+        """The standings together with the measures behind them. Needs `with_volume`."""
+        return self._final().select(*self._within, self._key, *LEADERBOARD_COLUMNS)
+
+    def top(self, k: int) -> DataFrame:
+        """The first `k` assets; a tie at the edge is cut by key.
+
+        Whatever beats one of them is among them too, so only these `k` rows need a final rank.
+        """
+        best = self.scored().orderBy(SCORE, self._key).limit(k)
+        return best.select(
+            F.row_number().over(Window.orderBy(SCORE, self._key)).alias("list_position"),
+            self._key,
+            SCORE,
+            F.rank().over(Window.orderBy(SCORE)).alias(FINAL_RANK.name),
+        )
+
+    def _final(self) -> DataFrame:
+        return self._ranker.then(self.scored()).with_rank(FINAL_RANK, ordered=not self._within)
 
 
-def join_rankings(
-    by_cap: DataFrame, by_price: DataFrame, by_ratio: DataFrame, key: str = "name"
+def top_performers(
+    history: DataFrame, key: str = "name", scoring: Scoring = DEFAULT_SCORING
 ) -> DataFrame:
-    """The contenders, from three single rankings that were computed or stored separately."""
-    return by_cap.join(by_price, key).join(by_ratio, key)
-
+    """The full leaderboard of a history, best first."""
+    return Leaderboard.of(history, key, scoring, with_volume=True).full()
 
-def with_score(entrants: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
-    """Add each contender's `top_performing_score`; lower is better."""
-    return entrants.withColumn("top_performing_score", weighted_score(scoring.weights))
 
-
-def rank_scores(scored: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add `top_performing_rank`. A single leaderboard comes back in that order."""
-    return with_rank(
-        scored,
-        "top_performing_score",
-        "top_performing_rank",
-        within=within,
-        descending=False,
-        ordered=not within,
-    )
-
-
-def measure_ranks(
-    measures: DataFrame,
-    key: str = "name",
-    scoring: Scoring = DEFAULT_SCORING,
-    within: Sequence[str] = (),
+def single_ranking(
+    history: DataFrame, measure: str, key: str = "name", scoring: Scoring = DEFAULT_SCORING
 ) -> DataFrame:
-    """The contenders with their three ranks, but without the measures themselves."""
-    ranked = rank_measures(measures.select(*within, key, *RANK_OF), scoring, within)
-    return contenders(ranked, key).drop(*RANK_OF)
+    """The assets that have one measure, in its rank order, without computing the other two."""
+    values = asset_measures(history, key, scoring).select(key, *RANKING_COLUMNS[measure][:-1])
+    ranker = Ranker.of(values.dropna(subset=measure))
+    return ranker.with_rank(_rank_of(measure, scoring), ordered=True)
 
 
-def standings(
-    measures: DataFrame,
+def join_rankings(
+    by_cap: DataFrame,
+    by_price: DataFrame,
+    by_ratio: DataFrame,
     key: str = "name",
     scoring: Scoring = DEFAULT_SCORING,
-    within: Sequence[str] = (),
 ) -> DataFrame:
-    """The leaderboard as ranks and score only, one for each group of the `within` columns."""
-    return rank_scores(with_score(measure_ranks(measures, key, scoring, within), scoring), within)
+    """The full leaderboard from three stored single rankings, say to try out other weights."""
+    contenders = by_cap.join(by_price, key).join(by_ratio, key)
+    scored = contenders.withColumn(SCORE, weighted_score(scoring.weights))
+    return Ranker.of(scored).with_rank(FINAL_RANK, ordered=True).select(key, *LEADERBOARD_COLUMNS)
 
 
-def full_leaderboard(
-    ranked: DataFrame, key: str = "name", scoring: Scoring = DEFAULT_SCORING
-) -> DataFrame:
-    """The leaderboard with its measures, best first, from the result of `rank_measures`."""
-    board = rank_scores(with_score(contenders(ranked, key), scoring))
-    return board.select(key, *LEADERBOARD_COLUMNS)
-
-
-def top_performers(
-    history: DataFrame, key: str = "name", scoring: Scoring = DEFAULT_SCORING
-) -> DataFrame:
-    """The full leaderboard of a history, which is read once."""
-    ranked = rank_measures(asset_measures(history, key, scoring), scoring)
-    return full_leaderboard(ranked, key, scoring)
-
-
-def top_k(
-    history: DataFrame, k: int = 5, key: str = "name", scoring: Scoring = DEFAULT_SCORING
-) -> DataFrame:
-    """The first `k` assets of the leaderboard; a tie at the edge is cut by key.
-
-    Whatever beats one of them is among them too, so only these `k` rows need a final rank.
-    """
-    score = "top_performing_score"
-    entrants = measure_ranks(asset_measures(history, key, scoring), key, scoring)
-    best = with_score(entrants, scoring).orderBy(score, key).limit(k)
-    return best.select(
-        F.row_number().over(Window.orderBy(score, key)).alias("list_position"),
-        key,
-        score,
-        F.rank().over(Window.orderBy(score)).alias("top_performing_rank"),
-    )
+def _rank_of(measure: str, scoring: Scoring) -> Rank:
+    return Rank(RANK_OF[measure], measure, descending=measure not in scoring.lowest_first)

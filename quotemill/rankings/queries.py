@@ -16,7 +16,7 @@ def top_performing_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaderboard_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best names of the composite leaderboard."""
-    return leaderboard.top_k(tables.history(spark, data_dir))
+    return leaderboard.Leaderboard.of(tables.history(spark, data_dir)).top(5)
 
 
 def avg_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,16 +54,14 @@ def peak_ratio_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three single rankings side by side, for the names that are in all of them."""
-    history = tables.history(spark, data_dir)
-    rankings = (leaderboard.single_ranking(history, measure) for measure in RANK_OF)
-    return leaderboard.join_rankings(*rankings)
+    """The leaderboard as rebuilt by joining the three single rankings."""
+    board = leaderboard.Leaderboard.of(tables.history(spark, data_dir), with_volume=True, reused=True)
+    return leaderboard.join_rankings(*map(board.ranking, RANK_OF))
 
 
 def weighted_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name's three ranks and their weighted blend."""
-    values = measures.asset_measures(tables.history(spark, data_dir))
-    return leaderboard.with_score(leaderboard.measure_ranks(values))
+    return leaderboard.Leaderboard.of(tables.history(spark, data_dir)).scored().drop(*RANK_OF)
 
 
 def latest_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,2 @@
 WITH $history_leaderboard
-SELECT asset AS name, avg_market_cap, avg_market_cap_rank, average_price, avg_price_rank,
-    vol_market_ratio, total_volume, vol_market_rank
-FROM scored
+$full_leaderboard

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.search import constants, count_at_most
-from quotemill.operators.ranking import medians
+from quotemill.operators.ranking import medians, with_rank
 from quotemill.operators.skyline import skyline
-from quotemill.rankings import leaderboard, measures
+from quotemill.rankings import measures
+from quotemill.rankings.leaderboard import Leaderboard
 from quotemill.rankings.observations import last_days, latest_date
 from quotemill.rankings.scoring import DEFAULT_SCORING, RANK_OF, Scoring, weighted_score
 from quotemill.sources.scratch import materialize
@@ -22,7 +23,7 @@ def recent_leaderboard(
 ) -> DataFrame:
     """The leaderboard of the last `days` dates; by default a low volume ratio is rewarded."""
     recent = last_days(history, days).where(F.isnotnull(key))
-    return leaderboard.standings(measures.asset_measures(recent, key, scoring), key, scoring)
+    return Leaderboard.of(recent, key, scoring).standings()
 
 
 def replay(history: DataFrame, key: str = "name", scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
@@ -46,7 +47,7 @@ def replay(history: DataFrame, key: str = "name", scoring: Scoring = DEFAULT_SCO
         .withColumn("held", F.explode(F.sequence("position", "until")))
         .withColumn("as_of_date", F.date_from_unix_date(F.try_element_at(constants(days, "int"), "held")))
     )
-    return leaderboard.standings(daily, key, scoring, within=["as_of_date"])
+    return Leaderboard(daily, key, scoring, within=["as_of_date"]).standings()
 
 
 def weight_sensitivity(
@@ -64,18 +65,18 @@ def weight_sensitivity(
     usual = tuple(map(float, scoring.weights))
     trials = grid if usual in grid else [*grid, usual]
 
-    entrants = leaderboard.measure_ranks(measures.asset_measures(history, key, scoring), key, scoring)
+    entrants = Leaderboard.of(history, key, scoring).scored()
     scored = entrants.select(
         "*", F.posexplode(F.lit([list(weights) for weights in trials])).alias("trial", "weights")
     ).select(
         key,
         "trial",
-        weighted_score([F.get("weights", at) for at in range(3)]).alias("top_performing_score"),
+        weighted_score([F.get("weights", at) for at in range(3)]).alias("score"),
     )
-    trial, rank = F.col("trial"), F.col("top_performing_rank")
+    trial, rank = F.col("trial"), F.col("rank")
     on_grid = F.when(trial < len(grid), rank)
     return (
-        leaderboard.rank_scores(scored, within=["trial"])
+        with_rank(scored, "score", "rank", within=["trial"], descending=False)
         .groupBy(key)
         .agg(
             F.max(F.when(trial == trials.index(usual), rank)).alias("default_rank"),
@@ -98,8 +99,7 @@ def backtest(history: DataFrame, days: int = 14, scoring: Scoring = DEFAULT_SCOR
     end = F.lit(latest_date(history).first()[0]).cast("date")
     cut = F.date_sub(end, days)
 
-    known = measures.asset_measures(assets.where(date <= cut), "id", scoring)
-    board = leaderboard.standings(known, "id", scoring)
+    board = Leaderboard.of(assets.where(date <= cut), "id", scoring).standings()
     places_ahead = F.col("top_performing_rank").cast("bigint") - 1
     decile = (F.floor(places_ahead * 10 / max(board.count(), 1)) + 1).cast("int")
 

@@ -2,6 +2,10 @@
 
 from pyspark.sql import SparkSession
 
+# The most rows of one group that a single task may sort or hold. Larger groups are split.
+MAX_GROUP_ROWS = "spark.quotemill.maxGroupRows"
+_DEFAULT_MAX_GROUP_ROWS = 50_000
+
 # The library gives the same results in any session; these settings only make it faster.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -28,3 +32,8 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def max_group_rows(spark: SparkSession) -> int:
+    """The session's value of `spark.quotemill.maxGroupRows`."""
+    return int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))

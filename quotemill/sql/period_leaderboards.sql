@@ -2,7 +2,7 @@
 -- Numbers are rounded by way of their decimal text, so that a half goes up as it is written.
 measures AS (
     SELECT period, asset, avg(market_cap) AS avg_market_cap,
-        round(avg(current_price)::VARCHAR::DECIMAL(38, 20), 3)::DOUBLE AS average_price,
+        $mean_price AS average_price,
         max(ratio) AS vol_market_ratio,
         max([ratio, total_volume]) FILTER (ratio IS NOT NULL)[2] AS total_volume
     FROM (

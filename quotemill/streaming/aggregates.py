@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.times import epoch_hour, hour_start, parse_instant, utc_date
 from quotemill.quality import rules
-from quotemill.rankings import leaderboard, measures
+from quotemill.rankings import measures
+from quotemill.rankings.leaderboard import Leaderboard
 from quotemill.rankings.scoring import DEFAULT_SCORING, Scoring
 from quotemill.sources import files, scratch
 from quotemill.sources.store import DatedTable, read_or_empty, replace_table, write_once
@@ -81,7 +82,7 @@ def keep_leaderboard(
     @scratch.scope()
     def publish(totals: DataFrame) -> None:
         values = measures.with_measures(measures.merge_totals(totals, ["name"]), scoring)
-        replace_table(leaderboard.standings(values, scoring=scoring), path)
+        replace_table(Leaderboard(values, scoring=scoring).standings(), path)
 
     arrived = measures.totals(records.where(rules.is_valid()), "name")
     writer = arrived.writeStream.outputMode("complete")

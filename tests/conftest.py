@@ -3,8 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from quotemill.operators.skew import HOT_KEY_ROWS
-from quotemill.session import build_session
+from quotemill.session import MAX_GROUP_ROWS, build_session
 from quotemill.sources import scratch
 from tests.support import settings
 
@@ -39,8 +38,15 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(params=["whole keys", "split keys"])
-def either_key_handling(request, spark):
-    """Run a test twice: as it is, and with the largest keys treated as hot however small."""
-    with settings(spark, {HOT_KEY_ROWS: "1"} if request.param == "split keys" else {}):
+@pytest.fixture
+def split_groups(spark):
+    """Treat every group as too large for one task, as they are at scale."""
+    with settings(spark, {MAX_GROUP_ROWS: "1"}):
         yield
+
+
+@pytest.fixture(params=["whole groups", "split groups"])
+def either_group_size(request):
+    """Run a test once as it is and once with `split_groups`."""
+    if request.param == "split groups":
+        request.getfixturevalue("split_groups")

@@ -3,12 +3,78 @@
 import pytest
 
 from quotemill.catalog import all_queries
+from quotemill.quality.validation import QualityGateError
 from quotemill.sqltext import sql_of
-from tests.support import assert_matches_sql
+from tests.messy import messy_tables
+from tests.support import assert_matches_sql, write_data_dir
 
-STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
+QUERIES = all_queries()
+STATED = [name for name, query in QUERIES.items() if sql_of(query)]
+
+# Queries that are planned differently once a group is too large for one task.
+SIZE_DEPENDENT = [
+    "top_performing_assets",
+    "current_market_cap_rank",
+    "ratio_listing",
+    "leaderboard_as_of",
+    "recent_leaderboard_by_id",
+    "weight_sensitivity",
+    "pareto_assets",
+    "leaderboard_backtest",
+    "rank_movers",
+    "market_concentration",
+    "market_beta",
+    "asset_name_versions",
+    "trailing_24h_stats",
+    "smoothed_prices",
+    "price_outliers",
+    "publish_analytics",
+    "stream_price_alerts",
+]
+
+# Jobs that must refuse to run on nothing.
+NEEDING_INPUT = {
+    "latest_snapshot_scan": FileNotFoundError,
+    "process_latest": FileNotFoundError,
+    "daily_run": FileNotFoundError,
+    "partitioned_append": QualityGateError,
+    "partitioned_overwrite": QualityGateError,
+    "validate_snapshots": QualityGateError,
+    "process_backfill": QualityGateError,
+    "raw_to_leaderboard": QualityGateError,
+}
+
+
+@pytest.fixture(scope="module")
+def messy_dir(tmp_path_factory):
+    return write_data_dir(tmp_path_factory.mktemp("messy"), **messy_tables())
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_data_dir(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_tables(spark, data_root, name):
-    assert_matches_sql(STATED[name], spark, data_root / "sf0.01")
+    assert_matches_sql(QUERIES[name], spark, data_root / "sf0.01")
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_messy_tables(spark, messy_dir, name):
+    assert_matches_sql(QUERIES[name], spark, messy_dir)
+
+
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_with_split_groups(spark, messy_dir, split_groups, name):
+    assert_matches_sql(QUERIES[name], spark, messy_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    if name in NEEDING_INPUT:
+        with pytest.raises(NEEDING_INPUT[name]):
+            QUERIES[name](spark, empty_dir)
+    else:
+        rows = QUERIES[name](spark, empty_dir).collect()
+        assert len(rows) == (1 if name in ("quality_counts", "latest_date") else 0)
