@@ -1,6 +1,7 @@
 """Statistics of a series of numbers held in one array column."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,27 +45,22 @@ def log_returns(prices: ColumnOrName) -> Column:
     )
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, evaluating the value once per row even where `use` reads it per element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def centred(values: ColumnOrName) -> Column:
     """A series less its mean."""
-    # In the finishing step of the sum, the mean is computed once instead of once per element.
-    return F.aggregate(
-        values,
-        F.lit(0.0),
-        lambda total, value: total + value,
-        lambda total: F.transform(values, lambda value: value - total / F.array_size(values)),
-    )
+    return once(array_mean(values), lambda mean: F.transform(values, lambda value: value - mean))
 
 
-def scaled_to(values: ColumnOrName, length: float) -> Column:
+def scaled_to(values: Column, length: float) -> Column:
     """A series stretched to a Euclidean length; all zeros stay zeros."""
-    return F.aggregate(
-        values,
-        F.lit(0.0),
-        lambda norm, value: F.hypot(norm, value),
-        lambda norm: F.transform(values, lambda v: F.zeroifnull(F.try_divide(v, norm)) * length),
-    )
 
+    def stretch(series: Column) -> Column:
+        norm = F.sqrt(array_sum(F.transform(series, lambda value: value * value)))
+        factor = F.zeroifnull(F.try_divide(F.lit(length), norm))
+        return once(factor, lambda by: F.transform(series, lambda value: value * by))
 
-def distance(a: ColumnOrName, b: ColumnOrName) -> Column:
-    """The Euclidean distance between two series of equal length."""
-    return F.sqrt(array_sum(F.zip_with(a, b, lambda x, y: (x - y) * (x - y))))
+    return once(values, stretch)

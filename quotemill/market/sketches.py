@@ -17,10 +17,12 @@ def distinct_assets(history: DataFrame, days: int = 7, precision: int = 14) -> D
     Each date is sketched once and its sketch merged into the later periods. The standard error is
     `1.04 / sqrt(2 ** precision)`, or 0.8% by default.
     """
+    # Hashed first, because the sketch would skip an empty text.
+    asset = F.when(F.isnotnull("id"), F.xxhash64("id"))
     sketches = (
         history.where(F.isnotnull("updated_date"))
         .groupBy(F.col("updated_date").alias("day"))
-        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("id", precision).alias("sketch"))
+        .agg(F.count("*").alias("rows"), F.hll_sketch_agg(asset, precision).alias("sketch"))
     )
     periods = sketches.withColumn(
         "updated_date", F.explode(days_between("day", F.date_add("day", days - 1)))

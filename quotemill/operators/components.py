@@ -5,6 +5,9 @@ in MapReduce and Beyond" (2014), which shorten long chains geometrically. Betwee
 also merges whatever is connected within one Arrow batch, which often finishes the job at once.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,10 +44,6 @@ def _contract(edges: DataFrame) -> DataFrame:
     """Turn each batch of edges into stars, and store the distinct edges, larger end first."""
 
     def stars(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
         for batch in batches:
             nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
             a, b = (pc.index_in(column, nodes).to_numpy() for column in batch.columns)

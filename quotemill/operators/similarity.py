@@ -10,10 +10,12 @@ and only the pairs that really reach the threshold ever become rows.
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.series import is_varying
+from quotemill.operators.tasks import as_lists, as_matrix
 from quotemill.sources.scratch import materialize
 
 # Bands get enough hyperplanes to leave about this many unrelated series in a bucket.
@@ -74,14 +76,8 @@ def _with_signatures(points: DataFrame, planes: np.ndarray) -> DataFrame:
     length, bands, bits = planes.shape
 
     def sign(batches):
-        import pyarrow as pa
-
-        def as_lists(matrix):
-            offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-            return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
         for batch in batches:
-            values = batch["series"].flatten().to_numpy().reshape(-1, length)
+            values = as_matrix(batch["series"])
             unit = values - values.mean(axis=1, keepdims=True)
             unit /= np.linalg.norm(unit, axis=1, keepdims=True)
             sides = (unit @ planes.reshape(length, -1) > 0).reshape(-1, bands, bits)
@@ -97,18 +93,13 @@ def _matches(tiled: DataFrame, threshold: float) -> DataFrame:
     """Check each pair of tiles. A pair is reported only by the first band in which it meets."""
 
     def compare(group, members):
-        import pyarrow as pa
-
-        def as_matrix(name):
-            return members[name].combine_chunks().flatten().to_numpy().reshape(len(members), -1)
-
         band, _, low, high = (part.as_py() for part in group)
-        unit, tile = as_matrix("unit"), members["tile"].to_numpy()
+        unit, tile = as_matrix(members["unit"]), members["tile"].to_numpy()
         left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
         cosines = unit[left] @ unit[right].T
         close = cosines >= threshold
         i, j = np.nonzero(np.triu(close, 1) if low == high else close)
-        for earlier in as_matrix("signatures").T[:band]:
+        for earlier in as_matrix(members["signatures"]).T[:band]:
             apart = earlier[left[i]] != earlier[right[j]]
             i, j = i[apart], j[apart]
         keys = members["key"]

@@ -75,7 +75,8 @@ def compact_history(
         .agg(F.count("*").alias("rows_after"), F.count_distinct("file_path").alias("files_after"))
     )
     removed = (F.col("rows_before") - F.col("rows_after")).alias("rows_removed")
-    report = before.join(after, "updated_date")
+    same_date = before["updated_date"].eqNullSafe(after["updated_date"])
+    report = before.join(after, same_date).drop(after["updated_date"])
     return materialize(
         report.select("updated_date", "rows_before", "rows_after", removed, "files_after")
     )

@@ -9,10 +9,16 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, with its scheme."""
+def uri(spark: SparkSession, path: str) -> str:
+    """A path as an absolute URI."""
     file_system, location = resolve(spark, path)
-    return file_system.makeQualified(location).toString()
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = resolve(spark, path)
+    file_system.mkdirs(location)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -7,7 +7,9 @@ reader, for example `mode="FAILFAST"`, or `multiLine=False` for JSON Lines.
 """
 
 import re
+import uuid
 
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,15 +65,10 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
     The executors write the files. Each appears under its name only once it is whole, so a task
     that is lost and run again does no harm.
     """
-    target = re.sub(r"^s3a:", "s3:", files.qualified(archive.sparkSession, folder))
+    target = re.sub(r"^s3a:", "s3:", files.uri(archive.sparkSession, folder))
 
     def write_files(batches):
-        import uuid
-
-        from pyarrow.fs import FileSystem
-
-        file_system, root = FileSystem.from_uri(target)
-        file_system.create_dir(root)
+        file_system, root = pyarrow.fs.FileSystem.from_uri(target)
         draft = f"{root}/.draft-{uuid.uuid4().hex}"
         for batch in batches:
             for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
@@ -82,7 +79,6 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
                 file_system.move(draft, f"{root}/{name}")
         return iter(())
 
-    file_system, location = files.resolve(archive.sparkSession, folder)
-    file_system.mkdirs(location)
+    files.make_folder(archive.sparkSession, folder)
     writes = archive.select("file_name", "body").mapInArrow(write_files, "file_name string")
     writes.write.format("noop").mode("append").save()

@@ -5,10 +5,12 @@ from collections.abc import Iterable
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
@@ -89,6 +91,18 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(owner, function: str):
+    """Expect the block to be cut short by its first call of a function."""
+    with mock.patch.object(owner, function, side_effect=Stopped("stopped on purpose")):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, in the order delivered, with instants that carry their time zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
