@@ -25,9 +25,22 @@ def is_finite_positive(value: ColumnOrName) -> Column:
     return (value > 0) & (value < math.inf)
 
 
+def round_half_up(value: Column, places: int) -> Column:
+    """Spark's `round` of a double, several times faster.
+
+    `round` goes through decimal text for every row. Plain arithmetic gives the same result unless
+    the value is huge or very nearly halfway, so only those rows take the slow way.
+    """
+    scale = 10.0**places
+    scaled = value * scale
+    nearest = F.rint(scaled)
+    is_clear = (F.abs(scaled - nearest) < 0.499) & (F.abs(scaled) < 1e11) & F.lit(0 <= places <= 15)
+    return F.when(is_clear, nearest / scale).otherwise(F.round(value, places))
+
+
 def rounded_ratio(part: ColumnOrName, whole: ColumnOrName, places: int) -> Column:
     """`part / whole` rounded half up; null if `whole` is zero."""
-    return F.round(F.try_divide(part, whole), places)
+    return round_half_up(F.try_divide(part, whole), places)
 
 
 def guarded_ratio(part: ColumnOrName, whole: ColumnOrName, places: int) -> Column:

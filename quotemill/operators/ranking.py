@@ -1,18 +1,18 @@
 """Exact ranks, cumulative counts and medians of groups of any size.
 
-A window ordered by value sorts its whole group in one task. These operators count first: groups
-within `spark.quotemill.maxGroupRows` get that plain window, and larger ones are cut into slices
-that many tasks sort. Values order as in Spark, with NaN greatest, and nulls always come last.
+A window ordered by value sorts its whole group in one task. These operators count first: if no
+group would hold its task up they use that plain window, and otherwise they cut the groups into
+slices that many tasks sort. Values order as in Spark, with NaN greatest; nulls always come last.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.skew import groups_fit
-from quotemill.operators.slicing import in_cells, numbered
+from quotemill.operators.skew import groups_fit, groups_sort_well
+from quotemill.operators.slicing import Slicing, numbered, value_order
 from quotemill.sources.scratch import materialize
 
 
@@ -37,35 +37,28 @@ class Ranker:
     def of(cls, rows: DataFrame, within: Sequence[str] = ()) -> "Ranker":
         """Compute the rows once, now, to rank all of them or each group of the `within` columns."""
         table = materialize(rows)
-        return cls(table, tuple(within), groups_fit(table, within))
+        return cls(table, tuple(within), groups_sort_well(table, within))
 
     def then(self, derived: DataFrame) -> "Ranker":
         """A ranker for rows that were derived from these, and are no more numerous in any group."""
         return replace(self, rows=derived) if self.fits else Ranker.of(derived, self.within)
 
-    def with_rank(self, rank: Rank, ordered: bool = False) -> DataFrame:
-        """The rows with one rank; if `ordered`, sorted by group and rank."""
-        order = _order(rank.value, rank.descending)
-        if self.fits:
-            ranked = self.with_ranks([rank])
-            return ranked.orderBy(*self.within, order) if ordered else ranked
-        return _rank_in_cells(numbered(self.rows), rank, self.within, ordered)
-
-    def with_ranks(self, ranks: Sequence[Rank]) -> DataFrame:
-        """The rows, which must be distinct, with several ranks of doubles that are never NaN."""
+    def with_ranks(self, *ranks: Rank, ordered: bool = False) -> DataFrame:
+        """The rows with some ranks; if `ordered`, sorted by group and by the last of them."""
         if self.fits:
             group = Window.partitionBy(*self.within)
-            windows = {r.name: group.orderBy(_order(r.value, r.descending)) for r in ranks}
-            return self.rows.withColumns({name: F.rank().over(w) for name, w in windows.items()})
+            windows = {r.name: group.orderBy(value_order(r.value, r.descending)) for r in ranks}
+            ranked = self.rows.withColumns({name: F.rank().over(w) for name, w in windows.items()})
+            last = value_order(ranks[-1].value, ranks[-1].descending)
+            return ranked.orderBy(*self.within, last) if ordered else ranked
 
-        # Stacked into one column, any number of values is ranked in the same pass.
-        signed = F.array(*(r.value if r.descending else F.negative(r.value) for r in ranks))
-        stacked = numbered(self.rows).select("*", F.posexplode(signed).alias("_which", "_value"))
-        ranked = _rank_in_cells(stacked, Rank("_rank", "_value"), [*self.within, "_which"], False)
-        which, place = F.col("_which"), F.col("_rank")
-        return ranked.groupBy(*self.rows.columns).agg(
-            *(F.max(F.when(which == at, place)).alias(r.name) for at, r in enumerate(ranks))
-        )
+        ranked = table = numbered(self.rows)
+        for rank in ranks:
+            slicing = Slicing.of(table, rank.value, rank.descending)
+            placed = slicing.place(ranked, self.within, ordered=ordered and rank is ranks[-1])
+            place = (F.col("_ahead") + 1).cast("int").alias(rank.name)
+            ranked = placed.select(*ranked.columns, place)
+        return ranked.drop("_row")
 
 
 def with_rank(
@@ -78,7 +71,7 @@ def with_rank(
     ordered: bool = False,
 ) -> DataFrame:
     """Add one rank. The rows are computed once, during this call."""
-    return Ranker.of(rows, within).with_rank(Rank(name, value, descending), ordered)
+    return Ranker.of(rows, within).with_ranks(Rank(name, value, descending), ordered=ordered)
 
 
 def cumulative_counts(
@@ -90,17 +83,15 @@ def cumulative_counts(
     `rows_total` all rows of the group.
     """
     histogram = materialize(rows.groupBy(*within, value).agg(F.count("*").alias("rows_equal")))
-    if groups_fit(histogram, within):
-        cell = Window.partitionBy(*within)
-        placed = histogram.withColumns({"_ahead": F.lit(0), "_total": F.sum("rows_equal").over(cell)})
+    if groups_sort_well(histogram, within):
+        group = Window.partitionBy(*within).orderBy(value_order(value, descending))
+        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ahead = F.sum("rows_equal").over(group) - F.col("rows_equal")
+        placed = histogram.select("*", ahead, F.sum("rows_equal").over(whole))
     else:
-        cell = Window.partitionBy("_cell")
-        placed = in_cells(numbered(histogram), value, within, descending, F.col("rows_equal"))
-    earlier = cell.orderBy(_order(value, descending)).rowsBetween(Window.unboundedPreceding, -1)
-    ahead = F.col("_ahead") + F.zeroifnull(F.sum("rows_equal").over(earlier))
-    return placed.select(
-        *histogram.columns, ahead.alias("rows_ahead"), F.col("_total").alias("rows_total")
-    )
+        table = numbered(histogram)
+        placed = Slicing.of(table, value, descending).place(table, within, "rows_equal").drop("_row")
+    return placed.toDF(*histogram.columns, "rows_ahead", "rows_total")
 
 
 def medians(rows: DataFrame, value: str, name: str, *, within: Sequence[str]) -> DataFrame:
@@ -111,20 +102,3 @@ def medians(rows: DataFrame, value: str, name: str, *, within: Sequence[str]) ->
     counts = cumulative_counts(values, value, within=within)
     middle = counts.where("rows_total BETWEEN 2 * rows_ahead AND 2 * (rows_ahead + rows_equal)")
     return middle.groupBy(*within).agg(F.avg(value).alias(name))
-
-
-def _order(value: str, descending: bool) -> Column:
-    return F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
-
-
-def _rank_in_cells(rows: DataFrame, rank: Rank, within: Sequence[str], ordered: bool) -> DataFrame:
-    placed = in_cells(rows, rank.value, within, rank.descending, F.lit(1))
-    order = _order(rank.value, rank.descending)
-    if ordered:
-        # One shuffle by ranges of cells then serves both the window and the final sort.
-        placed = placed.repartitionByRange("_cell")
-    place = F.col("_ahead") + F.rank().over(Window.partitionBy("_cell").orderBy(order))
-    ranked = placed.withColumn(rank.name, place.cast("int"))
-    if ordered:
-        ranked = ranked.orderBy("_cell", order)
-    return ranked.select(*rows.columns, rank.name).drop("_row")

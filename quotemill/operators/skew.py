@@ -19,6 +19,14 @@ def groups_fit(rows: DataFrame, keys: Sequence[str]) -> bool:
     return _oversized(rows, keys).isEmpty()
 
 
+def groups_sort_well(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether every group fits one task, or is so small a share that splitting would gain nothing."""
+    spark = rows.sparkSession
+    largest, total = rows.groupBy(*keys).count().selectExpr("max(count)", "sum(count)").first()
+    fair_size = (total or 0) / (_HOT_KEYS_PER_TASK * shuffle_partitions(spark))
+    return (largest or 0) <= max(max_group_rows(spark), fair_size)
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The non-null keys that have too many rows to leave to one task.
 

@@ -8,6 +8,7 @@ balance the work: any cuts give the same, exact result.
 import math
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,66 +29,113 @@ def numbered(table: DataFrame) -> DataFrame:
     return table.withColumn("_row", F.col("_metadata.row_index"))
 
 
-def in_cells(
-    rows: DataFrame, value: str, within: Sequence[str], descending: bool, weight: Column
-) -> DataFrame:
-    """Place each of the `numbered` rows in a `_cell`. Cells sort in the order of their values.
+def value_order(value: str, descending: bool) -> Column:
+    """Spark's order of numbers, in which NaN is greatest, with nulls last in both directions."""
+    return F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
 
-    `_ahead` is the weight of the row's group in earlier slices, and `_total` that in all slices.
-    The rows are read three times, so they should be cheap to compute.
-    """
-    cell = F.struct(*within, "_slice", "_part")
-    sliced = _with_slices(rows, value, descending).withColumn("_cell", cell)
-    if not within:
-        weights = dict(sliced.groupBy("_slice").agg(F.sum(weight)).collect())
-        in_order = (weights.get(position, 0) for position in range(max(weights, default=0) + 1))
-        ahead = list(accumulate(in_order, initial=0))
-        return sliced.withColumns(
-            {
-                "_ahead": F.get(constants(ahead, "bigint"), "_slice"),
-                "_total": F.lit(ahead[-1]).cast("bigint"),
-            }
-        )
-
-    group = Window.partitionBy(*within).orderBy("_slice")
-    earlier = group.rangeBetween(Window.unboundedPreceding, -1)
-    whole = group.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy(*within, "_slice", "_part")
-        .agg(F.sum(weight).alias("_weight"))
-        .select(
-            cell.alias("_cell"),
-            F.zeroifnull(F.sum("_weight").over(earlier)).alias("_ahead"),
-            F.sum("_weight").over(whole).alias("_total"),
-        )
-    )
-    return sliced.join(offsets, "_cell")
 
-
-def _with_slices(rows: DataFrame, value: str, descending: bool) -> DataFrame:
-    """Add `_slice`, counted in rank order, and the `_part` of it that the row is dealt to.
+@dataclass(frozen=True)
+class Slicing:
+    """Where each slice of a column but the first `starts`, and into how many `parts` it is dealt.
 
     A value that would fill several slices gets one to itself. Its rows are all tied, so they need
     not meet, and that slice is dealt out in parts. NaN and null are always treated like that.
     """
-    count = min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
-    shares = [step / count for step in range(1, count)]
-    cuts = Counter(rows.approxQuantile(value, shares, 0.25 / count))
-
-    parts_from = dict.fromkeys(cuts, 1)
-    for cut, times in cuts.items():
-        if times > 1 and _stands_for_one_value(cut, rows.schema[value].dataType):
-            parts_from[cut] = times
-            parts_from.setdefault(math.nextafter(cut, math.inf), 1)
-    starts = sorted(parts_from)
-    parts = [1, *(parts_from[start] for start in starts), count]
-
-    position = count_at_most([*starts, math.nan], value)
-    if descending:
-        position, parts = len(parts) - 1 - position, parts[::-1]
-    return rows.withColumn(
-        "_slice", F.when(F.isnull(value), len(parts)).otherwise(position)
-    ).withColumn("_part", F.col("_row") % F.get(constants([*parts, count], "int"), "_slice"))
+
+    table: DataFrame
+    value: str
+    descending: bool
+    starts: list[float]
+    parts: list[int]
+
+    @classmethod
+    def of(cls, table: DataFrame, value: str, descending: bool) -> "Slicing":
+        """Choose the slices of a column of a `numbered` table."""
+        count = min(_SLICES_PER_TASK * shuffle_partitions(table.sparkSession), _MAX_SLICES)
+        shares = [step / count for step in range(1, count)]
+        cuts = Counter(table.approxQuantile(value, shares, 0.25 / count))
+        parts_from = dict.fromkeys(cuts, 1)
+        for cut, times in cuts.items():
+            if times > 1 and _stands_for_one_value(cut, table.schema[value].dataType):
+                parts_from[cut] = times
+                parts_from.setdefault(math.nextafter(cut, math.inf), 1)
+        starts = sorted(parts_from)
+        parts = [1, *(parts_from[start] for start in starts), count]
+        return cls(table, value, descending, [*starts, math.nan], parts)
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `_slice`, counted in rank order, and the `_part` that it is dealt to."""
+        position, parts = count_at_most(self.starts, self.value), self.parts
+        if self.descending:
+            position, parts = len(self.starts) - position, parts[::-1]
+        ways = F.get(constants([*parts, self.parts[-1]], "int"), "_slice")
+        return rows.withColumn(
+            "_slice", F.when(F.isnull(self.value), len(parts)).otherwise(position)
+        ).withColumn("_part", F.col("_row") % ways)
+
+    def place(
+        self,
+        rows: DataFrame,
+        within: Sequence[str],
+        weight: str | None = None,
+        ordered: bool = False,
+    ) -> DataFrame:
+        """Add the number of rows `_ahead` of each row in its group, and the group's `_total`.
+
+        `rows` are those of the table, possibly with more columns. With a `weight` column, its sums
+        replace the numbers of rows, and a group's values must be distinct.
+        """
+        cell = [*within, "_slice", "_part"]
+        size = (F.sum(weight) if weight else F.count("*")).alias("_size")
+        if within:
+            # Each cell is opened by a header row with its offsets, which saves a join and its sort.
+            headers = _offsets(self.assign(self.table).groupBy(*cell).agg(size), within)
+            sliced = self.assign(rows).unionByName(headers, allowMissingColumns=True)
+            order = [F.desc("_total"), value_order(self.value, self.descending)]
+        else:
+            sizes = dict(self.assign(self.table).groupBy("_slice").agg(size).collect())
+            sliced = self.assign(rows).withColumns(_constant_offsets(sizes))
+            order = [value_order(self.value, self.descending)]
+
+        if ordered:
+            # One shuffle by ranges of cells then serves both the window and the final sort.
+            sliced = sliced.repartitionByRange(*cell)
+        window = Window.partitionBy(*cell).orderBy(*order)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        if weight:
+            in_cell = F.sum(weight).over(so_far) - F.col(weight)
+        else:
+            in_cell = F.rank().over(window) - (2 if within else 1)
+        placed = sliced.select(
+            *rows.columns,
+            "_slice",
+            "_part",
+            (F.first("_offset").over(so_far) + in_cell).alias("_ahead"),
+            F.first("_total").over(so_far).alias("_total"),
+        ).where("_row IS NOT NULL")
+        if ordered:
+            placed = placed.orderBy(*cell, order[-1])
+        return placed.drop("_slice", "_part")
+
+
+def _offsets(cell_sizes: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Each cell's `_offset` in its group, and the group's `_total`."""
+    group = Window.partitionBy(*within).orderBy("_slice")
+    earlier = group.rangeBetween(Window.unboundedPreceding, -1)
+    whole = group.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return cell_sizes.withColumns(
+        {"_offset": F.zeroifnull(F.sum("_size").over(earlier)), "_total": F.sum("_size").over(whole)}
+    ).drop("_size")
+
+
+def _constant_offsets(slice_sizes: dict[int, int]) -> dict[str, Column]:
+    """The same for a single group, whose few offsets need no table."""
+    in_order = (slice_sizes.get(at, 0) for at in range(max(slice_sizes, default=0) + 1))
+    offsets = list(accumulate(in_order, initial=0))
+    return {
+        "_offset": F.get(constants(offsets, "bigint"), "_slice"),
+        "_total": F.lit(offsets[-1]).cast("bigint"),
+    }
 
 
 def _stands_for_one_value(cut: float, kind: DataType) -> bool:

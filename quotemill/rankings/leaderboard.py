@@ -57,7 +57,7 @@ class Leaderboard:
         self._key, self._scoring, self._within = key, scoring, within
         volume = ["total_volume"] if with_volume else []
         self._ranker = Ranker.of(measures.select(*within, key, *RANK_OF, *volume), within)
-        ranked = self._ranker.with_ranks([_rank_of(measure, scoring) for measure in RANK_OF])
+        ranked = self._ranker.with_ranks(*(_rank_of(measure, scoring) for measure in RANK_OF))
         self.ranked = materialize(ranked) if reused and not self._ranker.fits else ranked
 
     @classmethod
@@ -99,7 +99,7 @@ class Leaderboard:
         )
 
     def _final(self) -> DataFrame:
-        return self._ranker.then(self.scored()).with_rank(FINAL_RANK, ordered=not self._within)
+        return self._ranker.then(self.scored()).with_ranks(FINAL_RANK, ordered=not self._within)
 
 
 def top_performers(
@@ -115,7 +115,7 @@ def single_ranking(
     """The assets that have one measure, in its rank order, without computing the other two."""
     values = asset_measures(history, key, scoring).select(key, *RANKING_COLUMNS[measure][:-1])
     ranker = Ranker.of(values.dropna(subset=measure))
-    return ranker.with_rank(_rank_of(measure, scoring), ordered=True)
+    return ranker.with_ranks(_rank_of(measure, scoring), ordered=True)
 
 
 def join_rankings(
@@ -128,7 +128,7 @@ def join_rankings(
     """The full leaderboard from three stored single rankings, say to try out other weights."""
     contenders = by_cap.join(by_price, key).join(by_ratio, key)
     scored = contenders.withColumn(SCORE, weighted_score(scoring.weights))
-    return Ranker.of(scored).with_rank(FINAL_RANK, ordered=True).select(key, *LEADERBOARD_COLUMNS)
+    return Ranker.of(scored).with_ranks(FINAL_RANK, ordered=True).select(key, *LEADERBOARD_COLUMNS)
 
 
 def _rank_of(measure: str, scoring: Scoring) -> Rank:

@@ -40,8 +40,8 @@ def data_root() -> Path:
 
 @pytest.fixture
 def split_groups(spark):
-    """Treat every group as too large for one task, as they are at scale."""
-    with settings(spark, {MAX_GROUP_ROWS: "1"}):
+    """Treat groups as too large for one task, as they are on a wide cluster at scale."""
+    with settings(spark, {MAX_GROUP_ROWS: "1", "spark.sql.shuffle.partitions": "40"}):
         yield
 
 

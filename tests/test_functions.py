@@ -1,5 +1,6 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from quotemill.functions import json_text, numbers, search, series, times
@@ -72,6 +73,16 @@ def test_ratios_round_half_up_and_survive_bad_denominators(spark):
     check(spark, "bigint", cases, numbers.rounded_ratio(one, "x", 5), numbers.guarded_ratio(one, "x", 5))
 
 
+@pytest.mark.parametrize("places", [0, 3, 5])
+def test_fast_rounding_equals_sparks_own(spark, places):
+    halves = (F.col("id") * 5) / 10 ** (places + 1)
+    spread = F.randn(0) * F.pow(10, F.col("id") % 30 - 10)
+    odd = F.lit([math.nan, math.inf, -math.inf, 1.005, 2.5, -2.5, 1e308])
+    values = spark.range(50_000).select(F.explode(F.concat(F.array(halves, spread), odd)).alias("x"))
+    same = F.equal_null(numbers.round_half_up(F.col("x"), places), F.round("x", places))
+    assert values.where(~same).isEmpty()
+
+
 def test_correlation_with_a_constant_is_null(spark):
     rows = spark.createDataFrame([(1.0, 0.1, 5.0), (2.0, 0.1, 3.0), (3.0, 0.1, 1.0)], ["x", "c", "y"])
     result = rows.agg(numbers.correlation("x", "c"), numbers.correlation("x", "y"))
