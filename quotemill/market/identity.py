@@ -4,14 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.components import connected_components
-from quotemill.operators.skew import (
-    hot_keys,
-    running_max,
-    running_min,
-    running_sum,
-    with_group_min,
-    with_running,
-)
+from quotemill.operators.running import Running, with_running
+from quotemill.operators.skew import hot_keys, with_group_min
 from quotemill.sources.scratch import materialize
 
 
@@ -23,15 +17,15 @@ def name_versions(history: DataFrame) -> DataFrame:
         .groupBy("id", F.col("last_updated").alias("valid_from"))
         .agg(F.max("name").alias("name"))
     )
-    previous = {"previous": running_max(F.struct("valid_from", "name"))}
+    previous = {"previous": Running("nearest", "name")}
     changes = (
         with_running(sightings, "id", "valid_from", previous, hot=hot)
-        .where(~F.equal_null("name", "previous.name"))
+        .where(~F.equal_null("name", "previous"))
         .drop("previous")
     )
     neighbours = {
-        "earlier": running_sum(F.lit(1)),
-        "valid_to": running_min("valid_from", later=True),
+        "earlier": Running("sum", F.lit(1)),
+        "valid_to": Running("nearest", "valid_from", later=True),
     }
     changes = materialize(changes) if hot else changes
     return with_running(changes, "id", "valid_from", neighbours, hot=hot).select(

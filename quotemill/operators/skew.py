@@ -1,13 +1,10 @@
-"""Per-key work that still spreads out when one key holds a large share of the rows."""
+"""Finding groups that are too large for one task, and working around them."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions import ColumnOrName
-from quotemill.functions.times import epoch_hour
 from quotemill.session import max_group_rows, shuffle_partitions
 
 _HOT_KEYS_PER_TASK = 2
@@ -58,75 +55,3 @@ def with_group_min(
         .withColumn(name, F.min(name).over(Window.partitionBy(*keys)))
     )
     return salted.join(least, [*keys, "_salt"]).select(*rows.columns, name)
-
-
-@dataclass(frozen=True)
-class Running:
-    """An aggregate of the rows before a row in time, or after it, that can be taken in pieces."""
-
-    aggregate: Callable[[ColumnOrName], Column]
-    combine: Callable[[Column, Column], Column]
-    value: ColumnOrName
-    later: bool
-
-
-def running_max(value: ColumnOrName, later: bool = False) -> Running:
-    """The greatest earlier (or later) value; null if there is none."""
-    return Running(F.max, F.greatest, value, later)
-
-
-def running_min(value: ColumnOrName, later: bool = False) -> Running:
-    """The least earlier (or later) value; null if there is none."""
-    return Running(F.min, F.least, value, later)
-
-
-def running_sum(value: ColumnOrName, later: bool = False) -> Running:
-    """The sum of the earlier (or later) values; zero if there are none."""
-    return Running(F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), value, later)
-
-
-def with_running(
-    rows: DataFrame,
-    key: str,
-    instant: str,
-    columns: Mapping[str, Running],
-    *,
-    hot: Sequence,
-    ties: Sequence[str] = (),
-) -> DataFrame:
-    """Add running aggregates over each key's rows in time order; a row's own value is left out.
-
-    An ordinary key is one window partition. A `hot` key is cut into hours, which are scanned side
-    by side, each starting from the totals of the hours before (or after) it. Keys and instants
-    must not be null, and `ties` orders rows that share both.
-    """
-
-    def frame(partition: Sequence[str], order: Sequence[str], running: Running):
-        direction = F.desc if running.later else F.asc
-        window = Window.partitionBy(*partition).orderBy(*map(direction, order))
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
-    partition, carried = [key], dict.fromkeys(columns, F.lit(None))
-    pieces = rows
-    if hot:
-        partition, carried = [key, "_hour"], {name: F.col(f"_carried_{name}") for name in columns}
-        is_hot = F.col(key).isin(hot)
-        pieces = rows.withColumn("_hour", F.when(is_hot, epoch_hour(instant)).otherwise(0))
-        hourly = (
-            pieces.where(is_hot)
-            .groupBy(*partition)
-            .agg(*(run.aggregate(run.value).alias(name) for name, run in columns.items()))
-        )
-        carry = (
-            run.aggregate(name).over(frame([key], ["_hour"], run)).alias(f"_carried_{name}")
-            for name, run in columns.items()
-        )
-        pieces = pieces.join(hourly.select(*partition, *carry), partition, "left")
-
-    results = (
-        run.combine(
-            run.aggregate(run.value).over(frame(partition, [instant, *ties], run)), carried[name]
-        ).alias(name)
-        for name, run in columns.items()
-    )
-    return pieces.select(*rows.columns, *results)

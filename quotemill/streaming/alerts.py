@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from quotemill.functions.numbers import is_finite_positive
 from quotemill.functions.times import fetch_time, utc_date
 from quotemill.operators.groups import greatest_row
-from quotemill.operators.skew import hot_keys, running_max, with_running
+from quotemill.operators.running import Running, with_running
+from quotemill.operators.skew import hot_keys
 from quotemill.quality.rules import keyed_quotes
 from quotemill.sources import scratch
 from quotemill.sources.state import RollingState
@@ -66,18 +67,17 @@ def _accept(remembered: DataFrame, arrived: DataFrame) -> DataFrame:
         greatest_row(candidates, ["id", "last_updated"], ["seniority", "current_price"])
     )
     hot = hot_keys(quotes, "id")
-    newer = {"newer": running_max("seniority", later=True)}
+    newer = {"newer": Running("max", "seniority", later=True)}
     accepted = (
         with_running(quotes, "id", "last_updated", newer, hot=hot)
         .where("newer IS NULL OR newer <= seniority")
         .drop("newer", "seniority")
     )
-    before = {"before": running_max(F.struct("last_updated", "current_price"))}
-    return with_running(accepted, "id", "last_updated", before, hot=hot).select(
-        *accepted.columns,
-        F.col("before.last_updated").alias("previous_updated"),
-        F.col("before.current_price").alias("previous_price"),
-    )
+    before = {
+        "previous_updated": Running("nearest", "last_updated"),
+        "previous_price": Running("nearest", "current_price"),
+    }
+    return with_running(accepted, "id", "last_updated", before, hot=hot)
 
 
 def flag_range_breakouts(records: DataFrame, history: DataFrame, folder: str) -> DataFrame:

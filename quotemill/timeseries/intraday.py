@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quotemill.functions.numbers import is_finite
 from quotemill.functions.times import DAY_MICROS, epoch_day, utc_date, week_start
 from quotemill.operators.ranking import medians
-from quotemill.operators.skew import hot_keys, running_max, running_min, running_sum, with_running
+from quotemill.operators.running import Running, with_running
+from quotemill.operators.skew import hot_keys
 from quotemill.sources.scratch import materialize
 from quotemill.timeseries.closes import quotes
 
@@ -38,49 +39,34 @@ def trailing_day_stats(history: DataFrame) -> DataFrame:
     A sliding frame would be rescanned for every row, which is quadratic in the polling rate.
     Instead each quote gets an echo 24 hours later, when it leaves the period. The period of a quote
     is then the quotes before it on its UTC day plus the echoes after it on that day, and both are
-    running aggregates. Pairing a price with its day makes such an aggregate start afresh each day.
+    running aggregates.
     """
-    price, day, is_echo = F.col("price"), F.col("day"), F.col("is_echo")
-    at = F.unix_micros("last_updated")
+    price, at = F.col("price"), F.unix_micros("last_updated")
+    is_quote = F.col("is_quote")
     events = (
         quotes(history)
-        .withColumn("is_echo", F.explode(F.lit([False, True])))
-        .withColumn("at", F.timestamp_micros(at + F.when(is_echo, DAY_MICROS).otherwise(0)))
-        .withColumns({"day": epoch_day("at"), "is_quote": ~is_echo})
+        .withColumn("is_quote", F.explode(F.lit([True, False])))
+        .withColumn("at", F.timestamp_micros(at + F.when(is_quote, 0).otherwise(DAY_MICROS)))
+        .withColumns({"quoted": F.when(is_quote, price), "echoed": F.when(~is_quote, price)})
     )
-
-    def of_quotes(*fields):
-        return F.when(~is_echo, F.struct(*fields))
-
-    def of_echoes(*fields):
-        return F.when(is_echo, F.struct(*fields))
-
-    negated = F.negative(price).alias("negated")
     running = {
-        "high_today": running_max(of_quotes(day, price)),
-        "low_today": running_max(of_quotes(day, negated)),
-        "high_yesterday": running_min(of_echoes(day, negated), later=True),
-        "low_yesterday": running_min(of_echoes(day, price), later=True),
-        "last_echo": running_max(of_echoes("last_updated", price)),
-        "others": running_sum(F.when(is_echo, -1).otherwise(1)),
+        "others": Running("sum", F.when(is_quote, 1).otherwise(-1)),
+        "earlier_at": Running("nearest", F.when(~is_quote, at)),
+        "earlier": Running("nearest", "echoed"),
+        "high_today": Running("max", "quoted", daily=True),
+        "low_today": Running("min", "quoted", daily=True),
+        "high_yesterday": Running("max", "echoed", later=True, daily=True),
+        "low_yesterday": Running("min", "echoed", later=True, daily=True),
     }
-    scanned = with_running(
-        events, "id", "at", running, hot=hot_keys(history, "id"), ties=["is_quote"]
-    )
-
-    def same_day(name: str, field: str):
-        return F.when(F.col(f"{name}.day") == day, F.col(f"{name}.{field}"))
-
-    high = F.greatest(price, same_day("high_today", "price"), -same_day("high_yesterday", "negated"))
-    low = F.least(price, -same_day("low_today", "negated"), same_day("low_yesterday", "price"))
-    is_recent = at - F.unix_micros("last_echo.last_updated") <= 2 * DAY_MICROS
-    earlier = F.when(is_recent, F.col("last_echo.price"))
-    return scanned.where("is_quote").select(
+    hot = hot_keys(history, "id")
+    scanned = with_running(events, "id", "at", running, hot=hot, ties=["is_quote"])
+    earlier = F.when(at - F.col("earlier_at") <= 2 * DAY_MICROS, F.col("earlier"))
+    return scanned.where(is_quote).select(
         "id",
         "last_updated",
         price,
-        high.alias("trailing_high"),
-        low.alias("trailing_low"),
+        F.greatest(price, "high_today", "high_yesterday").alias("trailing_high"),
+        F.least(price, "low_today", "low_yesterday").alias("trailing_low"),
         (F.col("others") + 1).alias("trailing_count"),
         earlier.alias("earlier_price"),
         ((price / earlier - 1) * 100).alias("change_percentage"),
@@ -102,7 +88,7 @@ def smoothed_prices(history: DataFrame, half_life_days: float = 1.0) -> DataFram
     waited = (at - F.unix_micros("previous")) / half_life
     weight = F.coalesce(-F.expm1(waited * -math.log(2)), F.lit(1.0))
 
-    previous = {"previous": running_max("last_updated")}
+    previous = {"previous": Running("nearest", "last_updated")}
     pieces = (
         with_running(quotes(history), "id", "last_updated", previous, hot=hot_keys(history, "id"))
         .groupBy("id", (at - into_era).alias("era"), utc_date("last_updated").alias("quote_date"))

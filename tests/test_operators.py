@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators import matching, matrix, ranking, skew, slicing
 from quotemill.operators.components import connected_components
+from quotemill.operators.running import Running, with_running
 from quotemill.operators.similarity import correlated_pairs
 from quotemill.operators.skyline import skyline
 from quotemill.sources.scratch import materialize
@@ -86,17 +87,20 @@ def test_running_aggregates_cross_the_hours_of_a_hot_key(spark, hot):
         for key in "ab"
         for minute in rng.sample(range(600), 40)
     ]
-    columns = {"sum": skew.running_sum("v"), "least_later": skew.running_min("v", later=True)}
+    columns = {
+        "sum": Running("sum", "v"),
+        "previous": Running("nearest", "v"),
+        "next": Running("nearest", "v", later=True),
+        "least_later_today": Running("min", "v", later=True, daily=True),
+    }
+    expected = []
+    for key, at, value in rows:
+        known = sorted((t, v) for k, t, v in rows if k == key and v is not None)
+        before, after = [v for t, v in known if t < at], [v for t, v in known if t > at]
+        today = min((v for t, v in known if t > at and t.date() == at.date()), default=None)
+        expected.append((key, at, value, sum(before), [None, *before][-1], [*after, None][0], today))
     table = spark.createDataFrame(rows, "k string, t timestamp, v bigint")
-    expected = [
-        (
-            *row,
-            sum(v for k, t, v in rows if k == row[0] and t < row[1] and v is not None),
-            min((v for k, t, v in rows if k == row[0] and t > row[1] and v is not None), default=None),
-        )
-        for row in rows
-    ]
-    assert_same_rows(skew.with_running(table, "k", "t", columns, hot=hot), expected)
+    assert_same_rows(with_running(table, "k", "t", columns, hot=hot), expected)
 
 
 def test_time_filter_passes_every_wanted_row_and_skips_wide_gaps(spark):
