@@ -21,7 +21,16 @@ logger = logging.getLogger(__name__)
 
 GATE_FAILED = 3
 
-_STREAMS = ("quotes", "totals", "candles", "sessions", "leaderboard", "alerts", "breakouts", "freshness")
+STREAMS: dict[str, Callable] = {
+    "quotes": records.store_valid_quotes,
+    "totals": records.keep_daily_totals,
+    "candles": aggregates.keep_hourly_candles,
+    "sessions": aggregates.keep_update_sessions,
+    "leaderboard": aggregates.keep_leaderboard,
+    "alerts": alerts.raise_price_alerts,
+    "breakouts": alerts.flag_range_breakouts,
+    "freshness": freshness.keep_feed_freshness,
+}
 
 
 def upsert(spark: SparkSession, landing_dir: str, history_dir: str) -> None:
@@ -41,24 +50,13 @@ def stream(
 ) -> None:
     """Bring a streaming job's tables in FOLDER up to date with the records in DATA_DIR."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    arriving = tables.stream_table(spark, data_dir, "market_snapshots", **limit)
-    jobs = {
-        "quotes": lambda: records.store_valid_quotes(arriving, folder),
-        "totals": lambda: records.keep_daily_totals(arriving, folder),
-        "candles": lambda: aggregates.keep_hourly_candles(arriving, folder),
-        "sessions": lambda: aggregates.keep_update_sessions(arriving, folder),
-        "leaderboard": lambda: aggregates.keep_leaderboard(
-            arriving, tables.history(spark, data_dir), folder
-        ),
-        "alerts": lambda: alerts.raise_price_alerts(arriving, folder),
-        "breakouts": lambda: alerts.flag_range_breakouts(
-            arriving, tables.history(spark, data_dir), folder
-        ),
-        "freshness": lambda: freshness.keep_feed_freshness(
-            tables.stream_table(spark, data_dir, "fetch_log", **limit), arriving, folder
-        ),
+    inputs = {
+        "records": lambda: tables.stream_table(spark, data_dir, "market_snapshots", **limit),
+        "log": lambda: tables.stream_table(spark, data_dir, "fetch_log", **limit),
+        "history": lambda: tables.history(spark, data_dir),
     }
-    jobs[job]()
+    needed = inspect.signature(STREAMS[job]).parameters
+    STREAMS[job](folder=folder, **{name: read() for name, read in inputs.items() if name in needed})
 
 
 def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None = None) -> None:
@@ -96,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     """A job's required parameters become its arguments, and its keyword-only ones its options."""
     details = {
         "name": {"choices": list(all_queries()), "metavar": "name"},
-        "job": {"choices": _STREAMS},
+        "job": {"choices": list(STREAMS)},
         "dates": {"type": date.fromisoformat, "nargs": "+"},
         "files_per_batch": {"type": int},
         "min_valid_share": {"type": float},

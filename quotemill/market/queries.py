@@ -13,7 +13,7 @@ def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_total_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The market cap observed on each date, newest first. Also registers the `asset_prices` view."""
+    """The market cap observed on each date, newest first. Registers the `asset_prices` view."""
     totals = coverage.daily_totals(tables.price_view(tables.history(spark, data_dir)))
     return totals.drop("coin_count").orderBy(F.desc("updated_date"))
 

@@ -42,7 +42,7 @@ def daily_quantiles(
     percents: Sequence[int] = (10, 50, 90, 99),
     accuracy: int = 2_000,
 ) -> DataFrame:
-    """Percentiles of each metric per date: observed values, off by `1 / accuracy` in rank at most."""
+    """Percentiles of each metric per date: observed values, within `1 / accuracy` in rank."""
     shares = [percent / 100 for percent in percents]
     summaries = (
         F.struct(
@@ -85,7 +85,7 @@ def frequent_names(history: DataFrame, share: float = 0.01, error: float = 0.001
 
 
 def cap_percentiles(history: DataFrame, key: str = "name", marks: int = 400) -> DataFrame:
-    """The share of assets with a higher mean market cap, to within `1.5 / marks`, without a sort."""
+    """The share of assets with a higher mean market cap, within `1.5 / marks`, without a sort."""
     means = materialize(history.groupBy(key).agg(F.avg("market_cap").alias("avg_market_cap")))
     shares = [(mark + 0.5) / marks for mark in range(marks)]
     scale = sorted(means.approxQuantile("avg_market_cap", shares, 0.1 / marks)) or [0.0]

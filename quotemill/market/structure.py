@@ -33,7 +33,8 @@ def concentration(history: DataFrame) -> DataFrame:
         within=["updated_date"],
         descending=True,
     )
-    cap, equal, larger = F.col("market_cap").cast("double"), F.col("rows_equal"), F.col("rows_ahead")
+    cap = F.col("market_cap").cast("double")
+    equal, larger = F.col("rows_equal"), F.col("rows_ahead")
     smaller = F.col("rows_total") - larger - equal
     assets, total = F.sum(equal), F.sum(F.col("market_cap") * equal)
 
@@ -75,7 +76,8 @@ def tier_rollup(history: DataFrame) -> DataFrame:
         (F.sum("ratios") / F.sum("rows")).alias("mean_ratio"),
         F.sum("idle").alias("zero_volume_rows"),
     )
-    return cube.select("grain", *tiers, "row_count", "asset_count", "mean_ratio", "zero_volume_rows")
+    figures = ["row_count", "asset_count", "mean_ratio", "zero_volume_rows"]
+    return cube.select("grain", *tiers, *figures)
 
 
 def cap_weighted_index(history: DataFrame, base: float = 100.0) -> DataFrame:

@@ -63,7 +63,8 @@ def coverage_adjusted_caps(history: DataFrame) -> DataFrame:
     deviations = presence.select(F.inline(F.arrays_zip("slots", centred("log_caps").alias("off"))))
     sums = dict(deviations.groupBy("slots").sum("off").collect())
     effects = _date_effects(
-        matrix.gram(presence, len(days)), np.array([sums.get(slot, 0.0) for slot in range(len(days))])
+        matrix.gram(presence, len(days)),
+        np.array([sums.get(slot, 0.0) for slot in range(len(days))]),
     )
     plain = array_mean("log_caps")
     return presence.select(

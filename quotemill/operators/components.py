@@ -56,12 +56,15 @@ def _contract(edges: DataFrame) -> DataFrame:
             yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], batch.schema)
 
     # Edges with the same parent land side by side, but a parent with very many is split.
-    batched = edges.where("node != parent").hint("rebalance", "parent").sortWithinPartitions("parent")
+    proper = edges.where("node != parent")
+    batched = proper.hint("rebalance", "parent").sortWithinPartitions("parent")
     return materialize(batched.mapInArrow(stars, edges.schema).distinct())
 
 
 def _is_settled(edges: DataFrame) -> bool:
     """Whether every component is a star: no node has two parents, or a parent and a child."""
     ends = edges.select(F.posexplode(F.array("node", "parent")).alias("is_parent", "end"))
-    roles = ends.groupBy("end").agg(F.count("*").alias("edges"), F.min("is_parent").alias("is_root"))
+    roles = ends.groupBy("end").agg(
+        F.count("*").alias("edges"), F.min("is_parent").alias("is_root")
+    )
     return roles.where("edges > 1 AND is_root = 0").isEmpty()

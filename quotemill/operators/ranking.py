@@ -90,7 +90,8 @@ def cumulative_counts(
         placed = histogram.select("*", ahead, F.sum("rows_equal").over(whole))
     else:
         table = numbered(histogram)
-        placed = Slicing.of(table, value, descending).place(table, within, "rows_equal").drop("_row")
+        slicing = Slicing.of(table, value, descending)
+        placed = slicing.place(table, within, weight="rows_equal").drop("_row")
     return placed.toDF(*histogram.columns, "rows_ahead", "rows_total")
 
 

@@ -34,8 +34,12 @@ class Running:
 
     def over(self, value: ColumnOrName, partition: Sequence[str], order: Sequence[str]) -> Column:
         """The aggregate as a window function. Those of one direction all share a sort."""
-        partition, order = ([*partition, "_day"], order) if self.daily else (partition, ["_day", *order])
-        window = Window.partitionBy(*partition).orderBy(*map(F.desc if self.later else F.asc, order))
+        if self.daily:
+            partition = [*partition, "_day"]
+        else:
+            order = ["_day", *order]
+        direction = F.desc if self.later else F.asc
+        window = Window.partitionBy(*partition).orderBy(*map(direction, order))
         function, _ = _KINDS[self.kind]
         return function(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 

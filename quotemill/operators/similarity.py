@@ -63,7 +63,7 @@ def correlated_pairs(
 
 
 def _band_shape(count: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """The hyperplanes per band that keep buckets small, and the bands that then keep misses rare."""
+    """The hyperplanes per band that keep buckets small, and the bands that keep misses rare."""
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
     bits = max(1, (count // _BUCKET_SIZE).bit_length())
@@ -103,7 +103,9 @@ def _matches(tiled: DataFrame, threshold: float) -> DataFrame:
             apart = earlier[left[i]] != earlier[right[j]]
             i, j = i[apart], j[apart]
         keys = members["key"]
-        return pa.table({"a": keys.take(left[i]), "b": keys.take(right[j]), "cosine": cosines[i, j]})
+        return pa.table(
+            {"a": keys.take(left[i]), "b": keys.take(right[j]), "cosine": cosines[i, j]}
+        )
 
     found = tiled.groupBy("band", "bucket", "low", "high").applyInArrow(
         compare, "a string, b string, cosine double"

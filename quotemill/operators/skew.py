@@ -17,7 +17,7 @@ def groups_fit(rows: DataFrame, keys: Sequence[str]) -> bool:
 
 
 def groups_sort_well(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether every group fits one task, or is so small a share that splitting would gain nothing."""
+    """Whether every group fits one task, or is so small a share that splitting gains nothing."""
     spark = rows.sparkSession
     largest, total = rows.groupBy(*keys).count().selectExpr("max(count)", "sum(count)").first()
     fair_size = (total or 0) / (_HOT_KEYS_PER_TASK * shuffle_partitions(spark))

@@ -67,7 +67,7 @@ def _bars(peaks: pd.DataFrame) -> pd.DataFrame:
     grid[i, j] = peaks["peak"]
     beyond = np.fmax.accumulate(np.fmax.accumulate(grid[::-1, ::-1], 0), 1)[::-1, ::-1]
 
-    # In a slab of a single value all points tie on that axis, so being ahead on the other is enough.
+    # In a slab of a single value all points tie on that axis, so a lead on the other is enough.
     x_tied, y_tied = i % 2, j % 2
     rival = np.fmax(beyond[i + 1 - x_tied, j + 1], beyond[i + 1, j + 1 - y_tied])
     bar = np.where(np.isnan(rival), -np.inf, np.nextafter(rival, np.inf))

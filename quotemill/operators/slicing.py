@@ -124,7 +124,10 @@ def _offsets(cell_sizes: DataFrame, within: Sequence[str]) -> DataFrame:
     earlier = group.rangeBetween(Window.unboundedPreceding, -1)
     whole = group.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return cell_sizes.withColumns(
-        {"_offset": F.zeroifnull(F.sum("_size").over(earlier)), "_total": F.sum("_size").over(whole)}
+        {
+            "_offset": F.zeroifnull(F.sum("_size").over(earlier)),
+            "_total": F.sum("_size").over(whole),
+        }
     ).drop("_size")
 
 

@@ -81,7 +81,7 @@ def rebuild_leaderboard(
     min_valid_share: float = MIN_VALID_SHARE,
     scoring: Scoring = DEFAULT_SCORING,
 ) -> LoadCounts:
-    """Replace the history with the valid raw records, and the leaderboard with that of the history."""
+    """Replace the history with the valid raw records, and then the leaderboard from it."""
     history = history_table(records.sparkSession, history_dir)
     counts = _load(records, history.replace, report_dir, min_valid_share)
     replace_table(top_performers(history.read(), scoring=scoring), f"{analytics_dir}/{LEADERBOARD}")

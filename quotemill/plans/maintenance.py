@@ -51,7 +51,7 @@ def upsert_history(records: DataFrame, history_dir: str) -> DataFrame:
     history.rewrite_dates(winners.unionByName(kept), vacated=losing - gaining)
 
     replaced = revised.select(*QUOTE_KEY, F.lit("replaced").alias("action")).distinct()
-    return keys.join(replaced, QUOTE_KEY, "left").fillna({"action": "inserted"})
+    return materialize(keys.join(replaced, QUOTE_KEY, "left").fillna({"action": "inserted"}))
 
 
 def compact_history(

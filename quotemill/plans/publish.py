@@ -48,10 +48,10 @@ def _publish_latest_date(history: DataFrame, analytics_dir: str) -> None:
     by_price = observations.rank_current(history, "current_price", "current_price_rank")
     by_cap = observations.largest_first(by_price.drop("current_price_rank"))
     spark = history.sparkSession
-    DatedTable(spark, f"{analytics_dir}/{CURRENT_BY_PRICE}", by_price.schema).replace_dates(by_price)
-    DatedTable(spark, f"{analytics_dir}/{CURRENT_BY_CAP}", by_cap.schema).replace_dates(
-        by_cap, keep_order=True
-    )
+    price_table = DatedTable(spark, f"{analytics_dir}/{CURRENT_BY_PRICE}", by_price.schema)
+    price_table.replace_dates(by_price)
+    cap_table = DatedTable(spark, f"{analytics_dir}/{CURRENT_BY_CAP}", by_cap.schema)
+    cap_table.replace_dates(by_cap, keep_order=True)
 
 
 @scratch.scope()

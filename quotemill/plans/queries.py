@@ -13,7 +13,9 @@ def process_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after the newest landed file is cleaned and appended to it."""
     box = Sandbox.of(spark, data_dir)
     history = box.restore_history()
-    ingest.process_latest(spark, box.restore_landing(), history.path, report_dir=box.path("reports"))
+    ingest.process_latest(
+        spark, box.restore_landing(), history.path, report_dir=box.path("reports")
+    )
     return history.read()
 
 

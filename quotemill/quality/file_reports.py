@@ -19,7 +19,9 @@ def audit_files(files: DataFrame) -> DataFrame:
     """Each file's size, JSON shape and number of records, and the first file that it repeats."""
     shape = F.col("shape")
     record_count = (
-        F.when(shape == "array", F.json_array_length("body")).when(shape == "object", 1).otherwise(0)
+        F.when(shape == "array", F.json_array_length("body"))
+        .when(shape == "object", 1)
+        .otherwise(0)
     )
     facts = files.withColumn("shape", json_shape("body")).select(
         "file_name",

@@ -24,6 +24,12 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.history_columns(tables.snapshots(spark, data_dir))
 
 
+def nested_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The return since launch and the price series of each raw record, as plain columns."""
+    records = tables.snapshots(spark, data_dir)
+    return prepare.flatten(records.select(*_RECORD, "roi", "sparkline_in_7d"))
+
+
 def sparkline_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, high and low of each raw record's seven-day price series."""
     records = prepare.summarise_sparkline(tables.snapshots(spark, data_dir))

@@ -69,7 +69,10 @@ def cross_field_audit(history: DataFrame, cap_tolerance: float = 0.01) -> DataFr
     verdicts = history.select(
         "updated_date",
         "id",
-        *(F.when(rules.present(used), broken).alias(rule) for rule, (used, broken) in checks.items()),
+        *(
+            F.when(rules.present(compared), broken).alias(rule)
+            for rule, (compared, broken) in checks.items()
+        ),
     ).unpivot(["updated_date", "id"], list(checks), "rule_name", "violated")
     return verdicts.groupBy("updated_date", "rule_name").agg(
         F.count("violated").alias("checked_rows"),

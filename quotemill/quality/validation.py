@@ -70,9 +70,10 @@ def gate_counts(
     merged: DataFrame, per: Sequence[str] = (), min_valid_share: float = MIN_VALID_SHARE
 ) -> DataFrame:
     """What each cleaning step leaves of the result of `merge_repeats`, and the gate's verdict."""
+    unreadable_copies = F.when(~F.col("is_readable"), F.col("copies"))
     counts = merged.groupBy(*per).agg(
         F.zeroifnull(F.sum("copies")).alias("raw_rows"),
-        F.zeroifnull(F.sum(F.when(~F.col("is_readable"), F.col("copies")))).alias("unreadable_rows"),
+        F.zeroifnull(F.sum(unreadable_copies)).alias("unreadable_rows"),
         F.count_if("is_readable").alias("rows_before"),
         F.count_if("is_valid").alias("rows_after"),
     )
@@ -128,7 +129,8 @@ def validate_each_file(
     """
     merged = materialize(merge_repeats(records, ["source_file"]))
     verdicts = materialize(file_verdicts(merged, min_valid_share))
-    accepted = merged.where("is_valid").join(verdicts.where("NOT gate_passed"), "source_file", "anti")
+    failed = verdicts.where("NOT gate_passed")
+    accepted = merged.where("is_valid").join(failed, "source_file", "anti")
     return prepare.history_columns(accepted, "source_file"), verdicts
 
 

@@ -50,7 +50,8 @@ def largest_first(observations: DataFrame) -> DataFrame:
 
 def latest_per_asset(history: DataFrame, key: str = "id") -> DataFrame:
     """Each asset's newest observation, however long ago it was seen."""
-    columns = ["updated_date", "last_updated", "name", "current_price", "market_cap", "total_volume"]
+    figures = ["current_price", "market_cap", "total_volume"]
+    columns = ["updated_date", "last_updated", "name", *figures]
     return greatest_row(history, [key], [column for column in columns if column != key])
 
 

@@ -47,6 +47,12 @@ def avg_price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboard.single_ranking(prices, "average_price")
 
 
+def aggregate_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each name's mean market cap and mean price with their ranks, from one pass."""
+    ranked = leaderboard.Leaderboard.of(tables.history(spark, data_dir)).ranked
+    return ranked.drop("vol_market_ratio", "vol_market_rank")
+
+
 def peak_ratio_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names ranked by the highest volume ratio that they ever reached."""
     traded = tables.history(spark, data_dir).where(measures.is_traded())
@@ -55,7 +61,8 @@ def peak_ratio_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard as rebuilt by joining the three single rankings."""
-    board = leaderboard.Leaderboard.of(tables.history(spark, data_dir), with_volume=True, reused=True)
+    history = tables.history(spark, data_dir)
+    board = leaderboard.Leaderboard.of(history, with_volume=True, reused=True)
     return leaderboard.join_rankings(*map(board.ranking, RANK_OF))
 
 
@@ -106,6 +113,12 @@ def vol_market_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.with_volume_ratio(tables.history(spark, data_dir).select(*_OBSERVATION))
 
 
+def guarded_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume ratio of every traded raw record, which is zero where the cap is negative."""
+    records = tables.snapshots(spark, data_dir)
+    return measures.with_volume_ratio(records.select("id", "total_volume", "market_cap"))
+
+
 def ratio_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every traded observation with its volume ratio and position, highest first."""
     return observations.ratio_listing(tables.history(spark, data_dir))

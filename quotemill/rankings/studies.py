@@ -41,11 +41,12 @@ def replay(history: DataFrame, key: str = "name", scoring: Scoring = DEFAULT_SCO
         ),
         in_time,
     )
+    held_day = F.try_element_at(constants(days, "int"), "held")
     daily = (
         measures.with_measures(running, scoring)
         .withColumn("until", F.lead("position", default=len(days) + 1).over(in_time) - 1)
         .withColumn("held", F.explode(F.sequence("position", "until")))
-        .withColumn("as_of_date", F.date_from_unix_date(F.try_element_at(constants(days, "int"), "held")))
+        .withColumn("as_of_date", F.date_from_unix_date(held_day))
     )
     return Leaderboard(daily, key, scoring, within=["as_of_date"]).standings()
 
@@ -87,7 +88,9 @@ def weight_sensitivity(
     )
 
 
-def unbeaten(history: DataFrame, key: str = "name", scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
+def unbeaten(
+    history: DataFrame, key: str = "name", scoring: Scoring = DEFAULT_SCORING
+) -> DataFrame:
     """The assets that no other matches on all three measures and exceeds on one."""
     values = measures.asset_measures(history.where(F.isnotnull(key)), key, scoring)
     return skyline(values.select(key, *RANK_OF), list(RANK_OF))

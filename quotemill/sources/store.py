@@ -80,13 +80,21 @@ class DatedTable:
         self._recover()
         self._append(rows)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str], search: Column) -> None:
+    def append_new(
+        self, rows: DataFrame, keys: Sequence[str], search: Column, shared_keys: bool = False
+    ) -> None:
         """Add the rows whose key is not stored yet (nulls equal), so that a rerun adds nothing.
 
-        `search` is a filter that holds for every stored row that could share a key with them.
+        `search` is a filter that holds for every stored row that could have one of their keys. Set
+        `shared_keys` if several rows may have the same key: they are then staged, since after a
+        stop one that was stored would hide the others.
         """
         stored = self.read_for_update().where(search).select(*keys).distinct()
-        self._stage_and_apply(unmatched(rows, stored, keys), {"kind": "append"})
+        fresh = unmatched(rows, stored, keys)
+        if shared_keys:
+            self._stage_and_apply(fresh, {"kind": "append"})
+        else:
+            self._append(fresh)
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole table; dates that they lack disappear."""

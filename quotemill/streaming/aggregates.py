@@ -1,4 +1,4 @@
-"""Streaming aggregations. Spark combines each task's rows before the shuffle and keeps the state."""
+"""Streaming aggregations. Spark combines rows before the shuffle, and keeps the state."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,7 +74,7 @@ def keep_leaderboard(
 ) -> DataFrame:
     """Keep the leaderboard of a history plus all valid records in `<folder>/leaderboard`.
 
-    The history is reduced to totals per name on the first run and not read again. Returns the table.
+    The history is reduced to totals per name on the first run only. Returns the table.
     """
     spark, path = records.sparkSession, f"{folder}/leaderboard"
     opening = write_once(measures.totals(history, "name"), f"{folder}/opening_totals")

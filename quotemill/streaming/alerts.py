@@ -93,7 +93,8 @@ def flag_range_breakouts(records: DataFrame, history: DataFrame, folder: str) ->
     )
     ranges = write_once(ranges, f"{folder}/ranges")
     direction = F.when(price > F.col("stored_high"), "up").when(price < F.col("stored_low"), "down")
-    quotes = keyed_quotes(records).where(price > 0).select("source_file", "id", "last_updated", price)
+    quotes = keyed_quotes(records).where(price > 0)
+    quotes = quotes.select("source_file", "id", "last_updated", price)
     breakouts = (
         quotes.join(ranges, "id")
         .select(*quotes.columns, "stored_low", "stored_high", direction.alias("direction"))

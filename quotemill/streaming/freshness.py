@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import HOUR_SECONDS, fetch_date, parse_instant
+from quotemill.operators.running import Running, with_running
+from quotemill.operators.skew import hot_keys
 from quotemill.sources import scratch
 from quotemill.sources.store import DatedTable
 from quotemill.streaming.runner import catch_up
@@ -19,7 +21,7 @@ _ARRIVALS = (
 
 
 def keep_feed_freshness(
-    log: DataFrame, records: DataFrame, folder: str, stale_seconds: float = HOUR_SECONDS
+    log: DataFrame, records: DataFrame, folder: str, stale_seconds: int = HOUR_SECONDS
 ) -> DataFrame:
     """Keep in `<folder>/freshness` how old each fetch's records were, and return that table.
 
@@ -38,7 +40,8 @@ def keep_feed_freshness(
 
     @scratch.scope()
     def update(batch: DataFrame, batch_id: int) -> None:
-        labels = {"batch_id": F.lit(batch_id).cast("bigint"), "fetch_date": fetch_date("source_file")}
+        number = F.lit(batch_id).cast("bigint")
+        labels = {"batch_id": number, "fetch_date": fetch_date("source_file")}
         tallies = scratch.materialize(batch.groupBy(*events.columns).count().withColumns(labels))
         touched = arrivals.on_dates(arrivals.dates_of(tallies))
         arrivals.append_new(tallies, events.columns, touched & (F.col("batch_id") == batch_id))
@@ -48,26 +51,36 @@ def keep_feed_freshness(
     return freshness.read().drop("fetch_date")
 
 
-def _match(arrivals: DataFrame, stale_seconds: float) -> DataFrame:
+def _match(arrivals: DataFrame, stale_seconds: int) -> DataFrame:
+    """The freshness of each fetch, without pairing every fetch of a file with every record of it.
+
+    A fetch is put on its file's time line at the instant before which a record is stale, so its
+    stale records are a running count.
+    """
+    updates = arrivals.where(F.isnull("fetch_id")).select("source_file", "at", "count")
+    files = updates.groupBy("source_file").agg(
+        F.sum("count").alias("record_count"),
+        F.sum(F.when(F.isnull("at"), F.col("count")).otherwise(0)).alias("undated_count"),
+        F.min(F.unix_micros("at")).alias("oldest"),
+    )
     fetch = ["fetch_id", "feed", "fetch_date"]
-    requests = (
+    deadlines = (
         arrivals.where(F.isnotnull("fetch_id"))
-        .select("source_file", *fetch, F.col("at").alias("requested_at"))
+        .select("source_file", *fetch, F.unix_micros("at").alias("requested"))
         .distinct()
+        .withColumn("at", F.timestamp_micros(F.col("requested") - stale_seconds * 1_000_000))
     )
-    updates = arrivals.where(F.isnull("fetch_id")).select("source_file", "at", "count")
-    lag = (F.unix_micros("requested_at") - F.unix_micros("at")) / 1_000_000
-
-    def records_where(condition):
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
+    counted = with_running(
+        deadlines.unionByName(updates.dropna(), allowMissingColumns=True),
+        "source_file",
+        "at",
+        {"stale_count": Running("sum", "count")},
+        hot=hot_keys(arrivals, "source_file"),
+        ties=["count"],
+    )
+    max_lag = ((F.col("requested") - F.col("oldest")) / 1_000_000).alias("max_lag_seconds")
     return (
-        updates.join(requests, "source_file")
-        .groupBy(*fetch)
-        .agg(
-            F.sum("count").alias("record_count"),
-            records_where(lag.isNull()).alias("undated_count"),
-            records_where(lag > stale_seconds).alias("stale_count"),
-            F.max(lag).alias("max_lag_seconds"),
-        )
+        counted.where(F.isnotnull("fetch_id"))
+        .join(scratch.materialize(files), "source_file")
+        .select(*fetch, "record_count", "undated_count", "stale_count", max_lag)
     )

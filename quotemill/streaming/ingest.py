@@ -1,28 +1,26 @@
 """Taking each landed file exactly once into the history."""
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import fetch_date
 from quotemill.operators.matching import covering_times, matched
 from quotemill.plans.maintenance import QUOTE_KEY
 from quotemill.plans.publish import publish_analytics
 from quotemill.quality.validation import MIN_VALID_SHARE, validate_each_file
 from quotemill.rankings.scoring import DEFAULT_SCORING, Scoring
 from quotemill.sources import landing, scratch
-from quotemill.sources.store import DatedTable, history_table
+from quotemill.sources.store import history_table, read_or_empty, replace_table
 from quotemill.streaming.runner import catch_up
 
 _FILE_LOG = (
-    "source_file string, rows_before bigint, rows_after bigint, gate_passed boolean, "
-    "fetch_date date"
+    "source_file string, rows_before bigint, rows_after bigint, gate_passed boolean, batch string"
 )
 
 
-def file_log(spark: SparkSession, folder: str) -> DatedTable:
+def file_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every file that the job in `folder` has taken, with the gate's counts and verdict."""
-    return DatedTable(spark, f"{folder}/file_log", _FILE_LOG, "fetch_date")
+    return read_or_empty(spark, f"{folder}/file_log", _FILE_LOG)
 
 
 def ingest_new_files(
@@ -44,30 +42,28 @@ def ingest_new_files(
     """
 
     @scratch.scope()
-    def take(batch: DataFrame, _: int) -> None:
+    def take(batch: DataFrame, batch_id: int) -> None:
         accepted, verdicts = validate_each_file(batch, min_valid_share)
         first_files = accepted.groupBy(*QUOTE_KEY).agg(F.min("source_file").alias("source_file"))
         first_seen = matched(accepted, first_files, first_files.columns).drop("source_file")
         history_table(batch.sparkSession, history_dir).append_new(
-            first_seen, QUOTE_KEY, covering_times(accepted, "last_updated")
+            first_seen, QUOTE_KEY, covering_times(accepted, "last_updated"), shared_keys=True
         )
-        _log_files(verdicts, folder)
+        replace_table(verdicts, f"{folder}/file_log/batch={batch_id}")
 
     landed = landing.finished_files(spark, landing_dir)
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     records = landing.stream_landed(spark, landing_dir, **limit)
     catch_up(spark, folder, {"files": records.writeStream.foreachBatch(take)})
-
-    # A file without records leaves no trace in a batch, so whatever is still unlogged was empty.
-    names = spark.createDataFrame(pd.DataFrame({"source_file": landed}), "source_file string")
-    nothing = F.lit(0).cast("bigint")
-    empty = {"rows_before": nothing, "rows_after": nothing, "gate_passed": F.lit(False)}
-    _log_files(names.withColumns(empty), folder)
-
+    _log_empty_files(spark, folder, landed)
     publish_analytics(spark, history_dir, analytics_dir, scoring=scoring)
 
 
-def _log_files(verdicts: DataFrame, folder: str) -> None:
-    log = file_log(verdicts.sparkSession, folder)
-    entries = verdicts.withColumn("fetch_date", fetch_date("source_file"))
-    log.append_new(entries, ["source_file"], log.on_dates(log.dates_of(entries)))
+def _log_empty_files(spark: SparkSession, folder: str, taken: list[str]) -> None:
+    """A file without records leaves no trace in a batch, so what is still unlogged was empty."""
+    names = spark.createDataFrame(pa.table({"source_file": pa.array(taken, pa.string())}))
+    empty = names.join(file_log(spark, folder), "source_file", "anti")
+    if not empty.isEmpty():
+        nothing = F.lit(0).cast("bigint")
+        verdict = {"rows_before": nothing, "rows_after": nothing, "gate_passed": F.lit(False)}
+        empty.withColumns(verdict).write.parquet(f"{folder}/file_log/batch=none", "append")

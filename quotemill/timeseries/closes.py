@@ -29,7 +29,8 @@ def daily_closes(history: DataFrame, *carried: str) -> DataFrame:
     Among rows of the same instant the highest price wins, and then the `carried` columns in turn.
     """
     dated = priced(history).where(F.isnotnull("updated_date"))
-    closes = greatest_row(dated, ["id", "updated_date"], ["last_updated", "current_price", *carried])
+    precedence = ["last_updated", "current_price", *carried]
+    closes = greatest_row(dated, ["id", "updated_date"], precedence)
     return closes.drop("last_updated").withColumnRenamed("current_price", "close_price")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import is_finite
-from quotemill.functions.times import DAY_MICROS, epoch_day, utc_date, week_start
+from quotemill.functions.times import DAY_MICROS, utc_date, week_start
 from quotemill.operators.ranking import medians
 from quotemill.operators.running import Running, with_running
 from quotemill.operators.skew import hot_keys
@@ -111,12 +111,13 @@ def smoothed_prices(history: DataFrame, half_life_days: float = 1.0) -> DataFram
 
 
 def price_outliers(history: DataFrame, factor: float = 4.0, min_rows: int = 5) -> DataFrame:
-    """The observations whose price is off by more than `factor` from their asset's weekly median."""
+    """The observations whose price is off by over `factor` from their asset's weekly median."""
     group, price, median = ["id", "week"], F.col("current_price"), F.col("median_price")
     rows = (
         history.where("id IS NOT NULL AND updated_date IS NOT NULL")
         .where(is_finite(price))
-        .select("id", "updated_date", "last_updated", price, week_start("updated_date").alias("week"))
+        .select("id", "updated_date", "last_updated", price)
+        .withColumn("week", week_start("updated_date"))
     )
     hot = hot_keys(history, "id")
     is_hot = F.col("id").isin(hot)

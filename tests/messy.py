@@ -56,13 +56,17 @@ def _with_copies(rng, rows):
     return rows + rng.choices(rows, k=len(rows) // 8)
 
 
+def _price(rng) -> float:
+    return _sometimes(rng, rng.randint(8, 14) / 8, 0.0, 16.0, 2**-12)
+
+
 def _figures(rng) -> dict:
     asset = _sometimes(rng, rng.choice(IDS), "a", rate=0.3)
     cap = rng.choice([64, 1024, 1024, 4096, 2**40]) if asset != "c" else 1024
     return {
         "asset": asset,
         "name": _sometimes(rng, f"Name of {asset}", *NAMES, rate=0.15),
-        "price": 1.0 if asset == "c" else _sometimes(rng, rng.randint(8, 14) / 8, 0.0, 16.0, 2**-12),
+        "price": 1.0 if asset == "c" else _price(rng),
         "market_cap": cap,
         "total_volume": 0.0 if asset == "d" else rng.choice([0.0, 1.0, 2.0, 2.0, 3.0, 32.0]),
         "low_24h": rng.choice([1.0, 2.0, None]),
@@ -72,12 +76,14 @@ def _figures(rng) -> dict:
 
 def _observation(rng) -> dict:
     days = rng.choice([day for day in range(40) if day not in (9, 20, 21)])
-    at = START + timedelta(days=days, hours=rng.choice([0, 0, 12, 23]), microseconds=rng.randrange(2))
+    hours, microseconds = rng.choice([0, 0, 12, 23]), rng.randrange(2)
+    at = START + timedelta(days=days, hours=hours, microseconds=microseconds)
     row = observation(at=at, ath=rng.choice([1.25, math.nan, None]), **_figures(rng))
     if row["id"] == "e":
         row["current_price"] = _sometimes(rng, row["current_price"], math.inf)
     row["last_updated"] = _sometimes(rng, at, None, rate=0.02)
-    row["updated_date"] = _sometimes(rng, at.date(), None, at.date() - timedelta(days=30), rate=0.03)
+    wrong_date = at.date() - timedelta(days=30)
+    row["updated_date"] = _sometimes(rng, at.date(), None, wrong_date, rate=0.03)
     return row
 
 
@@ -85,7 +91,8 @@ def _fetch(rng, history) -> list[dict]:
     rows = []
     for _ in range(25):
         figures = _figures(rng)
-        at = START + timedelta(days=36, hours=rng.randrange(12) * 12, minutes=rng.choice([0, 0, 30]))
+        hours, minutes = rng.randrange(12) * 12, rng.choice([0, 0, 30])
+        at = START + timedelta(days=36, hours=hours, minutes=minutes)
         if rng.random() < 0.15:
             resent = rng.choice(history)
             figures["asset"], at = resent["id"], resent["last_updated"] or at
@@ -121,7 +128,9 @@ def _landed(files) -> list[dict]:
         "error.json": '{"status": {"error_code": 429}}',
         "lone.json": as_json([record("lone")])[1:-1],
         "list.json": "[]",
-        "drift.json": as_json([record("x", market_cap=1.5), record("y", price="2", tags=[], ok=True)]),
+        "drift.json": as_json(
+            [record("x", market_cap=1.5), record("y", price="2", tags=[], ok=True)]
+        ),
         "z.json.tmp": as_json([record("unfinished")]),
     }
     return [{"file_name": name, "body": body} for name, body in bodies.items()]

@@ -30,6 +30,7 @@ SIZE_DEPENDENT = [
     "price_outliers",
     "publish_analytics",
     "stream_price_alerts",
+    "stream_feed_freshness",
 ]
 
 # Jobs that must refuse to run on nothing.

@@ -41,7 +41,8 @@ def test_daily_quantiles(spark, data_dir, history):
         assert count == len(values) and estimates == sorted(estimates)
         for share, estimate in zip((0.1, 0.5, 0.9, 0.99), estimates):
             assert estimate in values
-            assert (values < estimate).mean() - 0.005 <= share <= (values <= estimate).mean() + 0.005
+            assert (values < estimate).mean() <= share + 0.005
+            assert (values <= estimate).mean() >= share - 0.005
 
 
 def test_frequent_names(spark, data_dir, history):

@@ -15,7 +15,8 @@ def check(spark, kind: str, cases: list[tuple], *expressions):
 
 
 def test_time_texts_give_their_instant_and_written_date(spark):
-    unreadable = ["", "junk", "now", "2024", "10:30", "2024-02-30T08:15:00Z", "2024-03-01T25:00:00Z"]
+    impossible = ["2024-02-30T08:15:00Z", "2024-03-01T25:00:00Z"]
+    unreadable = ["", "junk", "now", "2024", "10:30", *impossible]
     cases = [
         ("2024-03-01T23:30:00.307Z", utc("2024-03-01T23:30:00.307"), day("2024-03-01"), False),
         ("2024-03-01T23:30:00-08:00", utc("2024-03-02T07:30"), day("2024-03-01"), False),
@@ -62,7 +63,11 @@ def test_series_mean_and_finiteness(spark):
 
 
 def test_series_median_and_shape(spark):
-    cases = [([1.0, 2.0, 6.0], 2.0, [-2.0, -1.0, 3.0]), ([4.0, 4.0], 4.0, [0.0, 0.0]), ([], None, [])]
+    cases = [
+        ([1.0, 2.0, 6.0], 2.0, [-2.0, -1.0, 3.0]),
+        ([4.0, 4.0], 4.0, [0.0, 0.0]),
+        ([], None, []),
+    ]
     shape = series.scaled_to(series.centred("x"), math.sqrt(14))
     check(spark, "array<double>", cases, series.sorted_median("x"), shape)
 
@@ -70,7 +75,8 @@ def test_series_median_and_shape(spark):
 def test_ratios_round_half_up_and_survive_bad_denominators(spark):
     cases = [(200_000, 0.00001, 0.00001), (0, None, 0.0), (-4, -0.25, 0.0), (None, None, 0.0)]
     one = F.lit(1.0)
-    check(spark, "bigint", cases, numbers.rounded_ratio(one, "x", 5), numbers.guarded_ratio(one, "x", 5))
+    ratios = numbers.rounded_ratio(one, "x", 5), numbers.guarded_ratio(one, "x", 5)
+    check(spark, "bigint", cases, *ratios)
 
 
 @pytest.mark.parametrize("places", [0, 3, 5])
@@ -78,13 +84,15 @@ def test_fast_rounding_equals_sparks_own(spark, places):
     halves = (F.col("id") * 5) / 10 ** (places + 1)
     spread = F.randn(0) * F.pow(10, F.col("id") % 30 - 10)
     odd = F.lit([math.nan, math.inf, -math.inf, 1.005, 2.5, -2.5, 1e308])
-    values = spark.range(50_000).select(F.explode(F.concat(F.array(halves, spread), odd)).alias("x"))
+    all_kinds = F.concat(F.array(halves, spread), odd)
+    values = spark.range(50_000).select(F.explode(all_kinds).alias("x"))
     same = F.equal_null(numbers.round_half_up(F.col("x"), places), F.round("x", places))
     assert values.where(~same).isEmpty()
 
 
 def test_correlation_with_a_constant_is_null(spark):
-    rows = spark.createDataFrame([(1.0, 0.1, 5.0), (2.0, 0.1, 3.0), (3.0, 0.1, 1.0)], ["x", "c", "y"])
+    values = [(1.0, 0.1, 5.0), (2.0, 0.1, 3.0), (3.0, 0.1, 1.0)]
+    rows = spark.createDataFrame(values, ["x", "c", "y"])
     result = rows.agg(numbers.correlation("x", "c"), numbers.correlation("x", "y"))
     assert_same_rows(rows_of(result), [(None, -1.0)])
 

@@ -63,7 +63,9 @@ def test_a_failed_gate_changes_nothing(spark, tmp_path, history, land, newest):
     land("1.json", [record()])
     folder, before = land("2.json", newest), contents(tmp_path)
     with pytest.raises(QualityGateError):
-        ingest.daily_run(spark, folder, history.path, f"{tmp_path}/out", report_dir=f"{tmp_path}/log")
+        ingest.daily_run(
+            spark, folder, history.path, f"{tmp_path}/out", report_dir=f"{tmp_path}/log"
+        )
     assert contents(tmp_path) == before
 
 
@@ -172,5 +174,6 @@ def test_command_line_runs_a_day_and_reports_a_failed_gate(spark, tmp_path, hist
 
 def test_command_line_lists_and_runs_queries(spark, tmp_path, data_root, capsys):
     assert cli.main(["list"]) == 0 and "leaderboard_top_k" in capsys.readouterr().out
-    cli.main(["query", "leaderboard_top_k", str(data_root / "sf0.001"), "--output", f"{tmp_path}/top"])
+    data_dir = str(data_root / "sf0.001")
+    cli.main(["query", "leaderboard_top_k", data_dir, "--output", f"{tmp_path}/top"])
     assert spark.read.parquet(f"{tmp_path}/top").count() == 5

@@ -36,7 +36,8 @@ def test_weights_and_directions_are_parameters(spark, either_group_size):
     history = history_frame(spark, rows)
 
     def winner(**choices):
-        return Leaderboard.of(history, "id", Scoring(weights=(0, 0, 1), **choices)).top(1).first().id
+        scoring = Scoring(weights=(0, 0, 1), **choices)
+        return Leaderboard.of(history, "id", scoring).top(1).first().id
 
     assert (winner(), winner(lowest_first=("vol_market_ratio",))) == ("wild", "calm")
 

@@ -2,6 +2,7 @@
 
 import math
 from datetime import timedelta
+from statistics import geometric_mean
 
 import numpy as np
 import pandas as pd
@@ -67,7 +68,7 @@ def test_adjusted_caps_are_least_squares_within_each_set_of_linked_dates(spark):
     ]
     rows, expected = [observation(None), observation("undated", None)], []
     for island in islands:
-        cells = pd.DataFrame([(a, d) for a, days in island.items() for d in days], columns=["a", "d"])
+        cells = pd.DataFrame([{"a": a, "d": d} for a, days in island.items() for d in days])
         caps = rng.integers(100, 10_000, len(cells))
         for (asset, number), cap in zip(cells.itertuples(index=False), caps.tolist()):
             rows += [observation(asset, on_day(number), market_cap=cap + off) for off in (-5, 5)]
@@ -75,7 +76,7 @@ def test_adjusted_caps_are_least_squares_within_each_set_of_linked_dates(spark):
         fit = np.linalg.lstsq(np.hstack([assets, dates]).astype(float), np.log(caps))[0]
         levels = fit[: len(island)] + fit[len(island) :].mean()
         expected += [
-            (asset, len(island[asset]), math.exp(np.log(caps[assets[asset]]).mean()), math.exp(level))
+            (asset, len(island[asset]), geometric_mean(caps[assets[asset]]), math.exp(level))
             for asset, level in zip(assets, levels)
         ]
     assert_same_rows(factors.coverage_adjusted_caps(history_frame(spark, rows)), expected)
@@ -108,7 +109,8 @@ def test_shapes_ignore_level_and_odd_sparklines(spark):
     }
     rows = [record(asset, sparkline=prices) for asset, prices in sparklines.items()]
     found = dict(rows_of(clusters.shape_clusters(records_frame(spark, rows)), "id", "cluster_id"))
-    assert set(found) == {"up", "up too", "down"} and found["up"] == found["up too"] != found["down"]
+    assert set(found) == {"up", "up too", "down"}
+    assert found["up"] == found["up too"] != found["down"]
 
 
 def test_planted_sectors_are_found_under_a_stronger_market(spark):
@@ -120,7 +122,8 @@ def test_planted_sectors_are_found_under_a_stronger_market(spark):
         steps = rng.uniform(0.7, 1.3) * market + own[number % 4] + rng.normal(0, 0.015, 228)
         prices, asset = np.exp(steps.cumsum()), f"{number:02}"
         prices[rng.integers(60)] *= 10
-        stored += [observation(asset, on_day(n), prices[n], market_cap=999 - number) for n in range(60)]
+        cap = 999 - number
+        stored += [observation(asset, on_day(n), prices[n], market_cap=cap) for n in range(60)]
         raw += [record(asset, sparkline=prices[60:])] if number % 5 else []
 
     result = clusters.sectors(history_frame(spark, stored), records_frame(spark, raw), k=4)
@@ -143,7 +146,8 @@ def test_volume_forecast_beats_yesterdays_volume(spark, sample):
 def test_volume_forecast_does_not_see_the_day_that_it_forecasts(spark, messy):
     history = tables.history(spark, messy)
     is_last = F.col("updated_date") == history.agg(F.max("updated_date")).first()[0]
-    changed = history.withColumn("total_volume", F.col("total_volume") * F.when(is_last, 0.5).otherwise(1))
+    halved = F.col("total_volume") * F.when(is_last, 0.5).otherwise(1)
+    changed = history.withColumn("total_volume", halved)
     before, after = (
         rows_of(forecasts.forecast_volume(rows), "id", "updated_date", "predicted_log_volume")
         for rows in (history, changed)
@@ -154,8 +158,9 @@ def test_volume_forecast_does_not_see_the_day_that_it_forecasts(spark, messy):
 
 def test_dropout_risk_separates_the_assets_that_vanished(spark, sample):
     result = queries.dropout_risk(spark, sample).toPandas().set_index("id")
-    seen = pd.read_parquet(f"{sample}/market_history.parquet", columns=["id", "updated_date"]).dropna()
-    days_after_cut = (seen["updated_date"] - seen["updated_date"].max()).map(lambda gap: gap.days + 14)
+    seen = pd.read_parquet(f"{sample}/market_history.parquet")[["id", "updated_date"]].dropna()
+    cut = seen["updated_date"].max() - timedelta(days=14)
+    days_after_cut = seen["updated_date"].map(lambda date: (date - cut).days)
     assert sorted(result.index) == sorted(set(seen["id"][days_after_cut.between(-2, 0)]))
     assert (result["dropped_out"] == ~result.index.isin(seen["id"][days_after_cut >= 8])).all()
 
@@ -183,8 +188,13 @@ def test_forecasts_with_nothing_to_learn_from(spark):
 
 def test_manipulation_is_judged_against_each_assets_own_norm(spark):
     rng, size = np.random.default_rng(0), {"market_cap": 10_000, "circulating_supply": 10_000.0}
+
+    def ordinary_day(asset, number, usual_volume):
+        price, volume = rng.normal(1, 0.01), usual_volume * rng.lognormal(0, 0.2)
+        return observation(asset, on_day(number), price, total_volume=volume, **size)
+
     stored = [
-        observation(asset, on_day(n), rng.normal(1, 0.01), total_volume=usual * rng.lognormal(0, 0.2), **size)
+        ordinary_day(asset, n, usual)
         for asset, usual in (("quiet", 50), ("busy", 2000), ("middling", 300))
         for n in range(40)
     ]

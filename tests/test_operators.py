@@ -98,7 +98,8 @@ def test_running_aggregates_cross_the_hours_of_a_hot_key(spark, hot):
         known = sorted((t, v) for k, t, v in rows if k == key and v is not None)
         before, after = [v for t, v in known if t < at], [v for t, v in known if t > at]
         today = min((v for t, v in known if t > at and t.date() == at.date()), default=None)
-        expected.append((key, at, value, sum(before), [None, *before][-1], [*after, None][0], today))
+        neighbours = [None, *before][-1], [*after, None][0]
+        expected.append((key, at, value, sum(before), *neighbours, today))
     table = spark.createDataFrame(rows, "k string, t timestamp, v bigint")
     assert_same_rows(with_running(table, "k", "t", columns, hot=hot), expected)
 
@@ -138,7 +139,8 @@ def test_components_of_long_chains_and_stars_across_many_batches(spark):
     chain, star = nodes[:250], nodes[250:]
     links = [*itertools.pairwise(chain), *((star[0], node) for node in star), ("alone", "alone")]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
-        result = rows_of(connected_components(spark.createDataFrame(links * 2, "a string, b string")))
+        table = spark.createDataFrame(links * 2, "a string, b string")
+        result = rows_of(connected_components(table))
     expected = [(node, min(part)) for part in (chain, star) for node in part if node != min(part)]
     assert_same_rows(result, expected)
 
@@ -149,11 +151,12 @@ def test_correlated_pairs_equal_brute_force(spark, tile_size):
     sources = rng.standard_normal((60, 40))
     series = sources[[0] * 80 + list(range(60)) * 3] + 0.12 * rng.standard_normal((260, 40))
     series[1] = 5 * series[0] + 3
-    rows = [(f"{n:03}", values.tolist()) for n, values in enumerate(series)] + [("flat", [1.0] * 40)]
+    rows = [(f"{n:03}", values.tolist()) for n, values in enumerate(series)]
+    rows.append(("flat", [1.0] * 40))
     table = spark.createDataFrame(rows, "id string, series array<double>")
     exact = np.corrcoef(series)
     expected = [
-        (rows[i][0], rows[j][0], exact[i, j]) for i, j in zip(*np.nonzero(np.triu(exact, 1) >= 0.98))
+        (rows[i][0], rows[j][0], exact[i, j]) for i, j in np.argwhere(np.triu(exact, 1) >= 0.98)
     ]
     found = correlated_pairs(table, "id", "series", 0.98, miss_rate=1e-7, tile_size=tile_size)
     assert len(expected) > 500

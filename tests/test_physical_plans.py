@@ -1,6 +1,8 @@
 """Properties of the physical plans that decide whether the queries hold up at scale."""
 
+import io
 import re
+from contextlib import redirect_stdout
 
 import pytest
 
@@ -14,7 +16,9 @@ from quotemill.sources.sandbox import Sandbox
 def plan_of(rows) -> str:
     """The final physical plan, with scan details in full."""
     rows.collect()
-    text = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain("formatted")
+    text = output.getvalue()
     return re.sub(r"\+- == Initial Plan ==.*?\n\n", "", text, flags=re.DOTALL)
 
 
@@ -25,10 +29,11 @@ def data_dir(data_root):
 
 def test_the_latest_date_is_read_from_its_partition_only(spark, data_dir):
     history = Sandbox.of(spark, data_dir).restore_history().read()
-    assert re.search(r"PartitionFilters: .*updated_date.*ubquery", plan_of(observations.current(history)))
+    plan = plan_of(observations.current(history))
+    assert re.search(r"PartitionFilters: .*updated_date.*[Ss]ubquery", plan)
 
 
-def test_all_three_measures_take_one_narrow_scan_and_are_combined_before_the_shuffle(spark, data_dir):
+def test_the_measures_take_one_narrow_scan_and_are_combined_before_the_shuffle(spark, data_dir):
     plan = plan_of(measures.asset_measures(tables.history(spark, data_dir)))
     assert re.findall(r"ReadSchema: (.*)", plan) == [
         "struct<name:string,current_price:double,market_cap:bigint,total_volume:double>"

@@ -18,7 +18,8 @@ FIRST, SECOND = day("2024-03-01"), day("2024-03-02")
 @pytest.fixture
 def table(spark, tmp_path):
     stored = DatedTable(spark, str(tmp_path / "table"), SCHEMA)
-    stored.replace(spark.createDataFrame([("a", 1, FIRST), ("b", 1, SECOND), (None, 1, None)], SCHEMA))
+    rows = [("a", 1, FIRST), ("b", 1, SECOND), (None, 1, None)]
+    stored.replace(spark.createDataFrame(rows, SCHEMA))
     return stored
 
 
@@ -36,7 +37,8 @@ def test_a_rewrite_that_stopped_after_clearing_a_date_is_finished_by_the_next_wr
 
     for value in (8, 9):
         table.append(spark.createDataFrame([("c", value, FIRST)], SCHEMA))
-    assert_same_rows(table.read(), [("a", 2, FIRST), ("b", 1, SECOND), ("c", 8, FIRST), ("c", 9, FIRST)])
+    expected = [("a", 2, FIRST), ("b", 1, SECOND), ("c", 8, FIRST), ("c", 9, FIRST)]
+    assert_same_rows(table.read(), expected)
 
 
 def test_an_append_that_was_half_committed_is_completed_once(spark, table, monkeypatch):
@@ -51,8 +53,8 @@ def test_an_append_that_was_half_committed_is_completed_once(spark, table, monke
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(DatedTable, "_append", append_one_row)
-        table.append_new(arriving, ["k"], everywhere)
-    table.append_new(arriving, ["k"], everywhere)
+        table.append_new(arriving, ["k"], everywhere, shared_keys=True)
+    table.append_new(arriving, ["k"], everywhere, shared_keys=True)
     assert_same_rows(table.read(), before + fresh)
 
 

@@ -5,7 +5,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from quotemill import schema
+from quotemill import cli, schema
 from quotemill.quality import rules
 from quotemill.sources import tables
 from quotemill.sources.state import RollingState
@@ -126,13 +126,13 @@ def test_each_landed_file_is_taken_once_across_stops(spark, feed, tmp_path, batc
         folders = f"{tmp_path}/landing", history.path, f"{tmp_path}/analytics", feed.job
         ingest.ingest_new_files(spark, *folders)
 
-    with stopping_at(ingest, "_log_files"):
+    with stopping_at(ingest, "replace_table"):
         run(files[:12])
     run(files[12:])
     run([])
 
     assert_same_rows(history.read(), batch_answer("incremental_ingest"))
-    log = ingest.file_log(spark, feed.job).read()
+    log = ingest.file_log(spark, feed.job)
     assert sorted(rows_of(log, "source_file")) == [(name,) for name, _ in files[:-1]]
     failed = rows_of(log.where("NOT gate_passed"), "rows_before", "rows_after")
     assert sorted(failed) == [(0, 0), (0, 0), (0, 0), (1, 0), (1, 0), (2, 0), (10, 1)]
@@ -161,6 +161,15 @@ def test_an_alert_is_stored_once_if_the_job_stops_before_its_state_is(feed):
     assert sorted(rows_of(raised, "previous_price", "current_price")) == [(98, 200), (100, 90)]
 
 
+def test_a_record_of_exactly_an_hour_ago_is_not_stale(spark, feed):
+    feed.deliver([record(at=at) for at in ("2024-03-01T11:00:00Z", "2024-03-01T10:59:59.5Z", "")])
+    line = {"fetch_id": 1, "feed": "page", "requested_at": utc("2024-03-01T12:00")}
+    feed.deliver([{**line, "source_file": record()["source_file"]}] * 2, "fetch_log")
+    assert cli.main(["stream", "freshness", str(feed.root), feed.job]) == 0
+    stored = spark.read.parquet(f"{feed.job}/freshness").drop("fetch_date")
+    assert rows_of(stored) == [(1, "page", 3, 1, 1, 3600.5)]
+
+
 def test_several_batches_in_one_run_leave_the_session_as_it_was(spark, feed):
     for price in (2, 5, 3):
         feed.deliver([record(at=f"2024-03-01T10:0{price}:00Z", price=price)])

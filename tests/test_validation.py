@@ -46,7 +46,7 @@ def test_counts_and_rejected_ids(cleaned):
 
 def test_repeats_keep_the_latest_time_and_series_are_summarised(cleaned):
     assert_same_rows(
-        rows_of(cleaned.valid.where("id != 'b'"), "id", "last_updated", "avg_7d", "max_7d", "low_7d"),
+        cleaned.valid.where("id != 'b'").select("id", "last_updated", "avg_7d", "max_7d", "low_7d"),
         [
             ("a", utc("2024-03-01T11:00"), 3.0, 6.0, 1.0),
             ("a", utc("2024-03-02T10:00"), 3.0, 4.0, 2.0),
@@ -75,7 +75,8 @@ def test_an_untraded_name_takes_places_before_it_drops_out(cleaned, either_group
 
 
 def some_valid(spark, valid: int, total: int):
-    return records_frame(spark, [record(str(n), price=1 if n < valid else -1) for n in range(total)])
+    rows = [record(str(n), price=1 if n < valid else -1) for n in range(total)]
+    return records_frame(spark, rows)
 
 
 @pytest.mark.parametrize(("valid", "total"), [(1, 10), (3, 30), (0, 0)])
