@@ -39,6 +39,10 @@ def _spread(quartiles: Column) -> Column:
     return (quartiles[2] - quartiles[0]) / _IQR_DEVIATIONS
 
 
+def _turnover_excess(turnover: Column, usual: Column, spread: Column) -> Column:
+    return (turnover - usual) / F.greatest(spread, F.lit(_MIN_TURNOVER_SPREAD))
+
+
 def asset_norms(history: DataFrame) -> DataFrame:
     """Each asset's usual log turnover (volume over cap), its spread, and the daily volatility."""
     days = daily_closes(history, "market_cap", "total_volume").select(
@@ -56,12 +60,13 @@ def asset_norms(history: DataFrame) -> DataFrame:
 
 
 def score_records(records: DataFrame, history: DataFrame) -> DataFrame:
-    """Every raw record with five signals, a `score` from 0 to 1, and its `main_signal`.
+    """Every raw record with six signals, a `score` from 0 to 1, and its `main_signal`.
 
     Signals are in standard deviations, and null where the record lacks their figures:
 
     - `volume_surge`: turnover above the asset's norm, or the market's if it has no history.
-    - `wash_trading`: the part of that surge which no price move accompanies.
+    - `high_turnover`: turnover above the market's norm, which exposes volume that is always faked.
+    - `wash_trading`: the part of the larger of those two which no price move accompanies.
     - `price_jump`: a 24-hour change that is large for the asset.
     - `off_market_price`: a price far from the end of the record's own sparkline.
     - `cap_mismatch`: a market cap that is not price times circulating supply.
@@ -79,22 +84,27 @@ def score_records(records: DataFrame, history: DataFrame) -> DataFrame:
 
     trust = F.zeroifnull(F.col("days") / (F.col("days") + _PRIOR_DAYS))
 
+    def of_market(name: str) -> Column:
+        return F.lit(market[name]).cast("double")
+
     def norm(name: str) -> Column:
-        prior = F.lit(market[name]).cast("double")
-        return F.coalesce(trust * F.col(name) + (1 - trust) * prior, prior)
+        return F.coalesce(trust * F.col(name) + (1 - trust) * of_market(name), of_market(name))
 
     # The less is known of an asset, the more its own level may differ from the market's.
-    turnover_spread = F.hypot(norm("turnover_spread"), (1 - trust) * (market.between_assets or 0.0))
+    between_assets = of_market("between_assets")
+    turnover_spread = F.hypot(norm("turnover_spread"), (1 - trust) * between_assets)
     volatility = F.greatest(norm("volatility"), F.lit(_MIN_VOLATILITY))
-    excess_turnover = _log_ratio("total_volume", "market_cap") - norm("turnover")
+    turnover = _log_ratio("total_volume", "market_cap")
     day_change = _log_ratio(F.col("price_change_percentage_24h") + 100, F.lit(100.0))
     implied_cap = F.col("current_price") * F.col("circulating_supply")
     measured = {
-        "volume_surge": excess_turnover / F.greatest(turnover_spread, F.lit(_MIN_TURNOVER_SPREAD)),
+        "volume_surge": _turnover_excess(turnover, norm("turnover"), turnover_spread),
+        "high_turnover": _turnover_excess(turnover, of_market("turnover"), between_assets),
         "price_jump": F.abs(day_change) / volatility,
         "off_market_price": F.abs(_log_ratio("current_price", "last_hourly")) / volatility,
         "cap_mismatch": F.abs(_log_ratio("market_cap", implied_cap)) / _CAP_TOLERANCE,
     }
+    unexplained_volume = F.greatest("volume_surge", "high_turnover") - F.col("price_jump")
     signals = [*measured, "wash_trading"]
 
     evidence = sum(F.greatest(F.col(name) - TOLERATED_DEVIATIONS, F.lit(0.0)) for name in signals)
@@ -105,7 +115,7 @@ def score_records(records: DataFrame, history: DataFrame) -> DataFrame:
         records.withColumn("last_hourly", F.try_element_at(SPARKLINE_PRICES, F.lit(-1)))
         .join(norms, "id", "left")
         .withColumns(measured)
-        .withColumn("wash_trading", F.col("volume_surge") - F.col("price_jump"))
+        .withColumn("wash_trading", unexplained_volume)
         .withColumn("evidence", evidence)
         .select(
             "source_file",

@@ -46,7 +46,7 @@ def upsert_history(records: DataFrame, history_dir: str) -> DataFrame:
         .distinct()
         .join(keys, QUOTE_KEY, "semi")
     )
-    gaining, losing = set(history.dates_of(winners)), set(history.dates_of(revised))
+    gaining, losing = history.dates_of(winners), history.dates_of(revised)
     kept = stored.where(history.on_dates(gaining | losing)).join(keys, QUOTE_KEY, "anti")
     history.rewrite_dates(winners.unionByName(kept), vacated=losing - gaining)
 
@@ -62,7 +62,7 @@ def compact_history(
     Returns each date's rows before and after, and the number of files that now hold it.
     """
     history = history_table(spark, history_dir)
-    chosen = F.lit(True) if dates is None else history.on_dates(dates)
+    chosen = F.lit(True) if dates is None else history.on_dates({day and str(day) for day in dates})
     stored = history.read_for_update().where(chosen)
     before = materialize(stored.groupBy("updated_date").agg(F.count("*").alias("rows_before")))
     history.rewrite_dates(stored.distinct())

@@ -19,6 +19,9 @@ from quotemill.sources import files
 
 FINISHED_SUFFIX = ".json"
 
+# By default a file stream silently skips a file that was modified a week before the newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 _HIDDEN_PREFIXES = ("_", ".")
 
 
@@ -47,7 +50,7 @@ def read_newest(spark: SparkSession, folder: str, **options) -> DataFrame:
 
 def stream_landed(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The records of each finished file as it arrives, however old its modification time."""
-    arrivals = {"pathGlobFilter": f"*{FINISHED_SUFFIX}", "maxFileAge": "36500d"}
+    arrivals = {"pathGlobFilter": f"*{FINISHED_SUFFIX}", **ANY_FILE_AGE}
     return _records(spark.readStream, folder, {**arrivals, **options})
 
 

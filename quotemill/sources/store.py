@@ -5,9 +5,8 @@ The tables are plain Parquet folders that any reader can open. Each has one writ
 
 import json
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,9 @@ from quotemill.schema import HISTORY
 from quotemill.sources import files
 from quotemill.sources.scratch import OwnFolder
 
+# A date as ISO text, which unlike a Python date holds every date that a feed may send.
+Partition = str | None
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -65,14 +67,15 @@ class DatedTable:
         self._recover()
         return self.read()
 
-    def dates_of(self, rows: DataFrame) -> list[date | None]:
+    def dates_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that the rows belong to: at most one value per calendar day."""
-        return [row[0] for row in rows.select(self.date_column).distinct().collect()]
+        dates = rows.select(self.date_column).distinct()
+        return {row[0] for row in dates.select(dates[0].cast("string")).collect()}
 
-    def on_dates(self, dates: Iterable[date | None]) -> Column:
+    def on_dates(self, dates: Collection[Partition]) -> Column:
         """A filter that prunes a scan to the given partitions."""
-        dates, column = set(dates), F.col(self.date_column)
-        dated = column.isin(sorted(dates - {None}))
+        column = F.col(self.date_column).cast("string")
+        dated = column.isin(sorted(filter(None, dates)))
         return dated | column.isNull() if None in dates else dated
 
     def append(self, rows: DataFrame) -> None:
@@ -105,12 +108,12 @@ class DatedTable:
         self._recover()
         self._overwrite(rows if keep_order else self._in_few_files(rows), "dynamic")
 
-    def rewrite_dates(self, rows: DataFrame, vacated: Iterable[date | None] = ()) -> None:
+    def rewrite_dates(self, rows: DataFrame, vacated: Collection[Partition] = ()) -> None:
         """Like `replace_dates`, for rows that are computed from `read_for_update`.
 
         `vacated` names dates whose old rows must go even if no new row takes their place.
         """
-        partitions = [str(day) if day else _NULL_PARTITION for day in vacated]
+        partitions = [day or _NULL_PARTITION for day in vacated]
         self._stage_and_apply(rows, {"kind": "rewrite", "vacated": partitions})
 
     def _in_few_files(self, rows: DataFrame) -> DataFrame:

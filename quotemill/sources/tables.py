@@ -6,6 +6,7 @@ Each is `<data_dir>/<name>.parquet`, which may be one file or a folder of files.
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill import schema
+from quotemill.sources.landing import ANY_FILE_AGE
 
 SCHEMAS = {
     "market_snapshots": schema.SNAPSHOTS,
@@ -26,6 +27,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> Da
     """One input table as a stream of its files; options such as `maxBytesPerTrigger` pass on."""
     # A file stream takes a folder or a pattern, and only a pattern also matches a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
+    options = {**ANY_FILE_AGE, **options}
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
 
 

@@ -125,6 +125,15 @@ def test_a_revision_under_another_date_empties_the_old_one(spark, history):
     assert rows_of(history.read(), "id", "updated_date") == [("a", day("2024-03-01"))]
 
 
+def test_placeholder_dates_at_the_ends_of_the_calendar_are_merged_like_any_other(spark, history):
+    extremes = ["0000-01-01T00:00:00Z", "0001-01-01T00:00:00Z", "9999-12-31T23:59:59Z"]
+    records = records_frame(spark, [record("odd", at) for at in extremes])
+    for action in ("inserted", "replaced"):
+        changes = maintenance.upsert_history(records, history.path)
+        assert rows_of(changes, "action") == [(action,)] * 3
+    assert history.read().where("id = 'odd'").count() == 3
+
+
 def test_compaction_removes_exactly_the_copies(spark, tmp_path):
     data_dir = write_data_dir(tmp_path / "data", **messy_tables())
     expected = """

@@ -217,6 +217,18 @@ def test_manipulation_is_judged_against_each_assets_own_norm(spark):
     )
 
 
+def test_volume_that_was_always_faked_stands_out_from_the_market(spark):
+    volumes = {f"honest {n}": 5.0 + n for n in range(12)} | {"washed": 900.0}
+    stored = [
+        observation(asset, on_day(n), total_volume=volume)
+        for asset, volume in volumes.items()
+        for n in range(40)
+    ]
+    raw = [record(asset, price=100, total_volume=volume) for asset, volume in volumes.items()]
+    result = manipulation.score_records(records_frame(spark, raw), history_frame(spark, stored))
+    assert rows_of(result.where("score > 0"), "id", "main_signal") == [("washed", "high_turnover")]
+
+
 @pytest.mark.parametrize("source", ["sample", "messy"])
 def test_every_record_gets_a_manipulation_score(spark, request, source):
     data_dir = request.getfixturevalue(source)

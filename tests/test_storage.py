@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill.sources import files, landing, scratch
 from quotemill.sources.state import RollingState
@@ -32,7 +33,7 @@ def test_replace_drops_absent_dates_whatever_the_session_says(spark, table):
 def test_a_rewrite_that_stopped_after_clearing_a_date_is_finished_by_the_next_writer(spark, table):
     rows = table.read_for_update().where("k = 'a'").selectExpr("k", "v + 1 AS v", "updated_date")
     with stopping_at(DatedTable, "_overwrite"):
-        table.rewrite_dates(rows, vacated=[FIRST, None])
+        table.rewrite_dates(rows, vacated=[str(FIRST), None])
     assert rows_of(table.read()) == [("b", 1, SECOND)]
 
     for value in (8, 9):
@@ -44,7 +45,7 @@ def test_a_rewrite_that_stopped_after_clearing_a_date_is_finished_by_the_next_wr
 def test_an_append_that_was_half_committed_is_completed_once(spark, table, monkeypatch):
     fresh = [("n", 1, FIRST), ("n", 1, FIRST), ("n", 2, SECOND)]
     arriving = spark.createDataFrame([*fresh, ("a", 7, FIRST), (None, 7, FIRST)], SCHEMA)
-    everywhere, before = table.on_dates([FIRST, SECOND, None]), rows_of(table.read())
+    everywhere, before = F.lit(True), rows_of(table.read())
     append = DatedTable._append
 
     def append_one_row(self, rows):
