@@ -55,9 +55,10 @@ def _contract(edges: DataFrame) -> DataFrame:
             leaves = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], batch.schema)
 
-    # Edges with the same parent land side by side, but a parent with very many is split.
+    # Edges with the same parent land side by side, but a parent with very many is split. The order
+    # is total, so a task that is run again cuts the same batches and finds the same stars.
     proper = edges.where("node != parent")
-    batched = proper.hint("rebalance", "parent").sortWithinPartitions("parent")
+    batched = proper.hint("rebalance", "parent").sortWithinPartitions("parent", "node")
     return materialize(batched.mapInArrow(stars, edges.schema).distinct())
 
 

@@ -1,5 +1,7 @@
 """Streams give the batch answer however their input is cut up and wherever they are stopped."""
 
+import json
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -139,6 +141,25 @@ def test_each_landed_file_is_taken_once_across_stops(spark, feed, tmp_path, batc
     assert spark.read.parquet(f"{tmp_path}/analytics/avg_price").where("name = 'LONE'").count() == 1
 
 
+def test_a_file_per_batch_gives_the_first_file_each_quote(spark, feed, tmp_path):
+    deliveries = [
+        [record("a", price=1), record("a", price=2)],
+        [record("b", price=9), *(record(str(n), price=-1) for n in range(9))],
+        [record("a", price=3), record("b", price=4)],
+    ]
+    (tmp_path / "landing").mkdir()
+    for number, rows in enumerate(deliveries, start=1):
+        file = tmp_path / f"landing/{number}.json"
+        file.write_text(json.dumps(rows))
+        os.utime(file, (number * 10**7, number * 10**7))
+    folders = [str(tmp_path / name) for name in ("landing", "history", "analytics")]
+    ingest.ingest_new_files(spark, *folders, feed.job, files_per_batch=1)
+    stored = rows_of(history_table(spark, folders[1]).read(), "id", "current_price")
+    assert sorted(stored) == [("a", 1), ("a", 2), ("b", 4)]
+    verdicts = rows_of(ingest.file_log(spark, feed.job), "batch", "gate_passed")
+    assert sorted(verdicts) == [("0", True), ("1", False), ("2", True)]
+
+
 def test_a_late_record_joins_two_sessions_at_exactly_the_gap(feed):
     times = ["2024-03-01T00:00:00Z", "2024-03-04T00:00:00Z", "2024-03-05T12:00:00.001Z"]
     feed.deliver([record(at=at) for at in times])
