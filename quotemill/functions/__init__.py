@@ -1,5 +1,7 @@
 """Column expressions. All of them run in the JVM, and none depends on the session time zone."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,8 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """Accept a column by name, as Spark's own functions do."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once per row however often `use` reads it."""
+    return F.transform(F.array(value), use)[0]

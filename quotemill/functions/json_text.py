@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotemill.functions import ColumnOrName, as_column
+from quotemill.functions import ColumnOrName, once
 
 # Reader options that turn off the extensions to JSON which Spark accepts by default.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -24,25 +24,28 @@ def json_shape(text: ColumnOrName) -> Column:
 def _is_one_document(text: ColumnOrName) -> Column:
     """Whether a text is exactly one JSON value.
 
-    Spark's parsers ignore whatever follows the first value. So the text is put in a list before
-    its own digest, which it cannot contain: the parser finds the digest in second place only if
-    exactly one well-formed value comes before it.
+    Spark's parsers ignore whatever follows the first value. So the text is embedded in a document,
+    both as a member and as an element, which only a single value can be. The parser skims over
+    both, and reaches the text's digest, which the text cannot contain, only if all is well formed.
     """
     digest = F.md5(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
-    return F.equal_null(F.get(F.from_json(wrapped, "array<string>", STRICT_JSON), 1), digest)
+    wrapped = F.format_string('{"member": %1$s, "list": [%1$s], "end": "%2$s"}', text, digest)
+    return F.equal_null(F.from_json(wrapped, "end string", STRICT_JSON)["end"], digest)
 
 
 def json_type(value: ColumnOrName) -> Column:
     """The JSON type of a variant, telling `whole` numbers, however written, from `fraction`s."""
-    value = as_column(value)
-    # The first three letters of a variant's type name tell the kinds of JSON value apart.
-    kinds = {"VOI": "null", "BOO": "boolean", "STR": "string", "ARR": "array", "OBJ": "object"}
-    by_prefix = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
-    has_fraction = F.coalesce(
-        F.try_variant_get(value, "$", "decimal(38, 18)") % 1 != 0, F.lit(False)
-    ) | (F.nanvl(F.try_variant_get(value, "$", "double") % 1, F.lit(0.0)) != 0)
-    return F.coalesce(
-        F.try_element_at(by_prefix, F.substring(F.schema_of_variant(value), 1, 3)),
-        F.when(has_fraction, "fraction").otherwise("whole"),
-    )
+
+    def of_spark_type(kind: Column) -> Column:
+        has_remainder = F.nanvl(F.try_variant_get(value, "$", "double") % 1, F.lit(0.0)) != 0
+        return (
+            F.when(kind == "VOID", "null")
+            .when(kind.isin("BOOLEAN", "STRING"), F.lower(kind))
+            .when(kind.startswith("ARRAY"), "array")
+            .when(kind.startswith("OBJECT"), "object")
+            .when(kind.startswith("DECIMAL") & ~kind.endswith(",0)"), "fraction")
+            .when((kind == "DOUBLE") & has_remainder, "fraction")
+            .otherwise("whole")
+        )
+
+    return once(F.schema_of_variant(value), of_spark_type)

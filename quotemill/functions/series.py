@@ -1,12 +1,11 @@
 """Statistics of a series of numbers held in one array column."""
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotemill.functions import ColumnOrName
+from quotemill.functions import ColumnOrName, once
 
 
 def array_sum(values: ColumnOrName) -> Column:
@@ -45,11 +44,6 @@ def log_returns(prices: ColumnOrName) -> Column:
     )
 
 
-def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, evaluating the value once per row even where `use` reads it per element."""
-    return F.transform(F.array(value), use)[0]
-
-
 def centred(values: ColumnOrName) -> Column:
     """A series less its mean."""
     return once(array_mean(values), lambda mean: F.transform(values, lambda value: value - mean))

@@ -9,7 +9,7 @@ from quotemill.plans.maintenance import QUOTE_KEY
 from quotemill.plans.publish import publish_analytics
 from quotemill.quality.validation import MIN_VALID_SHARE, validate_each_file
 from quotemill.rankings.scoring import DEFAULT_SCORING, Scoring
-from quotemill.sources import landing, scratch
+from quotemill.sources import files, landing, scratch
 from quotemill.sources.store import history_table, read_or_empty, replace_table
 from quotemill.streaming.runner import catch_up
 
@@ -38,7 +38,7 @@ def ingest_new_files(
 
     Each file is cleaned and gated by itself; one that fails is logged and adds nothing. A quote is
     new unless the history or an earlier file holds its id and time. Files count as earlier by
-    arrival between batches, and by name within one.
+    arrival between batches, and by name within one. A run without new files reads no history.
     """
 
     @scratch.scope()
@@ -56,7 +56,13 @@ def ingest_new_files(
     records = landing.stream_landed(spark, landing_dir, **limit)
     catch_up(spark, folder, {"files": records.writeStream.foreachBatch(take)})
     _log_empty_files(spark, folder, landed)
-    publish_analytics(spark, history_dir, analytics_dir, scoring=scoring)
+
+    # The marker tells a run that finds nothing new from one that must finish an earlier run's work.
+    batches = len(files.list_names(spark, f"{folder}/file_log"))
+    marker = f"{folder}/published/{batches}"
+    if not files.exists(spark, marker):
+        publish_analytics(spark, history_dir, analytics_dir, scoring=scoring)
+        files.write_text(spark, marker, "")
 
 
 def _log_empty_files(spark: SparkSession, folder: str, taken: list[str]) -> None:

@@ -106,6 +106,7 @@ def test_binary_search_counts_the_cuts_up_to_a_value(spark):
 def test_json_shape_accepts_exactly_one_document(spark):
     # Deliberately corrupted texts, made up for the test.
     malformed = ["[1, 2", "[1] x", "{} {}", "1, 2", "1] [2", "{'a': 1}", "[NaN]", '"open', " "]
+    malformed += ['1, "a": 2', '1}, {"a": 2', "1], [2", '"', "[1,]", '"\\x"', "01", '{"end": 1']
     cases = [
         (" \r\n\t", "blank"),
         ("", "blank"),
@@ -118,8 +119,9 @@ def test_json_shape_accepts_exactly_one_document(spark):
 
 
 def test_json_type_tells_whole_numbers_however_written(spark):
+    wholes = ["7", "7.0", "70.00", "0.0", "-0.0", "1e3", "1.5e1", "1e300", "9" * 30]
     cases = [
-        *((text, "whole") for text in ("7", "7.0", "1e3", "1.5e1", "-0.0", "1e300", "9" * 30)),
+        *((text, "whole") for text in wholes),
         *((text, "fraction") for text in ("0.5", "1e-30", "12345678901234567890.5")),
         ('"7"', "string"),
         ("null", "null"),

@@ -3,6 +3,7 @@
 import json
 import os
 import random
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -130,8 +131,12 @@ def test_each_landed_file_is_taken_once_across_stops(spark, feed, tmp_path, batc
 
     with stopping_at(ingest, "replace_table"):
         run(files[:12])
-    run(files[12:])
+    with stopping_at(ingest, "publish_analytics"):
+        run(files[12:])
     run([])
+    with mock.patch.object(ingest, "publish_analytics") as publish_again:
+        run([])
+    publish_again.assert_not_called()
 
     assert_same_rows(history.read(), batch_answer("incremental_ingest"))
     log = ingest.file_log(spark, feed.job)
