@@ -1,8 +1,9 @@
 """Connected components of a graph of any size and diameter.
 
-The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components
-in MapReduce and Beyond" (2014), which shorten long chains geometrically. Between steps, each task
-also merges whatever is connected within one Arrow batch, which often finishes the job at once.
+Each pass applies the large-star and small-star steps of Kiveris et al., "Connected Components in
+MapReduce and Beyond" (2014), which shorten long chains geometrically, and merges whatever is
+connected within one Arrow batch. Nodes that are left with a single edge are set aside and follow
+their parent at the end, so every pass works on a smaller graph than the one before.
 """
 
 import numpy as np
@@ -11,31 +12,45 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.skew import with_group_min
+from quotemill.operators.skew import groups_fit, with_group_min
+from quotemill.operators.tasks import ship_with_tasks
 from quotemill.sources.scratch import materialize
 
+ship_with_tasks(__name__)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each `node` to the smallest node of its component, its `parent`.
 
     `links` has two non-null columns of one type. The smallest nodes themselves get no row.
     """
-    edges = _contract(links.toDF("node", "parent"))
-    while not _is_settled(edges):
-        edges = _contract(_small_star(_contract(_large_star(edges))))
-    return edges
+    edges = materialize(links.toDF("node", "parent").where("node != parent"))
+    set_aside = []
+    while not groups_fit(edges, []):
+        marked = materialize(_mark_leaves(_contract(_small_star(_large_star(_contract(edges))))))
+        set_aside.append(marked.where("is_leaf").drop("is_leaf"))
+        edges = marked.where("NOT is_leaf").drop("is_leaf")
+
+    roots = materialize(edges.groupBy().applyInArrow(_stars, edges.schema))
+    for leaves in reversed(set_aside):
+        roots = materialize(roots.union(_follow(leaves, roots)))
+    return roots
+
+
+def _follow(edges: DataFrame, onward: DataFrame) -> DataFrame:
+    """Move each edge on from its parent to that node's one parent in `onward`, if it has one."""
+    followed = edges.join(onward.toDF("parent", "next"), "parent", "left")
+    return followed.select("node", F.coalesce("next", "parent").alias("parent"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of it and its neighbours."""
-    smallest = edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("smallest"))
-    hooked = edges.join(materialize(smallest), "parent", "left")
-    return hooked.select("node", F.coalesce("smallest", "parent").alias("parent"))
+    return _follow(edges, materialize(edges.groupBy("node").agg(F.min("parent").alias("parent"))))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    grouped = with_group_min(edges, ["node"], "parent", "smallest", "parent")
+    grouped = with_group_min(edges.distinct(), ["node"], "parent", "smallest", "parent")
     moved = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
     return grouped.select(moved.alias("node"), F.col("smallest").alias("parent"))
 
@@ -43,29 +58,32 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _contract(edges: DataFrame) -> DataFrame:
     """Turn each batch of edges into stars, and store the distinct edges, larger end first."""
 
-    def stars(batches):
+    def contract(batches):
         for batch in batches:
-            nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
-            a, b = (pc.index_in(column, nodes).to_numpy() for column in batch.columns)
-            root = np.arange(len(nodes))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root[root] != root).any():
-                    root = root[root]
-            leaves = np.flatnonzero(root != np.arange(len(nodes)))
-            yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], batch.schema)
+            yield from _stars(pa.Table.from_batches([batch])).to_batches()
 
     # Edges with the same parent land side by side, but a parent with very many is split. The order
     # is total, so a task that is run again cuts the same batches and finds the same stars.
-    proper = edges.where("node != parent")
-    batched = proper.hint("rebalance", "parent").sortWithinPartitions("parent", "node")
-    return materialize(batched.mapInArrow(stars, edges.schema).distinct())
-
-
-def _is_settled(edges: DataFrame) -> bool:
-    """Whether every component is a star: no node has two parents, or a parent and a child."""
-    ends = edges.select(F.posexplode(F.array("node", "parent")).alias("is_parent", "end"))
-    roles = ends.groupBy("end").agg(
-        F.count("*").alias("edges"), F.min("is_parent").alias("is_root")
-    )
-    return roles.where("edges > 1 AND is_root = 0").isEmpty()
+    batched = edges.hint("rebalance", "parent").sortWithinPartitions("parent", "node")
+    return materialize(batched.mapInArrow(contract, edges.schema).distinct())
+
+
+def _mark_leaves(edges: DataFrame) -> DataFrame:
+    """Add `is_leaf`: whether an edge is the only one at its larger end."""
+    ends = edges.select(F.explode(F.array("node", "parent")).alias("node"))
+    inner = materialize(ends.groupBy("node").count().where("count > 1"))
+    marked = edges.join(inner, "node", "left")
+    return marked.select("node", "parent", F.isnull("count").alias("is_leaf"))
+
+
+def _stars(edges: pa.Table) -> pa.Table:
+    """Link every node of a small graph straight to the smallest of its component."""
+    nodes = pc.unique(pa.chunked_array(edges["node"].chunks + edges["parent"].chunks)).sort()
+    a, b = (pc.index_in(ends, nodes).to_numpy() for ends in edges.columns)
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    leaves = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.table([nodes.take(leaves), nodes.take(root[leaves])], schema=edges.schema)

@@ -133,7 +133,7 @@ def test_skyline_equals_brute_force(spark, either_group_size, shape):
     assert_same_rows(skyline(table, ["x", "y", "z"]), front)
 
 
-def test_components_of_long_chains_and_stars_across_many_batches(spark):
+def test_components_of_long_chains_and_stars_across_many_batches(spark, either_group_size):
     nodes = [f"n{number}" for number in range(400)] + ["￿", "\U0001f600"]
     random.Random(0).shuffle(nodes)
     chain, star = nodes[:250], nodes[250:]
