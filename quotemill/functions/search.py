@@ -1,8 +1,8 @@
 """Looking values up in a constant list."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions import ColumnOrName, as_column
@@ -16,11 +16,32 @@ def constants(values: Iterable[float], kind: str) -> Column:
 
 def count_at_most(cuts: Sequence[float], value: ColumnOrName) -> Column:
     """How many of the sorted cuts are at most the value, by binary search; zero for null."""
+    return F.aggregate(constants(_steps(cuts), "int"), F.lit(0), _advance(cuts, value))
+
+
+def with_count_at_most(
+    rows: DataFrame, name: str, cuts: Sequence[float], value: ColumnOrName
+) -> DataFrame:
+    """`count_at_most` as one projection per step, which Spark compiles and runs much faster.
+
+    Use it before a window or an aggregation: a filter on the result would inline all the steps.
+    """
+    advance, passed = _advance(cuts, value), F.col(name)
+    rows = rows.withColumn(name, F.lit(0))
+    for step in _steps(cuts):
+        rows = rows.withColumn(name, advance(passed, step))
+    return rows
+
+
+def _steps(cuts: Sequence[float]) -> list[int]:
+    return [2**bit for bit in reversed(range(len(cuts).bit_length()))]
+
+
+def _advance(cuts: Sequence[float], value: ColumnOrName) -> Callable:
     ordered, value = constants(cuts, "double"), as_column(value)
-    steps = constants((2**bit for bit in reversed(range(len(cuts).bit_length()))), "int")
 
-    def advance(passed: Column, step: Column) -> Column:
+    def advance(passed: Column, step: Column | int) -> Column:
         further = passed + step
         return F.when(F.try_element_at(ordered, further) <= value, further).otherwise(passed)
 
-    return F.aggregate(steps, F.lit(0), advance)
+    return advance

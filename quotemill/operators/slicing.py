@@ -1,7 +1,7 @@
 """Cutting an ordered group that is too large for one task into cells that are not.
 
 The value axis is cut into slices of about equal size. Each slice can then be sorted by itself, and
-the weight of the slices ahead of it added. The cuts come from approximate quantiles, but they only
+the weight of the slices ahead of it added. The cuts are quantiles of a sample, but they only
 balance the work: any cuts give the same, exact result.
 """
 
@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
 
-from quotemill.functions.search import constants, count_at_most
+from quotemill.functions.search import constants, with_count_at_most
 from quotemill.session import shuffle_partitions
 
 _SLICES_PER_TASK = 4
+_SAMPLES_PER_SLICE = 200
 
 # Bounds the cuts and the slice weights, which are collected and become constants of the plan.
-_MAX_SLICES = 16_384
+_MAX_SLICES = 4_096
 
 
 def numbered(table: DataFrame) -> DataFrame:
@@ -53,7 +54,8 @@ class Slicing:
         """Choose the slices of a column of a `numbered` table."""
         count = min(_SLICES_PER_TASK * shuffle_partitions(table.sparkSession), _MAX_SLICES)
         shares = [step / count for step in range(1, count)]
-        cuts = Counter(table.approxQuantile(value, shares, 0.25 / count))
+        sample = table.sample(min(1.0, _SAMPLES_PER_SLICE * count / max(table.count(), 1)), seed=0)
+        cuts = Counter(sample.approxQuantile(value, shares, 0.25 / count))
         parts_from = dict.fromkeys(cuts, 1)
         for cut, times in cuts.items():
             if times > 1 and _stands_for_one_value(cut, table.schema[value].dataType):
@@ -65,7 +67,8 @@ class Slicing:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's `_slice`, counted in rank order, and the `_part` that it is dealt to."""
-        position, parts = count_at_most(self.starts, self.value), self.parts
+        rows = with_count_at_most(rows, "_slice", self.starts, self.value)
+        position, parts = F.col("_slice"), self.parts
         if self.descending:
             position, parts = len(self.starts) - position, parts[::-1]
         ways = F.get(constants([*parts, self.parts[-1]], "int"), "_slice")
@@ -85,37 +88,34 @@ class Slicing:
         `rows` are those of the table, possibly with more columns. With a `weight` column, its sums
         replace the numbers of rows, and a group's values must be distinct.
         """
-        cell = [*within, "_slice", "_part"]
+        cell, by_value = [*within, "_slice", "_part"], value_order(self.value, self.descending)
         size = (F.sum(weight) if weight else F.count("*")).alias("_size")
+        counted = self.assign(self.table)
+        sliced = counted if rows is self.table else self.assign(rows)
+        window = Window.partitionBy(*cell).orderBy(by_value)
         if within:
             # Each cell is opened by a header row with its offsets, which saves a join and its sort.
-            headers = _offsets(self.assign(self.table).groupBy(*cell).agg(size), within)
-            sliced = self.assign(rows).unionByName(headers, allowMissingColumns=True)
-            order = [F.desc("_total"), value_order(self.value, self.descending)]
+            headers = _offsets(counted.groupBy(*cell).agg(size), within)
+            sliced = sliced.unionByName(headers, allowMissingColumns=True)
+            window = window.orderBy(F.desc("_total"), by_value)
+            offset, total = F.first("_offset").over(window), F.first("_total").over(window)
+            in_cell = F.rank().over(window) - 2
         else:
-            sizes = dict(self.assign(self.table).groupBy("_slice").agg(size).collect())
-            sliced = self.assign(rows).withColumns(_constant_offsets(sizes))
-            order = [value_order(self.value, self.descending)]
-
-        if ordered:
-            # One shuffle by ranges of cells then serves both the window and the final sort.
-            sliced = sliced.repartitionByRange(*cell)
-        window = Window.partitionBy(*cell).orderBy(*order)
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            offset, total = _constant_offsets(dict(counted.groupBy("_slice").agg(size).collect()))
+            in_cell = F.rank().over(window) - 1
         if weight:
-            in_cell = F.sum(weight).over(so_far) - F.col(weight)
-        else:
-            in_cell = F.rank().over(window) - (2 if within else 1)
-        placed = sliced.select(
-            *rows.columns,
-            "_slice",
-            "_part",
-            (F.first("_offset").over(so_far) + in_cell).alias("_ahead"),
-            F.first("_total").over(so_far).alias("_total"),
-        ).where("_row IS NOT NULL")
-        if ordered:
-            placed = placed.orderBy(*cell, order[-1])
-        return placed.drop("_slice", "_part")
+            in_cell = F.sum(weight).over(window) - F.col(weight)
+
+        # A shuffle by ranges of cells serves the final sort too. Sorting by value alone is a radix
+        # sort, and leaves the window's own, slower sort almost nothing to do.
+        shuffled = sliced.repartitionByRange(*cell) if ordered else sliced.repartition(*cell)
+        placed = (
+            (shuffled if within else shuffled.sortWithinPartitions(by_value))
+            .withColumns({"_ahead": offset + in_cell, "_total": total})
+            .where("_row IS NOT NULL")
+        )
+        placed = placed.orderBy(*cell, by_value) if ordered else placed
+        return placed.select(*rows.columns, "_ahead", "_total")
 
 
 def _offsets(cell_sizes: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -131,14 +131,11 @@ def _offsets(cell_sizes: DataFrame, within: Sequence[str]) -> DataFrame:
     ).drop("_size")
 
 
-def _constant_offsets(slice_sizes: dict[int, int]) -> dict[str, Column]:
+def _constant_offsets(slice_sizes: dict[int, int]) -> tuple[Column, Column]:
     """The same for a single group, whose few offsets need no table."""
     in_order = (slice_sizes.get(at, 0) for at in range(max(slice_sizes, default=0) + 1))
     offsets = list(accumulate(in_order, initial=0))
-    return {
-        "_offset": F.get(constants(offsets, "bigint"), "_slice"),
-        "_total": F.lit(offsets[-1]).cast("bigint"),
-    }
+    return F.get(constants(offsets, "bigint"), "_slice"), F.lit(offsets[-1]).cast("bigint")
 
 
 def _stands_for_one_value(cut: float, kind: DataType) -> bool:
