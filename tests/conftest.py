@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            # Local folders are listed faster directly than by a job.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Off UTC by a fraction of an hour, with daylight saving: no result may depend on it.
             "spark.sql.session.timeZone": "America/St_Johns",
