@@ -1,4 +1,4 @@
-"""Forecasts that are learned from the earlier history and judged on its last days.
+"""Forecasts that are learned from the earlier history and tested on its last days.
 
 Features are windows over one row per asset and day, and look only backwards.
 """

@@ -18,9 +18,10 @@ records AS (
         last_updated IS NULL OR instant IS NOT NULL AS is_readable,
         coalesce(
             is_readable AND total_volume < market_cap
-            AND current_price >= 0 AND NOT isnan(current_price)
-            AND total_volume >= 0 AND NOT isnan(total_volume)
-            AND circulating_supply >= 0 AND NOT isnan(circulating_supply)
-            AND total_supply >= 0 AND NOT isnan(total_supply), false) AS is_valid
+            AND current_price >= 0 AND total_volume >= 0
+            AND circulating_supply >= 0 AND total_supply >= 0
+            -- Tested as text, because DuckDB may drop isnan on the word of Parquet statistics.
+            AND concat(current_price, total_volume, circulating_supply, total_supply) NOT LIKE '%nan%',
+            false) AS is_valid
     FROM parsed
 )

@@ -123,14 +123,14 @@ def price_outliers(history: DataFrame, factor: float = 4.0, min_rows: int = 5) -
     is_hot = F.col("id").isin(hot)
 
     week = Window.partitionBy(*group)
-    judged = rows.where(~is_hot).withColumns(
+    scored = rows.where(~is_hot).withColumns(
         {"median_price": F.median(price).over(week), "rows": F.count("*").over(week)}
     )
     if hot:
         busy = rows.where(is_hot)
         sizes = busy.groupBy(*group).agg(F.count("*").alias("rows"))
         weeks = medians(busy, "current_price", "median_price", within=group).join(sizes, group)
-        judged = judged.unionByName(busy.join(materialize(weeks), group))
+        scored = scored.unionByName(busy.join(materialize(weeks), group))
 
     is_off = (price > median * factor) | (price < median / factor)
-    return judged.where((F.col("rows") >= min_rows) & (median > 0) & is_off).drop("week", "rows")
+    return scored.where((F.col("rows") >= min_rows) & (median > 0) & is_off).drop("week", "rows")

@@ -121,7 +121,7 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def run_sql(data_dir, statement: str) -> pa.Table:
-    """Run a statement in DuckDB, with the tables of a data folder as views."""
+    """Run a statement in DuckDB, over the tables of a data folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:

@@ -186,7 +186,7 @@ def test_forecasts_with_nothing_to_learn_from(spark):
     assert rows_of(forecasts.dropout_risk(history)) == [("a", False, 0.5)]
 
 
-def test_manipulation_is_judged_against_each_assets_own_norm(spark):
+def test_manipulation_is_measured_against_each_assets_own_norm(spark):
     rng, size = np.random.default_rng(0), {"market_cap": 10_000, "circulating_supply": 10_000.0}
 
     def ordinary_day(asset, number, usual_volume):
