@@ -25,6 +25,7 @@ SIZE_DEPENDENT = [
     "market_concentration",
     "market_beta",
     "asset_name_versions",
+    "asset_identity_groups",
     "trailing_24h_stats",
     "smoothed_prices",
     "price_outliers",
