@@ -1,14 +1,16 @@
 """Finding groups that are too large for one task, and working around them."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.session import max_group_rows, shuffle_partitions
 
 _HOT_KEYS_PER_TASK = 2
 _SALTS_PER_TASK = 4
+_SMALLEST_SHARE = 100
 
 
 def groups_fit(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -55,3 +57,59 @@ def with_group_min(
         .withColumn(name, F.min(name).over(Window.partitionBy(*keys)))
     )
     return salted.join(least, [*keys, "_salt"]).select(*rows.columns, name)
+
+
+def spread_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    loads: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left equi-join in which no key gives a task much more than its fair share.
+
+    See `salt_hot_keys` for the arguments.
+    """
+    rows, table = salt_hot_keys(rows, table, keys, spread_by, loads)
+    return rows.join(table, [*keys, "_salt"], how).drop("_salt")
+
+
+def salt_hot_keys(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    loads: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of a join a further key, `_salt`, that splits the hot keys of `rows`.
+
+    A hot key's rows are dealt out by their `spread_by` columns, and its rows in `table` are copied
+    to each share. `loads` has the `count` of joined rows for each key, where that is known already;
+    otherwise `rows` are counted.
+    """
+    if loads is None:
+        loads, total = rows.groupBy(*keys).count(), rows.select(F.count("*"))
+    else:
+        total = loads.select(F.sum("count"))
+    shares = _shares(loads, total.scalar(), F.xxhash64(*keys))
+    return (
+        rows.withColumn("_salt", F.pmod(F.hash(*spread_by), shares)),
+        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1))),
+    )
+
+
+def _shares(loads: DataFrame, total: Column, key: Column) -> Column:
+    """Into how many shares each key is cut: a power of two.
+
+    Only keys above the fair load are collected, and there cannot be more than two per task.
+    """
+    most = _HOT_KEYS_PER_TASK * shuffle_partitions(loads.sparkSession)
+    excess = F.col("count") / F.greatest(total / most, F.lit(_SMALLEST_SHARE))
+    hot = defaultdict(list)
+    for hashed, doublings in loads.where(excess > 1).select(key, F.ceil(F.log2(excess))).collect():
+        hot[2**doublings].append(hashed)
+    shares = F.lit(1)
+    for count, hashes in hot.items():
+        shares = F.when(key.isin(hashes), count).otherwise(shares)
+    return shares

@@ -1,10 +1,15 @@
 """Helpers for the few steps that run NumPy on Arrow batches inside tasks."""
 
+import re
 import sys
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
 
@@ -25,3 +30,18 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a column of lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path by which a task reaches one of Spark's URIs."""
+    return FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
+
+
+@contextmanager
+def whole_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears under its name only once it is whole, so a retry does no harm."""
+    file_system, folder = locate(folder_uri)
+    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+    with file_system.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    file_system.move(draft, f"{folder}/{name}")

@@ -1,5 +1,8 @@
 """Spark sessions for the command line, and the session settings that the library reads."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # The most rows of one group that a single task may sort or hold. Larger groups are split.
@@ -37,3 +40,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def max_group_rows(spark: SparkSession) -> int:
     """The session's value of `spark.quotemill.maxGroupRows`."""
     return int(spark.conf.get(MAX_GROUP_ROWS, str(_DEFAULT_MAX_GROUP_ROWS)))
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one setting of the session inside the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -21,6 +21,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_new_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder that must not exist yet, and return its URI."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists")
+    make_folder(spark, path)
+    return uri(spark, path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = resolve(spark, path)

@@ -5,17 +5,21 @@ survives the loss of any executor, is read back column by column, and tells Spar
 so that a join broadcasts it only if it really is small.
 """
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.session import setting
 from quotemill.sources import files
 
+_RUN_ID = uuid.uuid4().hex
+_RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scoped_folders: ContextVar[list | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -38,40 +42,62 @@ class OwnFolder:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
+    """The folder named by `spark.checkpoint.dir`, or where that is unset the session's warehouse.
+
+    On a cluster, a warehouse on the local file system is not shared, and is refused.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if files.uri(spark, warehouse).startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quotemill-"))
-    return context.getCheckpointDir()
+    return warehouse
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in shared storage, grouped with the others of this Spark application."""
-    parent = f"{shared_root(spark).rstrip('/')}/quotemill-{spark.sparkContext.applicationId}"
-    folder = OwnFolder.under(spark, parent, label)
+    """An unused path in shared storage, which goes with its `scope` or else when the run ends."""
+    run_folder = f"{shared_root(spark).rstrip('/')}/quotemill-{_RUN_ID}"
+    file_system, location = files.resolve(spark, run_folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    folder = OwnFolder.under(spark, run_folder, label)
     if (folders := _scoped_folders.get()) is not None:
         folders.append(folder)
     return folder.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, now, and return them as a scan of a scratch table."""
+def materialize(rows: DataFrame, **options) -> DataFrame:
+    """Compute the rows once, now, and return them as a scan of a scratch table.
+
+    The shuffle files behind the table are released at once. Options go to the Parquet writer.
+    """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
-    rows.write.parquet(path)
+    with setting(spark, _RELEASE_SHUFFLE_FILES, "true"):
+        rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialized(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function so that its result is stored and its other scratch tables are removed."""
+
+    @wraps(build)
+    def run(*args, **kwargs) -> DataFrame:
+        caller = copy_context()
+        with scope():
+            return caller.run(materialize, build(*args, **kwargs))
+
+    return run
+
+
 @contextmanager
 def scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block, or decorated function, when it ends.
 
-    DataFrames built inside must not be used afterwards. Outside a scope, scratch tables stay, as
-    Spark's own checkpoints do, because a lazy result may still need them.
+    DataFrames built inside must not be used afterwards. Outside a scope, scratch tables stay until
+    the run ends, because a lazy result may still need them.
     """
     folders: list[OwnFolder] = []
     token = _scoped_folders.set(folders)
