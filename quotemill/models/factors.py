@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.numbers import clip
 from quotemill.functions.series import array_mean, centred
 from quotemill.operators import matrix
+from quotemill.operators.components import connected_components
 from quotemill.sources.scratch import materialize
 from quotemill.timeseries.closes import daily_returns
 
@@ -27,10 +28,11 @@ def market_factors(history: DataFrame, count: int = 3, limit: float = 0.5) -> Da
     )
     days, entries = matrix.columns_of(cells, "day"), []
     if days:
-        products = matrix.gram(matrix.to_matrix(cells, "id", "day", "value", days), len(days))
-        strengths, axes = matrix.principal_axes(products, count)
+        returns = materialize(matrix.to_matrix(cells, "id", "day", "value", days))
+        strengths, axes = matrix.principal_axes(returns, len(days), count)
+        (total,) = cells.select(F.sum(F.col("value") ** 2)).first()
         entries = [
-            (factor, day, loading, strength / products.trace())
+            (factor, day, loading, strength / total)
             for factor, (strength, axis) in enumerate(zip(strengths, axes), start=1)
             for day, loading in zip(days, axis)
         ]
@@ -45,7 +47,7 @@ def coverage_adjusted_caps(history: DataFrame) -> DataFrame:
     """Each asset's typical market cap, before and after removing each date's market level.
 
     The log cap of an asset on a date is fitted, by least squares, as a level per asset plus an
-    effect per date. Eliminating the levels leaves one equation per date, which is solved exactly.
+    effect per date. Eliminating the levels leaves one equation per date.
     """
     cells = materialize(
         history.where("id IS NOT NULL AND updated_date IS NOT NULL AND market_cap > 0")
@@ -61,11 +63,9 @@ def coverage_adjusted_caps(history: DataFrame) -> DataFrame:
         .withColumn("values", F.array_repeat(1 / F.sqrt(day_count), day_count))
     )
     deviations = presence.select(F.inline(F.arrays_zip("slots", centred("log_caps").alias("off"))))
-    sums = dict(deviations.groupBy("slots").sum("off").collect())
-    effects = _date_effects(
-        matrix.gram(presence, len(days)),
-        np.array([sums.get(slot, 0.0) for slot in range(len(days))]),
-    )
+    per_date = deviations.groupBy("slots").agg(F.count("*"), F.sum("off")).collect()
+    _, assets, sums = np.array(sorted(per_date) or [(0, 1, 0.0)]).T
+    effects = _date_effects(presence, assets, sums)
     plain = array_mean("log_caps")
     return presence.select(
         "id",
@@ -75,13 +75,17 @@ def coverage_adjusted_caps(history: DataFrame) -> DataFrame:
     )
 
 
-def _date_effects(overlap: np.ndarray, deviations: np.ndarray) -> np.ndarray:
+def _date_effects(presence: DataFrame, assets: np.ndarray, deviations: np.ndarray) -> np.ndarray:
     """Solve the equations of the dates, such that the effects of linked dates average zero."""
-    linked_set = np.full(len(overlap), -1)
-    for start in range(len(overlap)):
-        reached = [start] if linked_set[start] < 0 else []
-        while len(reached):
-            linked_set[reached] = start
-            reached = np.flatnonzero(overlap[reached].any(axis=0) & (linked_set < 0))
-    laplacian = np.diag(overlap.sum(axis=1)) - overlap
-    return np.linalg.solve(laplacian + np.equal.outer(linked_set, linked_set), deviations)
+    links = presence.select(F.explode("slots"), F.col("slots")[0]).distinct()
+    linked_set = np.arange(len(assets))
+    for slot, first in connected_components(links).collect():
+        linked_set[slot] = first
+    set_sizes = np.bincount(linked_set)[linked_set, None]
+
+    def times(block: np.ndarray) -> np.ndarray:
+        set_means = np.zeros(block.shape)
+        np.add.at(set_means, linked_set, block / set_sizes)
+        return assets[:, None] * block - matrix.gram_times(presence, block) + set_means[linked_set]
+
+    return matrix.solve(times, deviations, assets)

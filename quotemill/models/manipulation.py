@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions import ColumnOrName
 from quotemill.functions.numbers import is_finite_positive
+from quotemill.operators.skew import spread_join
 from quotemill.schema import SPARKLINE_PRICES
 from quotemill.sources.scratch import materialize
 from quotemill.timeseries.closes import daily_closes, day_before
@@ -66,12 +67,13 @@ def score_records(records: DataFrame, history: DataFrame) -> DataFrame:
 
     - `volume_surge`: turnover above the asset's norm, or the market's if it has no history.
     - `high_turnover`: turnover above the market's norm, which exposes volume that is always faked.
-    - `wash_trading`: the part of the larger of those two which no price move accompanies.
+    - `wash_trading`: the larger of those two if the price move is tolerable, and else 0.
     - `price_jump`: a 24-hour change that is large for the asset.
     - `off_market_price`: a price far from the end of the record's own sparkline.
     - `cap_mismatch`: a market cap that is not price times circulating supply.
 
-    The score is 0 while all are tolerable and passes 0.5 when they exceed that by 3 in total.
+    The score is 0 while all are tolerable and passes 0.5 when they exceed that by 3 in total. The
+    three volume signals describe one excess, which counts once.
     """
     norms = materialize(asset_norms(history))
     turnovers = F.percentile_approx("turnover", _QUARTILES)
@@ -104,18 +106,24 @@ def score_records(records: DataFrame, history: DataFrame) -> DataFrame:
         "off_market_price": F.abs(_log_ratio("current_price", "last_hourly")) / volatility,
         "cap_mismatch": F.abs(_log_ratio("market_cap", implied_cap)) / _CAP_TOLERANCE,
     }
-    unexplained_volume = F.greatest("volume_surge", "high_turnover") - F.col("price_jump")
+    volume = F.greatest("volume_surge", "high_turnover")
+    is_calm = F.col("price_jump") <= TOLERATED_DEVIATIONS
     signals = [*measured, "wash_trading"]
 
-    evidence = sum(F.greatest(F.col(name) - TOLERATED_DEVIATIONS, F.lit(0.0)) for name in signals)
+    counted = [volume, *map(F.col, ["price_jump", "off_market_price", "cap_mismatch"])]
+    evidence = sum(F.greatest(signal - TOLERATED_DEVIATIONS, F.lit(0.0)) for signal in counted)
+    # A tie goes to the later signal, so wash trading wins over the volume signal that it repeats.
     strongest = F.greatest(
-        *(F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in signals)
+        *(
+            F.struct(F.col(name).alias("size"), F.lit(turn), F.lit(name).alias("name"))
+            for turn, name in enumerate(signals)
+        )
     )
+    quotes = records.withColumn("last_hourly", F.try_element_at(SPARKLINE_PRICES, F.lit(-1)))
     return (
-        records.withColumn("last_hourly", F.try_element_at(SPARKLINE_PRICES, F.lit(-1)))
-        .join(norms, "id", "left")
+        spread_join(quotes, norms, ["id"], ["source_file", "last_updated"], "left")
         .withColumns(measured)
-        .withColumn("wash_trading", unexplained_volume)
+        .withColumn("wash_trading", volume * is_calm.cast("double"))
         .withColumn("evidence", evidence)
         .select(
             "source_file",

@@ -1,6 +1,7 @@
 """The models against dense linear algebra, planted structure and held-out days."""
 
 import math
+from collections import Counter
 from datetime import timedelta
 from statistics import geometric_mean
 
@@ -10,7 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.models import clusters, factors, forecasts, manipulation, queries
+from quotemill.operators import matrix
+from quotemill.operators.clustering import with_clusters
 from quotemill.sources import tables
+from quotemill.sources.scratch import materialize
 from quotemill.timeseries.closes import daily_returns
 from quotemill.timeseries.sparklines import latest_full_week
 from tests.messy import messy_tables
@@ -82,6 +86,46 @@ def test_adjusted_caps_are_least_squares_within_each_set_of_linked_dates(spark):
     assert_same_rows(factors.coverage_adjusted_caps(history_frame(spark, rows)), expected)
 
 
+def test_a_history_of_8200_dates(spark):
+    rng, days = np.random.default_rng(0), np.arange(8_200)
+    returns = rng.normal(0, 0.01, (4, len(days)))
+    market = rng.normal(0, 0.3, len(days))
+    spans = [days[:5_000], days[4_000:7_000], days[6_900:], days[100:200]]
+    rows = [
+        observation(str(n), on_day(at), price, market_cap=round(math.exp(25 + n + market[at])))
+        for n, span in enumerate(spans)
+        for at, price in zip(span, np.exp(returns[n].cumsum())[span])
+    ]
+    history = history_frame(spark, rows)
+
+    adjusted = factors.coverage_adjusted_caps(history).select("id", "adjusted_cap")
+    assert_same_rows(adjusted, [(str(n), math.exp(25 + n + market.mean())) for n in range(4)])
+    seen = np.array([np.isin(days, span[1:]) for span in spans])
+    axes = np.linalg.svd((returns * seen)[:, 1:], full_matrices=False)[2]
+    result = factors.market_factors(history).toPandas().sort_values("updated_date")
+    overlaps = [abs(rows["loading"] @ axes[n - 1]) for n, rows in result.groupby("factor")]
+    assert overlaps == pytest.approx([1, 1, 1])
+
+
+def test_axes_of_a_matrix_that_needs_several_passes(spark):
+    dense = np.random.default_rng(0).normal(size=(300, 420))
+    rows = [(list(range(420)), row) for row in dense.tolist()]
+    table = spark.createDataFrame(rows, "slots array<int>, values array<double>").coalesce(2)
+    strengths, axes = matrix.principal_axes(materialize(table), 420, 3)
+    _, singular, expected = np.linalg.svd(dense)
+    np.testing.assert_allclose(strengths, singular[:3] ** 2)
+    np.testing.assert_allclose(np.abs(axes), np.abs(expected[:3]), atol=1e-5)
+
+
+def test_a_single_far_row_gets_its_cluster_and_an_unsettled_fit_fails(spark):
+    x = F.when(F.col("id") == 12_345, 1e4).otherwise(F.col("id") % 2 * 10 + F.sin("id"))
+    points = spark.range(50_000).select(F.array(x, F.cos("id")).alias("point"))
+    sizes = with_clusters(points, "point", 3).select("cluster_size").distinct()
+    assert_same_rows(sizes, [(1,), (24_999,), (25_000,)])
+    with pytest.raises(ArithmeticError):
+        with_clusters(points, "point", 9, tolerance=0, max_passes=1)
+
+
 def test_shape_clusters_are_converged_and_tight(spark, sample):
     weeks = latest_full_week(tables.snapshots(spark, sample)).toPandas().set_index("id")["prices"]
     result = queries.sparkline_shape_clusters(spark, sample).toPandas()
@@ -134,6 +178,22 @@ def test_planted_sectors_are_found_under_a_stronger_market(spark):
     assert all(row.sector_cap_rank == int(row.id) // 4 + 1 for row in members)
 
 
+def test_sectors_use_old_days_and_earlier_sparklines(spark):
+    rng, stored, raw = np.random.default_rng(0), [], []
+    moves = rng.normal(0, 0.02, (2, 168))
+    for number in range(12):
+        prices = np.exp((moves[number % 2] + rng.normal(0, 0.002, 168)).cumsum())
+        stored += [observation(f"gone {number}", on_day(n), prices[n]) for n in range(60)]
+        stored += [observation(f"live {number}", on_day(560))]
+        raw += [
+            record(f"live {number}", "2025-07-01T00:00:00Z", sparkline=prices),
+            record(f"live {number}", "2025-07-20T00:00:00Z", sparkline=[1.0] * 168),
+        ]
+    result = clusters.sectors(history_frame(spark, stored), records_frame(spark, raw), k=4)
+    found = Counter((row.id[:4], int(row.id[5:]) % 2, row.sector_id) for row in result.collect())
+    assert list(found.values()) == [6] * 4 and {sector for *_, sector in found} == {0, 1, 2, 3}
+
+
 def test_volume_forecast_beats_yesterdays_volume(spark, sample):
     result = queries.volume_forecast(spark, sample).toPandas()
     errors = result[["predicted_log_volume", "previous_log_volume"]].sub(
@@ -198,11 +258,13 @@ def test_manipulation_is_measured_against_each_assets_own_norm(spark):
         for asset, usual in (("quiet", 50), ("busy", 2000), ("middling", 300))
         for n in range(40)
     ]
+    rally = {"total_volume": 2000.0, "price_change_percentage_24h": 6.0}
     cases = {
         "ordinary": ("quiet", {"total_volume": 55.0}, None),
         "busy as ever": ("busy", {"total_volume": 2000.0}, None),
         "newly listed": ("unknown", {"total_volume": 900.0}, None),
-        "fake volume": ("quiet", {"total_volume": 2000.0}, "volume_surge"),
+        "fake volume": ("quiet", {"total_volume": 2000.0}, "wash_trading"),
+        "in the news": ("quiet", rally, "volume_surge"),
         "pumped": ("quiet", {"price_change_percentage_24h": 60.0}, "price_jump"),
         "painted": ("quiet", {"sparkline": [0.7]}, "off_market_price"),
         "padded": ("quiet", {"circulating_supply": 2000.0}, "cap_mismatch"),
