@@ -10,23 +10,38 @@ DAY_SECONDS = 86_400
 DAY_MICROS = DAY_SECONDS * 1_000_000
 
 # Spark's cast also takes texts such as "2025" or "10:30", so the shape is checked first.
-_WITH_OFFSET = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
-_WITHOUT_OFFSET = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?)?\z"
-_MIDNIGHT = "0000-00-00T00:00:00"
+_OFFSET = r"(?<offset>Z|[+-]\d\d(:?\d\d)?)"
+_IN_FULL = rf"^\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?{_OFFSET}\z"
+_ANY_FORM = (
+    r"^(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)([T ](?<hour>\d\d)"
+    r"((?<colon>:?)(?<minute>\d\d)(\k<colon>(?<second>\d\d)([.,](?<fraction>\d+))?)?)?"
+    rf"{_OFFSET}?)?\z"
+)
+_ALL_PARTS = "${year}-${month}-${day}T${hour}:${minute}:${second}.${fraction}${offset}"
 _FETCH_STAMP = r"(\d{4}-\d\d-\d\d_\d\d-\d\d-\d\d)\.json\z"
 
 
 def parse_instant(text: ColumnOrName) -> Column:
-    """The instant that an ISO 8601 text denotes, in UTC if it has no offset; else null."""
-    text = as_column(text)
-    completed = F.concat(text, F.substr(F.lit(_MIDNIGHT), F.length(text) + 1), F.lit("Z"))
-    readable = F.when(text.rlike(_WITH_OFFSET), text).when(text.rlike(_WITHOUT_OFFSET), completed)
-    return readable.try_cast("timestamp")
+    """The instant that an ISO 8601 calendar date and time denotes; else null.
+
+    The text may be in the basic or the extended format, and stop after any part. It is in UTC if it
+    has no offset.
+    """
+    return _in_full(as_column(text)).try_cast("timestamp")
 
 
 def written_date(text: ColumnOrName) -> Column:
     """The date written in a readable time text, whatever its offset."""
-    return F.when(F.isnotnull(parse_instant(text)), F.substring(text, 1, 10).try_cast("date"))
+    date = F.substring(_in_full(as_column(text)), 1, 10).try_cast("date")
+    return F.when(F.isnotnull(parse_instant(text)), date)
+
+
+def _in_full(text: Column) -> Column:
+    """A time text with all its separators, zeros for the parts that it lacks, and an offset."""
+    separated = F.regexp_replace(text, _ANY_FORM, _ALL_PARTS)
+    filled = F.regexp_replace(separated, r"(?<=[T:.])(?!\d)", "0")
+    zoned = F.regexp_replace(filled, r"\.\d+\z", "$0Z")
+    return F.when(text.rlike(_IN_FULL), text).when(text.rlike(_ANY_FORM), zoned)
 
 
 def is_unreadable(text: ColumnOrName) -> Column:

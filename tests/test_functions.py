@@ -16,13 +16,19 @@ def check(spark, kind: str, cases: list[tuple], *expressions):
 
 def test_time_texts_give_their_instant_and_written_date(spark):
     impossible = ["2024-02-30T08:15:00Z", "2024-03-01T25:00:00Z"]
-    unreadable = ["", "junk", "now", "2024", "10:30", *impossible]
+    unreadable = ["", "junk", "now", "2024", "10:30", "2025-0203", "2025-02-03Z", *impossible]
     cases = [
         ("2024-03-01T23:30:00.307Z", utc("2024-03-01T23:30:00.307"), day("2024-03-01"), False),
         ("2024-03-01T23:30:00-08:00", utc("2024-03-02T07:30"), day("2024-03-01"), False),
         ("2024-03-01T01:00:00+0530", utc("2024-02-29T19:30"), day("2024-03-01"), False),
         ("2024-03-01T23:30", utc("2024-03-01T23:30"), day("2024-03-01"), False),
         ("2024-03-01", utc("2024-03-01T00:00"), day("2024-03-01"), False),
+        ("2025-02-03T06:38Z", utc("2025-02-03T06:38"), day("2025-02-03"), False),
+        ("2025-02-03T16:38-08:00", utc("2025-02-04T00:38"), day("2025-02-03"), False),
+        ("2025-02-03T06+01", utc("2025-02-03T05:00"), day("2025-02-03"), False),
+        ("2025-02-03T06:38:01,5Z", utc("2025-02-03T06:38:01.5"), day("2025-02-03"), False),
+        ("20250203T063801Z", utc("2025-02-03T06:38:01"), day("2025-02-03"), False),
+        ("20250203T0038+0100", utc("2025-02-02T23:38"), day("2025-02-03"), False),
         (None, None, None, False),
         *((text, None, None, True) for text in unreadable),
     ]
