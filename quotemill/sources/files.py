@@ -1,6 +1,7 @@
 """Folder listings and marker files, on any file system that the Spark session can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def resolve(spark: SparkSession, path: str):
@@ -36,15 +37,40 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, in code point order; none if the folder does not exist."""
-    file_system, location = resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
+    """The names in a small folder, in code point order; none if the folder does not exist."""
+    paths = _joined_paths(spark, folder).toString().split("\0")
+    return sorted(path.rpartition("/")[2] for path in paths if path)
+
+
+def listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The `name` of everything in a folder right now, without passing the names through Python.
+
+    Unlike Spark's own listings, this includes files of no bytes.
+    """
     jvm = spark._jvm
-    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    # Joined in the JVM, the listing reaches Python in one call instead of one per file.
-    listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+    paths = jvm.java.util.regex.Pattern.compile("\0").split(_joined_paths(spark, folder))
+    strings = jvm.org.apache.spark.sql.Encoders.STRING()
+    sequence = jvm.scala.Predef.genericWrapArray(paths).toSeq()
+    table = spark._jsparkSession.createDataset(sequence, strings).toDF()
+    names = DataFrame(table, spark).select(F.substring_index("value", "/", -1).alias("name"))
+    return names.where("name != ''")
+
+
+def _joined_paths(spark: SparkSession, folder: str):
+    """A JVM text buffer with a folder's paths, which takes one call instead of one per file."""
+    jvm, (file_system, location) = spark._jvm, resolve(spark, folder)
+    joined = jvm.scala.collection.mutable.StringBuilder()
+    if file_system.exists(location):
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+        jvm.scala.Predef.genericWrapArray(paths).addString(joined, "\0")
+    return joined
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file within its file system."""
+    file_system, location = resolve(spark, source)
+    if not file_system.rename(location, resolve(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

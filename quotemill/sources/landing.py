@@ -1,19 +1,17 @@
 """The landing folder: one JSON document per fetch, named by its fetch time.
 
-Records are read under the declared schema and carry their file's name as `source_file`. By
-default no content fails a read: a wrongly typed value becomes null, and a broken file becomes one
-all-null record, which validation then counts and rejects. Keyword arguments go to Spark's JSON
-reader, for example `mode="FAILFAST"`, or `multiLine=False` for JSON Lines.
+Records are read under the declared schema and carry their file's name as `source_file`. No name or
+content fails a read: a wrongly typed value becomes null, an array element that is no object is
+passed over, and a broken file becomes one all-null record, which validation counts and rejects.
 """
 
 import re
-import uuid
 
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.json_text import STRICT_JSON
+from quotemill.functions.json_text import STRICT_JSON, json_objects
+from quotemill.operators.tasks import whole_file
 from quotemill.schema import PROVIDER_RECORD
 from quotemill.sources import files
 
@@ -23,43 +21,55 @@ FINISHED_SUFFIX = ".json"
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _HIDDEN_PREFIXES = ("_", ".")
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
-def read_landed(spark: SparkSession, path: str, **options) -> DataFrame:
-    """The records of one file, or of every file of a folder whatever its suffix."""
-    return _records(spark.read, path, options)
+def read_landed(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
+    """The records of one file, or of every file of a folder whatever its suffix.
+
+    With `json_lines`, each line is a document of its own, and large files are split between tasks.
+    """
+    if json_lines:
+        return _records(spark.read.text(path), "value")
+    return _records(spark.read.load(path, "binaryFile", _BINARY_FILE))
 
 
-def finished_files(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the fully written files, oldest first, empty ones included."""
-    return [
-        name
-        for name in files.list_names(spark, folder)
-        if name.endswith(FINISHED_SUFFIX) and not name.startswith(_HIDDEN_PREFIXES)
-    ]
+def finished_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `source_file` name of each fully written file, empty ones included."""
+    name = F.col("name")
+    is_finished = name.endswith(FINISHED_SUFFIX) & ~name.substr(1, 1).isin(*_HIDDEN_PREFIXES)
+    return files.listing(spark, folder).where(is_finished).toDF("source_file")
 
 
-def read_newest(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """The records of the finished file whose name sorts last. No other file is opened."""
-    names = finished_files(spark, folder)
-    if not names:
+def newest_file(spark: SparkSession, folder: str) -> str:
+    """The name of the finished file that sorts last."""
+    (name,) = finished_files(spark, folder).select(F.max("source_file")).first()
+    if name is None:
         raise FileNotFoundError(f"no {FINISHED_SUFFIX} file in {folder}")
-    literal_name = re.sub(r"([\[\]{}*?\\])", r"\\\1", names[-1])
-    return read_landed(spark, f"{folder}/{literal_name}", **options)
+    return name
+
+
+def read_newest(spark: SparkSession, folder: str, json_lines: bool = False) -> DataFrame:
+    """The records of the newest file. No other file is opened."""
+    literal_name = re.sub(r"([\[\]{}*?\\])", r"\\\1", newest_file(spark, folder))
+    return read_landed(spark, f"{folder}/{literal_name}", json_lines)
 
 
 def stream_landed(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """The records of each finished file as it arrives, however old its modification time."""
-    arrivals = {"pathGlobFilter": f"*{FINISHED_SUFFIX}", **ANY_FILE_AGE}
-    return _records(spark.readStream, folder, {**arrivals, **options})
+    """The records of each finished file as it arrives; options such as a batch limit pass on."""
+    options = {"pathGlobFilter": f"*{FINISHED_SUFFIX}", **ANY_FILE_AGE, **options}
+    return _records(spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **options))
 
 
-def _records(reader, path: str, options: dict) -> DataFrame:
-    options = {"multiLine": True, **STRICT_JSON, **options}
-    records = reader.schema(PROVIDER_RECORD).options(**options).json(path)
+def _records(documents: DataFrame, column: str = "content") -> DataFrame:
     # Spark reports the name as part of a URI, in which a plus sign is not a space.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return records.withColumn("source_file", name)
+    objects = F.coalesce(json_objects(F.col(column).cast("string")), F.array(F.lit("{}")))
+    record = F.from_json("object", PROVIDER_RECORD, STRICT_JSON)
+    # As a generator, the record is parsed once however many of its fields later steps use.
+    return documents.select(F.explode(objects).alias("object"), name.alias("source_file")).select(
+        F.inline(F.array(record)), "source_file"
+    )
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:
@@ -68,18 +78,15 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
     The executors write the files. Each appears under its name only once it is whole, so a task
     that is lost and run again does no harm.
     """
-    target = re.sub(r"^s3a:", "s3:", files.uri(archive.sparkSession, folder))
+    target = files.uri(archive.sparkSession, folder)
 
     def write_files(batches):
-        file_system, root = pyarrow.fs.FileSystem.from_uri(target)
-        draft = f"{root}/.draft-{uuid.uuid4().hex}"
         for batch in batches:
             for name, body in zip(batch["file_name"].to_pylist(), batch["body"]):
                 if not name or "/" in name or name.startswith(_HIDDEN_PREFIXES):
                     raise ValueError(f"{name!r} cannot be the name of a landed file")
-                with file_system.open_output_stream(draft, compression=None) as stream:
+                with whole_file(target, name) as stream:
                     stream.write(body.as_buffer())
-                file_system.move(draft, f"{root}/{name}")
         return iter(())
 
     files.make_folder(archive.sparkSession, folder)

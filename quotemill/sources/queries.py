@@ -46,9 +46,10 @@ def partitioned_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each asset's newest observation, published as an unpartitioned table and read back."""
-    newest = latest_per_asset(tables.history(spark, data_dir))
-    path = scratch.new_folder(spark, "newest")
+    """A stored list of the assets, after each one's newest observation has replaced it."""
+    history, path = tables.history(spark, data_dir), scratch.new_folder(spark, "assets")
+    store.replace_table(history.select("id").distinct(), path)
+    newest = latest_per_asset(history)
     store.replace_table(newest, path)
     return store.read_or_empty(spark, path, newest.schema)
 

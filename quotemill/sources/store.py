@@ -4,6 +4,7 @@ The tables are plain Parquet folders that any reader can open. Each has one writ
 """
 
 import json
+import posixpath
 import random
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -24,8 +25,23 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def replace_table(rows: DataFrame, path: str) -> None:
-    """Make the rows the whole content of an unpartitioned table."""
-    rows.write.mode("overwrite").parquet(path)
+    """Make the rows the whole content of an unpartitioned table.
+
+    They are written aside and then moved in, so a write that fails leaves the table as it was.
+    """
+    spark = rows.sparkSession
+    if not files.exists(spark, path):
+        rows.write.parquet(path)
+        return
+    aside = OwnFolder.under(spark, posixpath.dirname(path.rstrip("/")) or ".", "_aside")
+    try:
+        rows.write.parquet(aside.path)
+        rows.limit(0).write.parquet(path, "overwrite")
+        for name in files.list_names(spark, aside.path):
+            if name.endswith(".parquet"):
+                files.move(spark, f"{aside.path}/{name}", f"{path}/{name}")
+    finally:
+        aside.remove()
 
 
 def write_once(rows: DataFrame, path: str) -> DataFrame:

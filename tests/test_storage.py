@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from quotemill.sources import files, landing, scratch
 from quotemill.sources.state import RollingState
-from quotemill.sources.store import DatedTable
+from quotemill.sources.store import DatedTable, replace_table
+from quotemill.streaming.runner import catch_up
 from tests.support import Stopped, assert_same_rows, day, rows_of, settings, stopping_at
 
 SCHEMA = "k string, v int, updated_date date"
@@ -85,10 +86,38 @@ def test_a_scope_removes_its_own_tables_and_nothing_else(spark):
     assert not inner.parent.exists() and outer.count() == 3
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_without_a_checkpoint_folder_only_a_shared_warehouse_will_do(spark):
+    def root(master: str, warehouse: str) -> str:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        conf = {"spark.sql.warehouse.dir": warehouse}
+        session = SimpleNamespace(conf=conf, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+        return scratch.shared_root(session)
+
+    assert root("local[2]", "file:/warehouse") == "file:/warehouse"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+        root("yarn", "file:/warehouse")
+
+
+def test_a_materialized_function_leaves_only_its_result(spark):
+    steps = []
+
+    @scratch.materialized
+    def doubled():
+        steps.append(scratch.materialize(spark.range(3)))
+        return steps[0].selectExpr("id * 2 AS id")
+
+    assert_same_rows(doubled(), [(0,), (2,), (4,)])
+    assert not files.exists(spark, steps[0].inputFiles()[0])
+
+
+def test_a_replacement_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
+    path = str(tmp_path / "table")
+    replace_table(spark.range(3), path)
+    with pytest.raises(Exception, match="on purpose"):
+        replace_table(spark.range(9).where("assert_true(id < 5, 'on purpose') IS NULL"), path)
+    replace_table(spark.read.parquet(path).selectExpr("id + 1 AS next"), path)
+    assert sorted(rows_of(spark.read.parquet(path), "next")) == [(1,), (2,), (3,)]
+    assert [entry.name for entry in tmp_path.iterdir()] == ["table"]
 
 
 def test_archived_files_are_restored_byte_for_byte(spark, tmp_path):
@@ -109,10 +138,47 @@ def test_an_archived_name_cannot_leave_the_folder(spark, tmp_path):
     assert not (tmp_path / "escaped.json").exists()
 
 
-def test_reader_options_allow_json_lines_and_strictness(spark, tmp_path):
+def test_json_lines(spark, tmp_path):
     lines = [{"id": "a", "market_cap": 1.5}, {"id": "b", "market_cap": 2}]
     (tmp_path / "lines.json").write_text("\n".join(map(json.dumps, lines)))
-    records = landing.read_landed(spark, str(tmp_path), multiLine=False)
+    records = landing.read_landed(spark, str(tmp_path), json_lines=True)
     assert rows_of(records, "id", "market_cap") == [("a", None), ("b", 2)]
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        landing.read_landed(spark, str(tmp_path), mode="FAILFAST").collect()
+
+
+def test_batch_and_stream_keep_each_object_of_a_whole_document(spark, tmp_path):
+    # Made up for the test, and partly damaged on purpose: each body with the ids that it gives.
+    bodies = {
+        '[{"id": "a"}, null, {"id": "b"}]': ["a", "b"],
+        '[5, {"id": "a"}, "text", [{"id": "nested"}], true]': ["a"],
+        r'["{\"id\": \"quoted\"}", "{}", {"id": "{a"}]': ["{a"],
+        '[{"id": "a", "roi": 7, "sparkline_in_7d": {"price": ["1"]}}]': ["a"],
+        ' \n{"id": "a"}\n': ["a"],
+        "[null]": [],
+        " \n": [],
+        '[{"id": "a"}] junk': [None],
+        '[{"id": "a"}], [{"id": "b"}]': [None],
+        '{"id": "a"}, {"id": "b"}': [None],
+        '[{"id": "a"}]]': [None],
+        '[{"id": "a"}, {"id"': [None],
+        "5": [None],
+    }
+    folder, expected = tmp_path / "landing", []
+    folder.mkdir()
+    for number, (body, ids) in enumerate(bodies.items()):
+        (folder / f"{number}.json").write_text(body)
+        expected += [(f"{number}.json", asset) for asset in ids]
+    (folder / "plain.json.gz").write_text('[{"id": "z"}]')
+
+    scanned = landing.read_landed(spark, str(folder)).select("source_file", "id")
+    assert_same_rows(scanned, [*expected, ("plain.json.gz", "z")])
+    writer = landing.stream_landed(spark, str(folder)).writeStream.option("path", f"{tmp_path}/out")
+    catch_up(spark, str(tmp_path), {"copy": writer})
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").select("source_file", "id"), expected)
+
+
+def test_the_newest_file_goes_by_code_point_and_may_be_empty(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        landing.newest_file(spark, str(tmp_path))
+    for name in ("Z9.json", "Z{.json", "Z~.json.tmp", "_hidden.json"):
+        (tmp_path / name).touch()
+    assert landing.newest_file(spark, str(tmp_path)) == "Z{.json"
