@@ -16,6 +16,7 @@ from quotemill.session import build_session
 from quotemill.sources import landing, scratch, tables
 from quotemill.streaming import aggregates, alerts, freshness, records
 from quotemill.streaming.ingest import ingest_new_files
+from quotemill.streaming.runner import batch_limit
 
 logger = logging.getLogger(__name__)
 
@@ -49,7 +50,7 @@ def stream(
     spark: SparkSession, job: str, data_dir: str, folder: str, *, files_per_batch: int | None = None
 ) -> None:
     """Bring a streaming job's tables in FOLDER up to date with the records in DATA_DIR."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    limit = batch_limit(spark, files_per_batch)
     inputs = {
         "records": lambda: tables.stream_table(spark, data_dir, "market_snapshots", **limit),
         "log": lambda: tables.stream_table(spark, data_dir, "fetch_log", **limit),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions import ColumnOrName
-from quotemill.functions.times import epoch_day, epoch_hour
+from quotemill.functions.times import HOUR_SECONDS, epoch_day
 
 # For each kind: its window function, and how to combine its results on nearer and farther rows.
 _KINDS = {
@@ -60,27 +60,29 @@ def with_running(
     *,
     hot: Sequence,
     ties: Sequence[str] = (),
+    seconds: int = HOUR_SECONDS,
 ) -> DataFrame:
     """Add running aggregates over each key's rows in time order.
 
-    An ordinary key is one window partition. A `hot` key is cut into hours, which are scanned side
-    by side, each starting from the totals of the hours before (or after) it. Keys and instants
-    must not be null, and `ties` orders rows that share both.
+    An ordinary key is one window partition. A `hot` key is cut into stretches of so many `seconds`,
+    a divisor of a day. They are scanned side by side, each starting from the totals of those before
+    (or after) it. Keys and instants must not be null, and `ties` orders rows that share both.
     """
     pieces, partition = rows.withColumn("_day", epoch_day(instant)), [key]
     if hot:
-        is_hot, partition = F.col(key).isin(hot), [key, "_hour"]
-        pieces = pieces.withColumn("_hour", F.when(is_hot, epoch_hour(instant)).otherwise(0))
-        hours = (
+        is_hot, partition = F.col(key).isin(hot), [key, "_stretch"]
+        stretch = F.floor(F.unix_seconds(instant) / seconds)
+        pieces = pieces.withColumn("_stretch", F.when(is_hot, stretch).otherwise(0))
+        stretches = (
             pieces.where(is_hot)
             .groupBy(*partition, "_day")
             .agg(*(running.total(instant).alias(name) for name, running in columns.items()))
         )
         beyond = (
-            running.over(name, [key], ["_hour"]).alias(f"_beyond_{name}")
+            running.over(name, [key], ["_stretch"]).alias(f"_beyond_{name}")
             for name, running in columns.items()
         )
-        pieces = pieces.join(hours.select(*partition, *beyond), partition, "left")
+        pieces = pieces.join(stretches.select(*partition, *beyond), partition, "left")
 
     def result(name: str, running: Running) -> Column:
         _, combine = _KINDS[running.kind]

@@ -1,72 +1,132 @@
-"""Streaming aggregations. Spark combines rows before the shuffle, and keeps the state."""
+"""Streaming aggregations. Rows are combined before the shuffle, so a busy asset does no harm."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.times import epoch_hour, hour_start, parse_instant, utc_date
+from quotemill.functions.times import epoch_day, epoch_hour, hour_start, parse_instant, utc_date
 from quotemill.quality import rules
 from quotemill.rankings import measures
 from quotemill.rankings.leaderboard import Leaderboard
 from quotemill.rankings.scoring import DEFAULT_SCORING, Scoring
 from quotemill.sources import files, scratch
-from quotemill.sources.store import DatedTable, read_or_empty, replace_table, write_once
+from quotemill.sources.store import DatedTable, replace_table, write_once
 from quotemill.streaming.runner import catch_up
 
+_CANDLE_KEY = ["id", "hour_start"]
+_SESSIONS = (
+    "id string, first_update timestamp, last_update timestamp, record_count bigint, "
+    "batch_id bigint, end_date date"
+)
+
 
 def keep_hourly_candles(records: DataFrame, folder: str) -> DataFrame:
-    """Keep each asset's hourly candles in `<folder>/candles`, and return that table.
+    """Keep each asset's hourly candles in `<folder>/candles`, and return them.
 
-    A batch rewrites only the dates of the candles that it changes, old ones included.
+    Each batch appends the candles of its own records, with their open and close instants, and
+    reading merges those of one hour. So a late record corrects a candle without rewriting a row.
     """
-    price, key = F.col("current_price"), ["id", "hour_start"]
-    earliest_first = F.negative(F.unix_micros("last_updated"))
-    candles = (
+    price, at = F.col("current_price"), F.col("last_updated")
+    ticks = (
         rules.keyed_quotes(records)
         .where(price > 0)
-        .groupBy("id", hour_start(epoch_hour("last_updated")).alias("hour_start"))
-        .agg(
-            F.max_by(price, F.struct(earliest_first, price)).alias("open_price"),
-            F.max(price).alias("high_price"),
-            F.min(price).alias("low_price"),
-            F.max_by(price, F.struct("last_updated", price)).alias("close_price"),
-            F.count("*").alias("record_count"),
-        )
-        .withColumn("candle_date", utc_date("hour_start"))
+        .withColumns({f"{part}_price": price for part in ("open", "high", "low", "close")})
+        .withColumns({"hour_start": hour_start(epoch_hour(at)), "opened": at, "closed": at})
+        .withColumn("record_count", F.lit(1))
     )
-    table = DatedTable(records.sparkSession, f"{folder}/candles", candles.schema, "candle_date")
+    ticks = ticks.select(*_merge_candles(ticks).columns)
+
+    def parts_of(batch: DataFrame, batch_id: int) -> DataFrame:
+        labels = {"batch_id": F.lit(batch_id).cast("bigint"), "candle_date": utc_date("hour_start")}
+        return _merge_candles(batch).withColumns(labels)
+
+    schema = parts_of(ticks, 0).schema
+    table = DatedTable(records.sparkSession, f"{folder}/candles", schema, "candle_date")
 
     @scratch.scope()
-    def upsert(batch: DataFrame, _: int) -> None:
-        changed = scratch.materialize(batch)
-        stored = table.read_for_update().where(table.on_dates(table.dates_of(changed)))
-        table.rewrite_dates(stored.join(changed, key, "anti").unionByName(changed))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        parts = scratch.materialize(parts_of(batch, batch_id))
+        replayed = table.on_dates(table.dates_of(parts)) & (F.col("batch_id") == batch_id)
+        table.append_new(parts, _CANDLE_KEY, replayed)
+
+    catch_up(records.sparkSession, folder, {"candles": ticks.writeStream.foreachBatch(add)})
+    return _merge_candles(table.read()).drop("opened", "closed")
 
-    writer = candles.writeStream.outputMode("update").foreachBatch(upsert)
-    catch_up(records.sparkSession, folder, {"candles": writer})
-    return table.read().drop("candle_date")
+
+def _merge_candles(parts: DataFrame) -> DataFrame:
+    earliest_first = F.negative(F.unix_micros("opened"))
+    return parts.groupBy(*_CANDLE_KEY).agg(
+        F.max_by("open_price", F.struct(earliest_first, "open_price")).alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("close_price", F.struct("closed", "close_price")).alias("close_price"),
+        F.sum("record_count").alias("record_count"),
+        F.min("opened").alias("opened"),
+        F.max("closed").alias("closed"),
+    )
 
 
-def keep_update_sessions(records: DataFrame, folder: str, gap: str = "36 hours") -> DataFrame:
+def keep_update_sessions(
+    records: DataFrame, folder: str, gap: timedelta = timedelta(hours=36)
+) -> DataFrame:
     """Keep each asset's spells of updates in `<folder>/sessions`, and return that table.
 
-    Updates at most `gap` apart belong to one session, so a late record can join two.
+    Updates at most `gap` apart belong to one session, so a late record can join two. The table is
+    partitioned by the date on which a session ends, and a batch rewrites only the dates of the
+    sessions that it changes.
     """
-    spark, path = records.sparkSession, f"{folder}/sessions"
-    sessions = (
-        records.select("id", parse_instant("last_updated").alias("at"))
-        .dropna()
-        .groupBy("id", F.session_window("at", gap))
+    table = DatedTable(records.sparkSession, f"{folder}/sessions", _SESSIONS, "end_date")
+    reach, at = gap // timedelta(microseconds=1), F.unix_micros("at")
+
+    @scratch.scope()
+    def update(batch: DataFrame, batch_id: int) -> None:
+        # Updates within one stretch as long as the gap are certain to share a session.
+        spells = scratch.materialize(
+            batch.groupBy("id", at - F.pmod(at, reach + 1))
+            .agg(F.min("at"), F.max("at"), F.count("*"), F.min(at) - reach, F.max(at) + reach)
+            .toDF("id", "stretch", "first_update", "last_update", "record_count", "since", "until")
+        )
+        (first_date,) = spells.select(F.min(epoch_day(F.timestamp_micros("since")))).first()
+        stored = table.read_for_update().where(F.unix_date("end_date") >= first_date)
+        if not stored.where(F.col("batch_id") == batch_id).isEmpty():
+            return
+
+        reaches = spells.select(F.col("id").alias("asset"), "since", "until")
+        in_reach = [
+            F.col("id") == F.col("asset"),
+            F.unix_micros("last_update") >= F.col("since"),
+            F.unix_micros("first_update") <= F.col("until"),
+        ]
+        touched = scratch.materialize(stored.join(reaches, in_reach, "semi"))
+        labels = {"batch_id": F.lit(batch_id).cast("bigint"), "end_date": utc_date("last_update")}
+        pieces = spells.unionByName(touched, allowMissingColumns=True)
+        merged = scratch.materialize(_merge_spells(pieces, reach).withColumns(labels))
+        gaining, losing = table.dates_of(merged), table.dates_of(touched)
+        others = stored.where(table.on_dates(gaining | losing)).join(reaches, in_reach, "anti")
+        table.rewrite_dates(merged.unionByName(others), vacated=losing - gaining)
+
+    updates = records.select("id", parse_instant("last_updated").alias("at")).dropna()
+    catch_up(records.sparkSession, folder, {"sessions": updates.writeStream.foreachBatch(update)})
+    return table.read().drop("batch_id", "end_date")
+
+
+def _merge_spells(spells: DataFrame, reach: int) -> DataFrame:
+    """Join each asset's spells that overlap or lie at most `reach` microseconds apart."""
+    in_time = Window.partitionBy("id").orderBy("first_update")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    pause = F.unix_micros("first_update") - F.unix_micros(F.max("last_update").over(earlier))
+    return (
+        spells.withColumn("opens", pause > reach)
+        .withColumn("session", F.count_if("opens").over(in_time))
+        .groupBy("id", "session")
         .agg(
-            F.min("at").alias("first_update"),
-            F.max("at").alias("last_update"),
-            F.count("*").alias("record_count"),
+            F.min("first_update").alias("first_update"),
+            F.max("last_update").alias("last_update"),
+            F.sum("record_count").alias("record_count"),
         )
-        .drop("session_window")
+        .drop("session")
     )
-    writer = sessions.writeStream.outputMode("complete")
-    writer = writer.foreachBatch(lambda batch, _: replace_table(batch, path))
-    catch_up(spark, folder, {"sessions": writer})
-    return read_or_empty(spark, path, sessions.schema)
 
 
 def keep_leaderboard(

@@ -7,13 +7,15 @@ from quotemill.functions.numbers import is_finite_positive
 from quotemill.functions.times import fetch_time, utc_date
 from quotemill.operators.groups import greatest_row
 from quotemill.operators.running import Running, with_running
-from quotemill.operators.skew import hot_keys
+from quotemill.operators.skew import hot_keys, spread_join
 from quotemill.quality.rules import keyed_quotes
 from quotemill.sources import scratch
 from quotemill.sources.state import RollingState
 from quotemill.sources.store import DatedTable, read_or_empty, write_once
+from quotemill.streaming.backlog import Backlog
 from quotemill.streaming.runner import catch_up
 
+_FIRST_TURN = -(2**62)
 _QUOTE = "id string, last_updated timestamp, current_price double"
 _ALERT = (
     f"{_QUOTE}, previous_updated timestamp, previous_price double, price_change double, "
@@ -24,9 +26,9 @@ _ALERT = (
 def raise_price_alerts(records: DataFrame, folder: str, move: float = 0.1) -> DataFrame:
     """Append to `<folder>/alerts` each quote that is `move` or more away from the one before.
 
-    Files must arrive in order of fetch time, or in the same batch. Only a quote that is newer than
-    all that its asset has had is accepted, so late, repeated and revised records raise nothing.
-    Each asset's last accepted quote is kept between batches. Returns the table of alerts.
+    Waiting records count in order of fetch time, however they are batched. Only a quote that is
+    newer than all that its asset has had is accepted, so late, repeated and revised records raise
+    nothing. Each asset's last accepted quote is kept between runs. Returns the table of alerts.
     """
     spark = records.sparkSession
     alerts = DatedTable(spark, f"{folder}/alerts", _ALERT, "alert_date")
@@ -34,9 +36,7 @@ def raise_price_alerts(records: DataFrame, folder: str, move: float = 0.1) -> Da
     price, previous = F.col("current_price"), F.col("previous_price")
 
     @scratch.scope()
-    def check(batch: DataFrame, batch_id: int) -> None:
-        if last_quotes.progress == batch_id:
-            return
+    def check(batch: DataFrame) -> None:
         accepted = scratch.materialize(_accept(last_quotes.read(), batch))
         raised = accepted.where((price >= previous * (1 + move)) | (price <= previous * (1 - move)))
         raised = raised.withColumns(
@@ -44,11 +44,17 @@ def raise_price_alerts(records: DataFrame, folder: str, move: float = 0.1) -> Da
         )
         alerts.append_new(raised, ["id", "last_updated"], alerts.on_dates(alerts.dates_of(raised)))
         newest = greatest_row(accepted, ["id"], ["last_updated", "current_price"])
-        last_quotes.commit(newest, progress=batch_id)
+        last_quotes.commit(newest, progress=None)
 
+    # Files without a time come first.
+    turn = F.coalesce(F.unix_seconds(fetch_time("source_file")), F.lit(_FIRST_TURN + 1))
     quotes = keyed_quotes(records).where(is_finite_positive(price))
-    quotes = quotes.select("id", "last_updated", price, fetch_time("source_file").alias("fetched"))
-    catch_up(spark, folder, {"alerts": quotes.writeStream.foreachBatch(check)})
+    quotes = quotes.select("id", "last_updated", price, turn.alias("turn"))
+    backlog = Backlog(spark, folder)
+    catch_up(spark, folder, {"alerts": quotes.writeStream.foreachBatch(backlog.stage)})
+    for batch in backlog.in_order("turn"):
+        check(batch)
+    backlog.settle()
     return alerts.read().drop("alert_date")
 
 
@@ -58,11 +64,8 @@ def _accept(remembered: DataFrame, arrived: DataFrame) -> DataFrame:
     Taking records one by one would tie an asset to a task. But a quote is accepted exactly if no
     newer one was fetched before it, which is a running aggregate that a busy asset can split.
     """
-    # Greater means earlier: first what is remembered, then files without a time, then by time.
-    seniority = F.coalesce(F.negative(F.unix_seconds("fetched")), F.lit(2**62))
-    candidates = remembered.withColumn("seniority", F.lit(2**62 + 1)).unionByName(
-        arrived.withColumn("seniority", seniority).drop("fetched")
-    )
+    in_turn = remembered.withColumn("turn", F.lit(_FIRST_TURN)).unionByName(arrived)
+    candidates = in_turn.withColumn("seniority", F.negative("turn"))
     quotes = scratch.materialize(
         greatest_row(candidates, ["id", "last_updated"], ["seniority", "current_price"])
     )
@@ -83,20 +86,22 @@ def _accept(remembered: DataFrame, arrived: DataFrame) -> DataFrame:
 def flag_range_breakouts(records: DataFrame, history: DataFrame, folder: str) -> DataFrame:
     """Append to `<folder>/breakouts` each record priced outside its asset's range in a history.
 
-    The ranges are computed on the first run and stay fixed. Returns the table of breakouts.
+    The ranges are computed on the first run and stay fixed. The records of an asset that is busy in
+    the history are spread over several tasks. Returns the table of breakouts.
     """
     spark, price = records.sparkSession, F.col("current_price")
     ranges = (
         history.where(F.isnotnull("id") & is_finite_positive(price))
         .groupBy("id")
-        .agg(F.min(price).alias("stored_low"), F.max(price).alias("stored_high"))
+        .agg(F.min(price), F.max(price), F.count("*"))
+        .toDF("id", "stored_low", "stored_high", "count")
     )
     ranges = write_once(ranges, f"{folder}/ranges")
     direction = F.when(price > F.col("stored_high"), "up").when(price < F.col("stored_low"), "down")
     quotes = keyed_quotes(records).where(price > 0)
     quotes = quotes.select("source_file", "id", "last_updated", price)
     breakouts = (
-        quotes.join(ranges, "id")
+        spread_join(quotes, ranges, ["id"], ["source_file", "last_updated"], loads=ranges)
         .select(*quotes.columns, "stored_low", "stored_high", direction.alias("direction"))
         .where(F.isnotnull("direction"))
     )

@@ -77,6 +77,8 @@ def _match(arrivals: DataFrame, stale_seconds: int) -> DataFrame:
         {"stale_count": Running("sum", "count")},
         hot=hot_keys(arrivals, "source_file"),
         ties=["count"],
+        # The records of one file are mostly from the same few minutes.
+        seconds=1,
     )
     max_lag = ((F.col("requested") - F.col("oldest")) / 1_000_000).alias("max_lag_seconds")
     return (

@@ -1,6 +1,5 @@
 """Taking each landed file exactly once into the history."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +8,10 @@ from quotemill.plans.maintenance import QUOTE_KEY
 from quotemill.plans.publish import publish_analytics
 from quotemill.quality.validation import MIN_VALID_SHARE, validate_each_file
 from quotemill.rankings.scoring import DEFAULT_SCORING, Scoring
-from quotemill.sources import files, landing, scratch
+from quotemill.sources import landing, scratch
 from quotemill.sources.store import history_table, read_or_empty, replace_table
-from quotemill.streaming.runner import catch_up
+from quotemill.streaming.backlog import Backlog
+from quotemill.streaming.runner import batch_limit, catch_up
 
 _FILE_LOG = (
     "source_file string, rows_before bigint, rows_after bigint, gate_passed boolean, batch string"
@@ -37,38 +37,37 @@ def ingest_new_files(
     """Add the new quotes of every unseen landed file to the history, then refresh the analytics.
 
     Each file is cleaned and gated by itself; one that fails is logged and adds nothing. A quote is
-    new unless the history or an earlier file holds its id and time. Files count as earlier by
-    arrival between batches, and by name within one. A run without new files reads no history.
+    new unless the history or an earlier file holds its id and time. Waiting files count in order of
+    name, whatever their modification times. A run without new files reads no history.
     """
+    backlog = Backlog(spark, folder)
 
     @scratch.scope()
-    def take(batch: DataFrame, batch_id: int) -> None:
+    def stage(batch: DataFrame, batch_id: int) -> None:
         accepted, verdicts = validate_each_file(batch, min_valid_share)
+        replace_table(verdicts, f"{folder}/file_log/batch={batch_id}")
+        backlog.stage(accepted, batch_id)
+
+    landed = landing.finished_files(spark, landing_dir)
+    records = landing.stream_landed(spark, landing_dir, **batch_limit(spark, files_per_batch))
+    catch_up(spark, folder, {"files": records.writeStream.foreachBatch(stage)})
+    if not backlog.waiting():
+        return
+
+    for accepted in backlog.in_order("source_file"):
         first_files = accepted.groupBy(*QUOTE_KEY).agg(F.min("source_file").alias("source_file"))
         first_seen = matched(accepted, first_files, first_files.columns).drop("source_file")
-        history_table(batch.sparkSession, history_dir).append_new(
+        history_table(spark, history_dir).append_new(
             first_seen, QUOTE_KEY, covering_times(accepted, "last_updated"), shared_keys=True
         )
-        replace_table(verdicts, f"{folder}/file_log/batch={batch_id}")
-
-    landed = landing.finished_files(spark, landing_dir)
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    records = landing.stream_landed(spark, landing_dir, **limit)
-    catch_up(spark, folder, {"files": records.writeStream.foreachBatch(take)})
     _log_empty_files(spark, folder, landed)
-
-    # The marker tells a run that finds nothing new from one that must finish an earlier run's work.
-    batches = len(files.list_names(spark, f"{folder}/file_log"))
-    marker = f"{folder}/published/{batches}"
-    if not files.exists(spark, marker):
-        publish_analytics(spark, history_dir, analytics_dir, scoring=scoring)
-        files.write_text(spark, marker, "")
+    publish_analytics(spark, history_dir, analytics_dir, scoring=scoring)
+    backlog.settle()
 
 
-def _log_empty_files(spark: SparkSession, folder: str, taken: list[str]) -> None:
+def _log_empty_files(spark: SparkSession, folder: str, taken: DataFrame) -> None:
     """A file without records leaves no trace in a batch, so what is still unlogged was empty."""
-    names = spark.createDataFrame(pa.table({"source_file": pa.array(taken, pa.string())}))
-    empty = names.join(file_log(spark, folder), "source_file", "anti")
+    empty = taken.join(file_log(spark, folder), "source_file", "anti")
     if not empty.isEmpty():
         nothing = F.lit(0).cast("bigint")
         verdict = {"rows_before": nothing, "rows_after": nothing, "gate_passed": F.lit(False)}

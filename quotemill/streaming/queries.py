@@ -2,18 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.session import shuffle_partitions
 from quotemill.sources import scratch, tables
 from quotemill.sources.sandbox import Sandbox
 from quotemill.streaming import aggregates, alerts, freshness, ingest, records
-
-_BATCH_BYTES_PER_TASK = 256 * 2**20
+from quotemill.streaming.runner import batch_limit
 
 
 def _arriving(spark: SparkSession, data_dir: str, table: str = "market_snapshots") -> DataFrame:
-    """A table as a stream whose batches grow with the cluster, not with the backlog."""
-    limit = _BATCH_BYTES_PER_TASK * shuffle_partitions(spark)
-    return tables.stream_table(spark, data_dir, table, maxBytesPerTrigger=limit)
+    return tables.stream_table(spark, data_dir, table, **batch_limit(spark))
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +54,8 @@ def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every move of ten percent or more from an asset's previous quote."""
-    # The table's files are in no order of fetch time, so its backlog must arrive as one batch.
-    backlog = tables.stream_table(spark, data_dir, "market_snapshots")
-    return alerts.raise_price_alerts(backlog, scratch.new_folder(spark, "alerts"))
+    folder = scratch.new_folder(spark, "alerts")
+    return alerts.raise_price_alerts(_arriving(spark, data_dir), folder)
 
 
 def stream_range_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:

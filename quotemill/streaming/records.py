@@ -17,7 +17,7 @@ from quotemill.sources.store import DatedTable
 from quotemill.streaming.runner import catch_up
 
 _QUOTE = ["id", "last_updated", "current_price", "market_cap", "total_volume"]
-_TOTALS = "coin_count bigint, total_market_cap bigint, updated_date date"
+_TOTALS = "coin_count bigint, total_market_cap bigint, batch_id bigint, updated_date date"
 
 
 def store_valid_quotes(records: DataFrame, folder: str) -> DataFrame:
@@ -43,8 +43,9 @@ def store_valid_quotes(records: DataFrame, folder: str) -> DataFrame:
 def keep_daily_totals(records: DataFrame, folder: str) -> DataFrame:
     """Keep each date's coverage and total market cap in `<folder>/totals`, and return that table.
 
-    Valid records count once if batch validation would merge them. The dates that a batch touches
-    are totalled afresh, so a batch that is replayed changes nothing.
+    Valid records count once if batch validation would merge them. A batch adds up only the records
+    that it was the first to bring, and rewrites only their dates' rows. Each row notes the last
+    batch that it includes, so a batch that is replayed changes nothing.
     """
     spark = records.sparkSession
     compared = (
@@ -57,12 +58,22 @@ def keep_daily_totals(records: DataFrame, folder: str) -> DataFrame:
     digests = compared.select(
         _digest(compared.schema).alias("digest"), "name", "market_cap", "updated_date"
     )
-    seen = DatedTable(spark, f"{folder}/seen", digests.schema)
+    seen = DatedTable(spark, f"{folder}/seen", f"batch_id bigint, {digests.schema.toDDL()}")
     totals = DatedTable(spark, f"{folder}/totals", _TOTALS)
 
-    def update(batch: DataFrame, _: int) -> None:
-        touched = _remember(batch, seen, ["digest"])
-        totals.replace_dates(daily_totals(seen.read().where(touched)))
+    def update(batch: DataFrame, batch_id: int) -> None:
+        number = F.lit(batch_id).cast("bigint")
+        touched = _remember(batch.withColumn("batch_id", number), seen, ["digest"])
+        added = daily_totals(seen.read().where(touched & (F.col("batch_id") == number)))
+        both = totals.read_for_update().where(touched).unionByName(added, allowMissingColumns=True)
+        sums = both.groupBy("updated_date").agg(
+            F.sum("coin_count").alias("coin_count"),
+            F.sum("total_market_cap").alias("total_market_cap"),
+            F.bool_or(F.isnull("batch_id")).alias("grows"),
+            F.bool_or(number.eqNullSafe(F.col("batch_id"))).alias("replayed"),
+        )
+        changed = sums.where("grows AND NOT replayed").drop("grows", "replayed")
+        totals.rewrite_dates(changed.withColumn("batch_id", number))
 
     catch_up(spark, folder, {"totals": digests.writeStream.foreachBatch(update)})
     return totals.read().select("updated_date", "coin_count", "total_market_cap")

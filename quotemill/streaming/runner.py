@@ -1,22 +1,31 @@
 """Running streaming queries until they have caught up."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-# Used unless the session says otherwise. With no record too late, state is never evicted, so it
-# belongs on disk; and merging sessions before the shuffle keeps a busy asset from filling a task.
+from quotemill.session import setting, shuffle_partitions
+
+_BATCH_BYTES_PER_TASK = 256 * 2**20
+
+# Used unless the session says otherwise: state has a row per asset, so it belongs on disk.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
+def batch_limit(spark: SparkSession, files_per_batch: int | None = None) -> dict[str, int]:
+    """File stream options by which a batch grows with the cluster, not with the backlog."""
+    if files_per_batch:
+        return {"maxFilesPerTrigger": files_per_batch}
+    return {"maxBytesPerTrigger": _BATCH_BYTES_PER_TASK * shuffle_partitions(spark)}
+
+
 def catch_up(spark: SparkSession, folder: str, writers: Mapping[str, DataStreamWriter]) -> None:
     """Run the named queries side by side over all available input; a failure stops them all.
 
@@ -24,7 +33,10 @@ def catch_up(spark: SparkSession, folder: str, writers: Mapping[str, DataStreamW
     """
     queries = []
     try:
-        with _defaults(spark, STATE_SETTINGS):
+        # A query copies the session's settings when it starts.
+        with ExitStack() as defaults:
+            for key, value in STATE_SETTINGS.items():
+                defaults.enter_context(setting(spark, key, spark.conf.get(key, value)))
             for name, writer in writers.items():
                 resumable = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}")
                 queries.append(resumable.trigger(availableNow=True).start())
@@ -33,16 +45,3 @@ def catch_up(spark: SparkSession, folder: str, writers: Mapping[str, DataStreamW
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A query copies the session's when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

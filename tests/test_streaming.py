@@ -1,6 +1,7 @@
 """Streams give the batch answer however their input is cut up and wherever they are stopped."""
 
 import json
+import math
 import os
 import random
 from unittest import mock
@@ -15,6 +16,7 @@ from quotemill.sources.state import RollingState
 from quotemill.sources.store import history_table
 from quotemill.sqltext import sql_of
 from quotemill.streaming import aggregates, alerts, freshness, ingest, queries, records
+from quotemill.streaming.runner import batch_limit
 from tests.messy import messy_tables
 from tests.support import (
     arrow_table,
@@ -50,6 +52,11 @@ class Feed:
     def history(self):
         return history_frame(self.spark, TABLES["market_history"])
 
+    def restamp(self, folder: str, seconds_apart: int):
+        """Set the modification times of a folder's files, in order of name."""
+        for number, file in enumerate(sorted((self.root / folder).iterdir())):
+            os.utime(file, (10**9 + number * seconds_apart,) * 2)
+
     def forget_last_commit(self):
         """Leave the checkpoints as if the job had died just after writing its last batch."""
         for commits in (self.root / "job/checkpoints").glob("*/commits"):
@@ -146,23 +153,59 @@ def test_each_landed_file_is_taken_once_across_stops(spark, feed, tmp_path, batc
     assert spark.read.parquet(f"{tmp_path}/analytics/avg_price").where("name = 'LONE'").count() == 1
 
 
-def test_a_file_per_batch_gives_the_first_file_each_quote(spark, feed, tmp_path):
+BATCHINGS = pytest.mark.parametrize(
+    ("files_per_batch", "seconds_apart"), [(1, -(10**7)), (2, -(10**7)), (1, 0), (None, 0)]
+)
+
+
+@BATCHINGS
+def test_the_first_file_by_name_gets_each_quote(spark, feed, files_per_batch, seconds_apart):
     deliveries = [
         [record("a", price=1), record("a", price=2)],
         [record("b", price=9), *(record(str(n), price=-1) for n in range(9))],
         [record("a", price=3), record("b", price=4)],
     ]
-    (tmp_path / "landing").mkdir()
-    for number, rows in enumerate(deliveries, start=1):
-        file = tmp_path / f"landing/{number}.json"
-        file.write_text(json.dumps(rows))
-        os.utime(file, (number * 10**7, number * 10**7))
-    folders = [str(tmp_path / name) for name in ("landing", "history", "analytics")]
-    ingest.ingest_new_files(spark, *folders, feed.job, files_per_batch=1)
+    (feed.root / "landing").mkdir()
+    for number, rows in enumerate(deliveries):
+        (feed.root / f"landing/{number}.json").write_text(json.dumps(rows))
+    feed.restamp("landing", seconds_apart)
+    folders = [str(feed.root / name) for name in ("landing", "history", "analytics")]
+    ingest.ingest_new_files(spark, *folders, feed.job, files_per_batch=files_per_batch)
+
     stored = rows_of(history_table(spark, folders[1]).read(), "id", "current_price")
     assert sorted(stored) == [("a", 1), ("a", 2), ("b", 4)]
-    verdicts = rows_of(ingest.file_log(spark, feed.job), "batch", "gate_passed")
-    assert sorted(verdicts) == [("0", True), ("1", False), ("2", True)]
+    log = sorted(rows_of(ingest.file_log(spark, feed.job), "source_file", "gate_passed", "batch"))
+    assert [passed for _, passed, _ in log] == [True, False, True]
+    assert len({batch for *_, batch in log}) == math.ceil(3 / (files_per_batch or 3))
+    assert not list(feed.root.glob("job/backlog/batch-*"))
+
+
+@BATCHINGS
+def test_alerts_follow_fetch_time(feed, files_per_batch, seconds_apart):
+    for fetch, (hour, price) in enumerate([(10, 100), (12, 120), (11, 500), (13, 60)]):
+        source = f"markets_2024-03-02_0{fetch}-00-00.json"
+        feed.deliver([record(at=f"2024-03-01T{hour}:00:00Z", price=price, source_file=source)])
+    feed.restamp("market_snapshots.parquet", seconds_apart)
+    arriving = feed.stream(**batch_limit(feed.spark, files_per_batch))
+    raised = alerts.raise_price_alerts(arriving, feed.job)
+    assert sorted(rows_of(raised, "previous_price", "current_price")) == [(100, 120), (120, 60)]
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_update_sessions", "stream_hourly_candles", "stream_daily_totals"]
+)
+def test_a_batch_leaves_other_dates_alone_and_keeps_no_state(feed, name):
+    def stored_files() -> set:
+        return set(feed.root.glob("job/*/*=*/*.parquet"))
+
+    old = record("old", at="2024-01-05T10:00:00Z")
+    feed.deliver([old, record(), record("later", at="2024-06-01T10:00:00Z")])
+    JOBS[name](feed)
+    before = stored_files()
+    feed.deliver([record(price=2), *([old] if name == "stream_daily_totals" else [])])
+    assert JOBS[name](feed).count() == 3
+    assert {file.parent.name[-10:] for file in before ^ stored_files()} == {"2024-03-01"}
+    assert not list(feed.root.glob("job/checkpoints/*/state"))
 
 
 def test_a_late_record_joins_two_sessions_at_exactly_the_gap(feed):
