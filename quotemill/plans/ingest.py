@@ -1,8 +1,10 @@
 """Jobs that clean landed files into the stored history.
 
-Each raises `QualityGateError`, before it changes any table, if too few records are valid.
+Each raises `QualityGateError`, before it changes any table, if too few records are valid. Either
+way it reports its counts and all rejected ids to `report_dir`, by default `<history_dir>_reports`.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from quotemill.quality.validation import MIN_VALID_SHARE, validate
 from quotemill.rankings.leaderboard import top_performers
 from quotemill.rankings.scoring import DEFAULT_SCORING, Scoring
 from quotemill.sources import landing, scratch
-from quotemill.sources.store import history_table, replace_table
+from quotemill.sources.store import DatedTable, history_table, replace_table
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ def process_latest(
     `ingest_new_files` is the job that takes every file exactly once.
     """
     records = landing.read_newest(spark, landing_dir)
-    return _load(records, history_table(spark, history_dir).append, report_dir, min_valid_share)
+    return _load(records, history_dir, DatedTable.append, report_dir, min_valid_share)
 
 
 def process_backfill(
@@ -50,7 +52,7 @@ def process_backfill(
 ) -> LoadCounts:
     """Replace the whole history with the valid records of all landed files, merged across files."""
     records = landing.read_landed(spark, landing_dir)
-    return _load(records, history_table(spark, history_dir).replace, report_dir, min_valid_share)
+    return _load(records, history_dir, DatedTable.replace, report_dir, min_valid_share)
 
 
 def daily_run(
@@ -83,13 +85,20 @@ def rebuild_leaderboard(
 ) -> LoadCounts:
     """Replace the history with the valid raw records, and then the leaderboard from it."""
     history = history_table(records.sparkSession, history_dir)
-    counts = _load(records, history.replace, report_dir, min_valid_share)
+    counts = _load(records, history_dir, DatedTable.replace, report_dir, min_valid_share)
     replace_table(top_performers(history.read(), scoring=scoring), f"{analytics_dir}/{LEADERBOARD}")
     return counts
 
 
 @scratch.scope()
-def _load(records: DataFrame, write, report_dir: str | None, min_valid_share: float) -> LoadCounts:
+def _load(
+    records: DataFrame,
+    history_dir: str,
+    write: Callable[[DatedTable, DataFrame], None],
+    report_dir: str | None,
+    min_valid_share: float,
+) -> LoadCounts:
+    report_dir = report_dir or f"{history_dir.rstrip('/')}_reports"
     result = validate(records, min_valid_share=min_valid_share, report_dir=report_dir)
-    write(result.valid)
+    write(history_table(records.sparkSession, history_dir), result.valid)
     return LoadCounts(result.rows_before, result.rows_after)

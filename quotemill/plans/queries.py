@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.operators.skew import spread_join
+from quotemill.operators.slicing import numbered
 from quotemill.plans import ingest, maintenance, publish
 from quotemill.plans.averages import RunningAverages
 from quotemill.plans.latest_quotes import LatestQuotes
-from quotemill.sources import scratch, tables
+from quotemill.sources import reports, scratch, tables
 from quotemill.sources.sandbox import Sandbox
 
 
@@ -13,9 +15,8 @@ def process_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after the newest landed file is cleaned and appended to it."""
     box = Sandbox.of(spark, data_dir)
     history = box.restore_history()
-    ingest.process_latest(
-        spark, box.restore_landing(), history.path, report_dir=box.path("reports")
-    )
+    report_dir = reports.query_folder(spark, "process_latest")
+    ingest.process_latest(spark, box.restore_landing(), history.path, report_dir=report_dir)
     return history.read()
 
 
@@ -23,9 +24,8 @@ def process_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as rebuilt from all landed files."""
     box = Sandbox.of(spark, data_dir)
     history = box.empty_history()
-    ingest.process_backfill(
-        spark, box.restore_landing(), history.path, report_dir=box.path("reports")
-    )
+    report_dir = reports.query_folder(spark, "process_backfill")
+    ingest.process_backfill(spark, box.restore_landing(), history.path, report_dir=report_dir)
     return history.read()
 
 
@@ -40,7 +40,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published leaderboard after one whole daily run."""
     box = Sandbox.of(spark, data_dir)
     folders = box.restore_landing(), box.restore_history().path, box.path("analytics")
-    ingest.daily_run(spark, *folders, report_dir=box.path("reports"))
+    ingest.daily_run(spark, *folders, report_dir=reports.query_folder(spark, "daily_run"))
     return spark.read.parquet(box.path(f"analytics/{publish.LEADERBOARD}"))
 
 
@@ -48,7 +48,9 @@ def raw_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published leaderboard of a history that is rebuilt from all raw records."""
     box = Sandbox.of(spark, data_dir)
     records = tables.snapshots(spark, data_dir)
-    ingest.rebuild_leaderboard(records, box.path("history"), box.path("analytics"))
+    folders = box.path("history"), box.path("analytics")
+    report_dir = reports.query_folder(spark, "raw_to_leaderboard")
+    ingest.rebuild_leaderboard(records, *folders, report_dir=report_dir)
     return spark.read.parquet(box.path(f"analytics/{publish.LEADERBOARD}"))
 
 
@@ -57,8 +59,10 @@ def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     history = Sandbox.of(spark, data_dir).restore_history()
     changes = maintenance.upsert_history(tables.snapshots(spark, data_dir), history.path)
     figures = ["updated_date", "current_price", "market_cap", "total_volume"]
-    merged = history.read().select(*maintenance.QUOTE_KEY, *figures)
-    return merged.join(changes, maintenance.QUOTE_KEY, "left").fillna({"action": "kept"})
+    # Null and resent keys are hot, and only their places in the files tell such rows apart.
+    stored = numbered(history.read())
+    merged = spread_join(stored, changes, maintenance.QUOTE_KEY, ["_row"], "left")
+    return merged.select(*maintenance.QUOTE_KEY, *figures, "action").fillna({"action": "kept"})
 
 
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

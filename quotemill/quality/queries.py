@@ -3,10 +3,10 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.quality import file_reports, prepare, record_reports, rules, validation
-from quotemill.sources import scratch, tables
-from quotemill.sources.store import read_or_empty, replace_table
+from quotemill.sources import reports, tables
 
 logger = logging.getLogger(__name__)
 
@@ -71,6 +71,8 @@ def filter_numeric_auto(spark: SparkSession, data_dir: str) -> DataFrame:
     records = tables.snapshots(spark, data_dir)
     picked = rules.level_columns(records.schema)
     logger.info("level columns: %s", ", ".join(picked))
+    listed = spark.range(1, numPartitions=1).select(F.explode(F.lit(picked)).alias("column_name"))
+    reports.write(reports.query_folder(spark, "filter_numeric_auto"), level_columns=listed)
     return records.where(rules.non_negative(picked)).select(*_RECORD, *picked)
 
 
@@ -83,7 +85,8 @@ def dedup_ignoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, merged and valid observations; fails if the quality gate does."""
     records = tables.snapshots(spark, data_dir)
-    return validation.validate(records, report_dir=scratch.new_folder(spark, "reports")).valid
+    report_dir = reports.query_folder(spark, "validate_snapshots")
+    return validation.validate(records, report_dir=report_dir).valid
 
 
 def quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +108,8 @@ def rejected_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every invalid raw record with its reason, and list the quarantine."""
     rejects = rules.rejected(tables.snapshots(spark, data_dir))
-    quarantine = scratch.new_folder(spark, "quarantine")
-    replace_table(rejects, quarantine)
-    return read_or_empty(spark, quarantine, rejects.schema).select(
+    stored = reports.write(reports.query_folder(spark, "rejected_records"), quarantine=rejects)
+    return stored["quarantine"].select(
         *_RECORD, "current_price", "market_cap", "total_volume", "reason", "failed_column"
     )
 

@@ -11,23 +11,24 @@ from quotemill.functions.times import is_unreadable
 from quotemill.operators.groups import dedup_ignoring
 from quotemill.quality import prepare, rules
 from quotemill.schema import PROVIDER_RECORD
+from quotemill.sources import reports
 from quotemill.sources.scratch import materialize
-from quotemill.sources.store import replace_table
 
 logger = logging.getLogger(__name__)
 
 # The gate opens only if strictly more than this share of the merged records is valid.
 MIN_VALID_SHARE = 0.1
 
-_LOGGED_IDS = 50
-
 
 class QualityGateError(RuntimeError):
-    """Too few records are valid for the input to be trusted."""
+    """Too few records are valid for the input to be trusted. It has all the `rejected_ids`."""
 
-    def __init__(self, rows_before: int, rows_after: int):
+    def __init__(self, rows_before: int, rows_after: int, rejected_ids: DataFrame | None = None):
         super().__init__(rows_before, rows_after)
-        self.rows_before, self.rows_after = rows_before, rows_after
+        self.rows_before, self.rows_after, self.rejected_ids = rows_before, rows_after, rejected_ids
+
+    def __reduce__(self):
+        return type(self), self.args
 
     def __str__(self) -> str:
         return f"quality gate failed: {self.rows_after} of {self.rows_before} records are valid"
@@ -97,24 +98,23 @@ def validate(
 ) -> Validation:
     """Clean raw records, or raise `QualityGateError` if too few are valid or there are none.
 
-    The records are read and merged once. The counts are logged. The ids left without a valid row
-    are written to `<report_dir>/rejected_ids`; without a folder, or if the gate fails, the first of
-    them are logged instead.
+    The records are read and merged once. The result and the error both carry the counts and all ids
+    left without a valid row. With a `report_dir`, these are also stored there as the reports
+    `counts` and `rejected_ids`, whether or not the gate opens.
     """
     merged = materialize(merge_repeats(records))
-    counts = gate_counts(merged, min_valid_share=min_valid_share).first()
-    rejected_ids = ids_without(merged, F.col("is_valid"))
-
+    report = {
+        "counts": gate_counts(merged, min_valid_share=min_valid_share),
+        "rejected_ids": ids_without(merged, F.col("is_valid")),
+    }
+    if report_dir:
+        report = reports.write(report_dir, **report)
+        logger.info("the counts and the ids left without a valid row are in %s", report_dir)
+    counts, rejected_ids = report["counts"].first(), report["rejected_ids"]
     logger.info("%d rows before validation, %d after", counts.rows_before, counts.rows_after)
-    if report_dir and counts.gate_passed:
-        replace_table(rejected_ids, f"{report_dir}/rejected_ids")
-        logger.info("ids left without a valid row are in %s/rejected_ids", report_dir)
-    elif logger.isEnabledFor(logging.INFO):
-        first_ids = [row.id for row in rejected_ids.orderBy("id").take(_LOGGED_IDS)]
-        logger.info("ids left without a valid row (up to %d): %s", _LOGGED_IDS, first_ids)
 
     if not counts.gate_passed:
-        raise QualityGateError(counts.rows_before, counts.rows_after)
+        raise QualityGateError(counts.rows_before, counts.rows_after, rejected_ids)
     valid = prepare.history_columns(merged.where("is_valid"))
     return Validation(valid, rejected_ids, counts.rows_before, counts.rows_after)
 

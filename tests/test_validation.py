@@ -9,6 +9,7 @@ from quotemill.market.coverage import daily_totals
 from quotemill.quality import prepare, rules, validation
 from quotemill.rankings import leaderboard, observations
 from quotemill.schema import HISTORY, SNAPSHOTS
+from quotemill.sources import reports
 from tests.support import assert_same_rows, day, record, records_frame, rows_of, utc
 
 
@@ -84,7 +85,7 @@ def test_gate_fails_at_a_tenth_with_both_counts(spark, tmp_path, valid, total):
     with pytest.raises(validation.QualityGateError, match=f"{valid} of {total}") as failure:
         validation.validate(some_valid(spark, valid, total), report_dir=str(tmp_path))
     assert (failure.value.rows_before, failure.value.rows_after) == (total, valid)
-    assert not list(tmp_path.iterdir())
+    assert failure.value.rejected_ids.count() == total - valid
 
 
 def test_gate_threshold_is_a_parameter(spark):
@@ -96,9 +97,12 @@ def test_gate_threshold_is_a_parameter(spark):
 def test_counts_and_ids_are_reported(spark, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "quotemill"):
         validation.validate(some_valid(spark, 2, 4))
-    assert "4 rows before validation, 2 after" in caplog.text and "['2', '3']" in caplog.text
-    validation.validate(some_valid(spark, 2, 4), report_dir=str(tmp_path))
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/rejected_ids"), [("2",), ("3",)])
+    assert "4 rows before validation, 2 after" in caplog.text
+    for total in (9, 4):
+        validation.validate(some_valid(spark, 2, total), report_dir=str(tmp_path))
+    counts = reports.latest(spark, str(tmp_path), "counts")
+    assert rows_of(counts, "rows_before", "rows_after") == [(4, 2)]
+    assert_same_rows(reports.latest(spark, str(tmp_path), "rejected_ids"), [("2",), ("3",)])
 
 
 def test_nan_is_not_negative_but_is_missing(spark):
