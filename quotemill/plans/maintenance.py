@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import fetch_time
@@ -19,6 +19,9 @@ QUOTE_KEY = ["id", "last_updated"]
 # Of several records of one quote, the one that is greatest on these columns, in turn, wins.
 _PRECEDENCE = ["fetched", "current_price", "market_cap", "total_volume", "updated_date"]
 
+# A date is in few files if it has at most one per so many rows, and one more.
+_FILE_ROWS = 100_000
+
 
 def upsert_history(records: DataFrame, history_dir: str) -> DataFrame:
     """Merge raw records into the history, so that revisions replace the quotes that they revise.
@@ -59,24 +62,32 @@ def compact_history(
 ) -> DataFrame:
     """Rewrite the history, or some `dates` of it, without exact copies and in few files per date.
 
-    Returns each date's rows before and after, and the number of files that now hold it.
+    A date that is compact already is left alone. Returns each date's rows before and after, and the
+    number of files that now hold it.
     """
     history = history_table(spark, history_dir)
     chosen = F.lit(True) if dates is None else history.on_dates({day and str(day) for day in dates})
     stored = history.read_for_update().where(chosen)
-    before = materialize(stored.groupBy("updated_date").agg(F.count("*").alias("rows_before")))
-    history.rewrite_dates(stored.distinct())
-
-    after = (
-        history.read()
-        .select("updated_date", "_metadata.file_path")
-        .where(chosen)
-        .groupBy("updated_date")
-        .agg(F.count("*").alias("rows_after"), F.count_distinct("file_path").alias("files_after"))
-    )
-    removed = (F.col("rows_before") - F.col("rows_after")).alias("rows_removed")
-    same_date = before["updated_date"].eqNullSafe(after["updated_date"])
-    report = before.join(after, same_date).drop(after["updated_date"])
-    return materialize(
-        report.select("updated_date", "rows_before", "rows_after", removed, "files_after")
+    # Rows with distinct hashes are distinct, and a chance collision only costs a needless rewrite.
+    hashes = F.count_distinct(F.xxhash64(*HISTORY.names)).alias("hashes")
+    before = materialize(_layout(stored, hashes))
+    untidy = (F.col("hashes") < F.col("rows")) | ((F.col("files") - 1) * _FILE_ROWS > F.col("rows"))
+    if rewritten := history.dates_of(before.where(untidy)):
+        history.rewrite_dates(stored.where(history.on_dates(rewritten)).distinct())
+
+    after = _layout(history.read().where(chosen)).toDF("date", "rows_after", "files_after")
+    report = before.join(after, F.equal_null("updated_date", "date")).select(
+        "updated_date",
+        F.col("rows").alias("rows_before"),
+        "rows_after",
+        (F.col("rows") - F.col("rows_after")).alias("rows_removed"),
+        "files_after",
     )
+    return materialize(report)
+
+
+def _layout(stored: DataFrame, *extra: Column) -> DataFrame:
+    """The `rows` and `files` of each date."""
+    opens_file = F.col("_metadata.row_index") == 0
+    by_date = stored.withColumn("opens_file", opens_file).groupBy("updated_date")
+    return by_date.agg(F.count("*").alias("rows"), F.count_if("opens_file").alias("files"), *extra)

@@ -9,6 +9,7 @@ from quotemill.plans import ingest, maintenance, publish, queries
 from quotemill.plans.averages import RunningAverages
 from quotemill.plans.latest_quotes import LatestQuotes
 from quotemill.quality.validation import QualityGateError
+from quotemill.sources import reports
 from quotemill.sources.store import DatedTable, history_table
 from tests.messy import messy_tables
 from tests.support import (
@@ -59,14 +60,26 @@ def test_only_the_newest_finished_file_is_appended_and_a_rerun_repeats_it(spark,
 
 
 @pytest.mark.parametrize("newest", [None, [record(price=-1)]])
-def test_a_failed_gate_changes_nothing(spark, tmp_path, history, land, newest):
+def test_a_failed_gate_leaves_nothing_but_its_report(spark, tmp_path, history, land, newest):
     land("1.json", [record()])
     folder, before = land("2.json", newest), contents(tmp_path)
     with pytest.raises(QualityGateError):
         ingest.daily_run(
             spark, folder, history.path, f"{tmp_path}/out", report_dir=f"{tmp_path}/log"
         )
-    assert contents(tmp_path) == before
+    after = contents(tmp_path).items()
+    assert {path: at for path, at in after if not path.is_relative_to(tmp_path / "log")} == before
+
+
+@pytest.mark.parametrize(("valid", "status"), [(20, 0), (1, cli.GATE_FAILED)])
+def test_every_rejected_id_is_reported_by_default(spark, history, land, valid, status):
+    rejected = [record(f"bad {n}", price=-1) for n in range(80)]
+    folder = land("1.json", rejected + [record(str(n)) for n in range(valid)])
+    assert cli.main(["process-latest", folder, history.path]) == status
+    ids = reports.latest(spark, f"{history.path}_reports", "rejected_ids")
+    assert_same_rows(ids, [(row["id"],) for row in rejected])
+    counts = reports.latest(spark, f"{history.path}_reports", "counts")
+    assert rows_of(counts, "rows_before", "rows_after") == [(80 + valid, valid)]
 
 
 def test_a_backfill_replaces_everything_and_merges_copies(spark, history, land):
@@ -143,13 +156,15 @@ def test_compaction_removes_exactly_the_copies(spark, tmp_path):
     assert_same_rows(queries.history_compaction(spark, data_dir), run_sql(data_dir, expected))
 
 
-def test_compaction_of_chosen_dates_leaves_the_others(spark, history):
+def test_compaction_leaves_unchosen_and_compact_dates_alone(spark, tmp_path, history):
     first = day("2024-03-01")
     history.append(history_frame(spark, [observation("a"), *[observation("a", None)] * 2]))
     assert rows_of(maintenance.compact_history(spark, history.path, dates=[first])) == [
         (first, 4, 2, 2, 1)
     ]
+    compact = contents(tmp_path / f"history/updated_date={first}")
     again = maintenance.compact_history(spark, history.path)
+    assert contents(tmp_path / f"history/updated_date={first}") == compact
     assert_same_rows(again, [(first, 2, 2, 0, 1), (None, 2, 1, 1, 1)])
 
 
