@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.skew import groups_fit, groups_sort_well
-from quotemill.operators.slicing import Slicing, numbered, value_order
+from quotemill.operators.slicing import Slicing, numbered, slice_sizes, value_order
 from quotemill.sources.scratch import materialize
 
 
@@ -53,9 +53,11 @@ class Ranker:
             return ranked.orderBy(*self.within, last) if ordered else ranked
 
         ranked = table = numbered(self.rows)
-        for rank in ranks:
-            slicing = Slicing.of(table, rank.value, rank.descending)
-            placed = slicing.place(ranked, self.within, ordered=ordered and rank is ranks[-1])
+        slicings = Slicing.of(table, *((rank.value, rank.descending) for rank in ranks))
+        all_sizes = [None] * len(ranks) if self.within else slice_sizes(slicings)
+        for rank, slicing, sizes in zip(ranks, slicings, all_sizes):
+            is_last = rank is ranks[-1]
+            placed = slicing.place(ranked, self.within, ordered=ordered and is_last, sizes=sizes)
             place = (F.col("_ahead") + 1).cast("int").alias(rank.name)
             ranked = placed.select(*ranked.columns, place)
         return ranked.drop("_row")
@@ -90,7 +92,7 @@ def cumulative_counts(
         placed = histogram.select("*", ahead, F.sum("rows_equal").over(whole))
     else:
         table = numbered(histogram)
-        slicing = Slicing.of(table, value, descending)
+        (slicing,) = Slicing.of(table, (value, descending))
         placed = slicing.place(table, within, weight="rows_equal").drop("_row")
     return placed.toDF(*histogram.columns, "rows_ahead", "rows_total")
 

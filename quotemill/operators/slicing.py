@@ -50,12 +50,17 @@ class Slicing:
     parts: list[int]
 
     @classmethod
-    def of(cls, table: DataFrame, value: str, descending: bool) -> "Slicing":
-        """Choose the slices of a column of a `numbered` table."""
+    def of(cls, table: DataFrame, *orders: tuple[str, bool]) -> list["Slicing"]:
+        """Slice each (column, descending) of a `numbered` table, all from one sample."""
         count = min(_SLICES_PER_TASK * shuffle_partitions(table.sparkSession), _MAX_SLICES)
         shares = [step / count for step in range(1, count)]
         sample = table.sample(min(1.0, _SAMPLES_PER_SLICE * count / max(table.count(), 1)), seed=0)
-        cuts = Counter(sample.approxQuantile(value, shares, 0.25 / count))
+        quantiles = sample.approxQuantile([value for value, _ in orders], shares, 0.25 / count)
+        all_cuts = map(Counter, quantiles)
+        return [cls._at(cuts, count, table, *order) for cuts, order in zip(all_cuts, orders)]
+
+    @classmethod
+    def _at(cls, cuts: Counter, count: int, table: DataFrame, value: str, descending: bool):
         parts_from = dict.fromkeys(cuts, 1)
         for cut, times in cuts.items():
             if times > 1 and _stands_for_one_value(cut, table.schema[value].dataType):
@@ -82,11 +87,13 @@ class Slicing:
         within: Sequence[str],
         weight: str | None = None,
         ordered: bool = False,
+        sizes: dict[int, int] | None = None,
     ) -> DataFrame:
         """Add the number of rows `_ahead` of each row in its group, and the group's `_total`.
 
         `rows` are those of the table, possibly with more columns. With a `weight` column, its sums
-        replace the numbers of rows, and a group's values must be distinct.
+        replace the numbers of rows, and a group's values must be distinct. A single group needs
+        its `slice_sizes`, which are counted here unless they are given.
         """
         cell, by_value = [*within, "_slice", "_part"], value_order(self.value, self.descending)
         size = (F.sum(weight) if weight else F.count("*")).alias("_size")
@@ -101,7 +108,7 @@ class Slicing:
             offset, total = F.first("_offset").over(window), F.first("_total").over(window)
             in_cell = F.rank().over(window) - 2
         else:
-            offset, total = _constant_offsets(dict(counted.groupBy("_slice").agg(size).collect()))
+            offset, total = _constant_offsets(sizes or slice_sizes([self], weight)[0])
             in_cell = F.rank().over(window) - 1
         if weight:
             in_cell = F.sum(weight).over(window) - F.col(weight)
@@ -118,6 +125,18 @@ class Slicing:
         return placed.select(*rows.columns, "_ahead", "_total")
 
 
+def slice_sizes(slicings: Sequence[Slicing], weight: str | None = None) -> list[dict[int, int]]:
+    """The rows, or their weight, in each slice of several slicings of one table, in one pass."""
+    rows, names = slicings[0].table, [f"_slice_{at}" for at in range(len(slicings))]
+    for slicing, name in zip(slicings, names):
+        rows = slicing.assign(rows).withColumnRenamed("_slice", name)
+    slices = rows.select(F.posexplode(F.array(*names)), weight or F.lit(1)).toDF("of", "at", "size")
+    sizes = [{} for _ in slicings]
+    for of, at, size in slices.groupBy("of", "at").sum("size").collect():
+        sizes[of][at] = size
+    return sizes
+
+
 def _offsets(cell_sizes: DataFrame, within: Sequence[str]) -> DataFrame:
     """Each cell's `_offset` in its group, and the group's `_total`."""
     group = Window.partitionBy(*within).orderBy("_slice")

@@ -60,7 +60,8 @@ def test_integers_that_are_equal_as_doubles_rank_apart(spark, split_groups):
 def test_exact_copies_are_spread_over_cells(spark, common):
     value = F.when(F.col("id") % 3 == 0, F.lit(common)).otherwise(F.sqrt("id"))
     table = slicing.numbered(materialize(spark.range(30_000).select(value.alias("v"))))
-    sizes = slicing.Slicing.of(table, "v", True).assign(table).groupBy("_slice", "_part").count()
+    (sliced,) = slicing.Slicing.of(table, ("v", True))
+    sizes = sliced.assign(table).groupBy("_slice", "_part").count()
     assert sizes.agg(F.max("count")).first()[0] < 30_000 / 16
 
 
