@@ -7,6 +7,7 @@ Scheme", 1990), with the counts frozen after training. Texts are read whole, in
 A gram, which is a context and the byte after it, is one integer: its bytes behind a leading 1.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,7 @@ ship_with_tasks(__name__)
 UNDETERMINED = "und"
 
 _HIGHEST_ORDER = 6
+_BYTES_AT_ONCE = 4 << 20
 
 
 class ContextTree:
@@ -69,16 +71,16 @@ class LanguageModel:
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bits that each language (row) needs for each text (column), and the texts' bytes."""
-        grams, bounds = _grams(texts, self.order)
-        encoded, sizes = pa.array(grams).dictionary_encode(), np.diff(bounds)
-        # In ascending order, the distinct grams are searched for much faster.
-        distinct, place = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-        codes = encoded.indices.to_numpy().astype(np.intp)
         lengths = np.zeros((len(self.trees), len(texts)))
-        for row, tree in zip(lengths, self.trees.values()):
-            bits = tree.bits(distinct)[place][codes]
-            row[sizes > 0] = np.add.reduceat(bits, bounds[:-1][sizes > 0])
-        return lengths, sizes
+        for grams, bounds in _grams(texts, self.order):
+            encoded, present = pa.array(grams).dictionary_encode(), np.diff(bounds) > 0
+            # In ascending order, the distinct grams are searched for much faster.
+            distinct, place = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+            codes = encoded.indices.to_numpy().astype(np.intp)
+            for row, tree in zip(lengths, self.trees.values()):
+                bits = tree.bits(distinct)[place][codes]
+                row[present] += np.add.reduceat(bits, bounds[:-1][present])
+        return lengths, pc.binary_length(texts).to_numpy()
 
 
 @scratch.scope()
@@ -168,12 +170,14 @@ def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
     """Tasks count the longest gram at each byte, and the shorter ones are summed from those."""
 
     def count(batch: pa.RecordBatch) -> list:
-        languages, parts = pc.unique(batch["lang"]), []
-        for language in languages:
-            grams, _ = _grams(batch["text"].filter(pc.equal(batch["lang"], language)), order)
-            parts.append(pc.value_counts(grams))
-        owner = np.repeat(np.arange(len(parts)), [len(part) for part in parts])
-        return [languages.take(owner), *pa.concat_arrays(parts).flatten()]
+        parts = [
+            (language.as_py(), pc.value_counts(grams))
+            for language in pc.unique(batch["lang"])
+            for grams, _ in _grams(batch["text"].filter(pc.equal(batch["lang"], language)), order)
+        ]
+        languages, counts = zip(*parts)
+        owner = np.repeat(np.arange(len(parts)), list(map(len, counts)))
+        return [pa.array(languages).take(owner), *pa.concat_arrays(counts).flatten()]
 
     def summed(counts: DataFrame) -> DataFrame:
         return counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
@@ -184,15 +188,20 @@ def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:
     return summed(suffixes.withColumn("gram", F.col("gram") % F.col("lead") + F.col("lead")))
 
 
-def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The longest gram that ends at each byte, within its own text, and the texts' bounds."""
+def _grams(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The longest gram that ends at each byte within its own text, a slice of bytes at a time.
+
+    Each slice comes with the texts' bounds in it.
+    """
     data, bounds = flatten(pc.utf8_lower(texts))
     eight_bytes = np.ndarray(len(data), ">i8", np.pad(data, (7, 1)), strides=(1,))
-    grams = _last_bytes(eight_bytes, order + 1)
-    for size in range(1, order + 1):
-        early = (bounds[:-1] + size - 1)[np.diff(bounds) >= size]
-        grams[early] = _last_bytes(grams[early], size)
-    return grams, bounds
+    for first in range(0, len(data) + 1, _BYTES_AT_ONCE):
+        grams = _last_bytes(eight_bytes[first : first + _BYTES_AT_ONCE], order + 1)
+        for size in range(1, order + 1):
+            early = (bounds[:-1] + size - 1 - first)[np.diff(bounds) >= size]
+            early = early[(early >= 0) & (early < len(grams))]
+            grams[early] = _last_bytes(grams[early], size)
+        yield grams, np.clip(bounds - first, 0, len(grams))
 
 
 def _last_bytes(grams: np.ndarray, size: int) -> np.ndarray:

@@ -34,6 +34,9 @@ ship_with_tasks(__name__)
 # `windows` consecutive windows from word `first` on, with one `anchor`, and a `name` for them all.
 _STRETCHES = "key long, id long, anchor long, name long, first int, windows int"
 
+# An anchor depends on its window alone, so a long text can be worked on in overlapping runs.
+_WINDOWS_AT_ONCE = 1 << 15
+
 
 def remove_repeats(
     docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text"
@@ -152,6 +155,12 @@ def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
 
     The top byte of an anchor is the symbol's size, so the greatest anchor is the longest symbol.
     """
+    starts = range(0, len(words) + 1, _WINDOWS_AT_ONCE)
+    runs = (words[at : at + _WINDOWS_AT_ONCE + window - 1] for at in starts)
+    return np.concatenate([_greatest_symbols(run, window)[:_WINDOWS_AT_ONCE] for run in runs])
+
+
+def _greatest_symbols(words: np.ndarray, window: int) -> np.ndarray:
     # Row k has, at position i, the best symbol for all of the 2**k windows from i on.
     best = np.zeros((window.bit_length(), len(words)), np.uint64)
     best[0] = words >> 8
@@ -165,7 +174,7 @@ def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
         half, below = 1 << (row - 1), best[row - 1]
         np.maximum(below, best[row], out=below)
         np.maximum(below[half:], best[row, :-half], out=below[half:])
-    return best[0]
+    return best[0].copy()
 
 
 def _recompress(words: np.ndarray, window: int) -> Iterator[_Symbols]:

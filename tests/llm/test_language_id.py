@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
+from quotemill.llm import language_id
 from quotemill.llm.language_id import identify_languages, keep_identified, train_languages
 from tests.llm.support import ODD_ROWS, bag, prose, table, with_clashes
 
@@ -47,7 +48,8 @@ def model(spark):
 
 
 @pytest.mark.parametrize("order", [0, 2, 6])
-def test_code_lengths_are_those_of_the_textbook(spark, order):
+def test_code_lengths_are_those_of_the_textbook(spark, monkeypatch, order):
+    monkeypatch.setattr(language_id, "_BYTES_AT_ONCE", 13)
     trained = train_languages(table(spark, SAMPLES, LABELLED), order=order)
     texts = ["the garden", "", "t", "Die Kinder täten nichts", "zzz 日本", SAMPLES[0][0]]
     lengths, _ = trained.code_lengths(pa.array(texts))
