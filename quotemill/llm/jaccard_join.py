@@ -6,17 +6,17 @@ prefixes. Prefixes that are `m - 1` tokens longer must share `m` tokens. Each do
 Filtering?", 2012), and a pair is verified only if it has the smaller `m` of matches.
 
 1. Long prefixes in hash order clear the documents that have too few matches with anything at all.
-2. Of the others, equal sets become one, and tokens are ordered by the number of sets that have them.
-3. Each set is tried against the most central set of each of its prefix tokens. That joins a crowd of
-   near copies with about one comparison per member.
+2. Of the others, equal sets become one class, and tokens are ordered rarest first.
+3. Each set is tried against the most central set of each of its prefix tokens. That joins a crowd
+   of near copies with about one comparison per member.
 4. All remaining candidates are tried, which are only those whose groups still differ.
 
-No link is lost, but a link between sets that are already in one group is not looked for. Shingles
-are compared by 64-bit names.
+So grouping loses no link, but does not look for one between sets that are in one group already.
+`similar_pairs` leaves out step 3, and lists them all. Shingles are compared by 64-bit names.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -90,22 +90,48 @@ def drop_near_copies(
     return corpus.without(_components(corpus.texts, rule).where("NOT kept"))
 
 
+def similar_pairs(
+    docs: DataFrame, rule: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets (`class_a`, `class_b`), and the classes' members.
+
+    The members (`doc_id`, `class_id`) include every document that has a link or an exact copy of
+    its set. Rows are read as by `group_near_copies`, which is the one to use on large crowds of
+    near copies: their links grow with the square of their number.
+    """
+    texts = Corpus.of(docs, id_col, text_col).texts
+    _, members, sets = _classes(texts, rule)
+    lists, links = _prefix_index(sets, rule)
+    pairs = links(_across_groups(lists.withColumn("group", F.col("key")), rule))
+    named = members.join(texts, "key").select(F.col("id").alias("doc_id"), "class_id")
+    return pairs.toDF("class_a", "class_b"), named
+
+
 @materialized
 def _components(texts: DataFrame, rule: Similarity) -> DataFrame:
+    loners, members, sets = _classes(texts, rule)
+    groups = _groups(sets, rule).toDF("class_id", "group")
+    placed = (
+        spread_join(members, groups, ["class_id"], ["key"], "left")
+        .unionByName(loners, allowMissingColumns=True)
+        .select("key", "size", F.coalesce("group", "class_id", "key").alias("group"))
+    )
+    return _name_groups(materialize(placed.join(texts.select("key", "id"), "key")))
+
+
+def _classes(texts: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents that link with nothing, the others with their `class_id`, and its set."""
     cleared = materialize(_cleared(texts, rule))
     others = materialize(_shingle_sets(texts.join(cleared, "key", "anti"), rule))
+    loners = cleared.union(others.where("size = 0").select("key", "size"))
     suspects = others.where("size > 0")
     classes = materialize(
-        suspects.groupBy("digest").agg(F.min("key").alias("key"), F.count("*").alias("count"))
+        suspects.groupBy("digest").agg(F.min("key").alias("class_id"), F.count("*").alias("count"))
     )
-    sets = materialize(suspects.join(classes, "key", "semi").select("key", "size", "tokens"))
-
-    grouped = _with_group(classes, _groups(sets, rule)).select("digest", "group")
-    members = suspects.select("key", "size", "digest")
-    members = spread_join(members, grouped, ["digest"], ["key"], loads=classes).drop("digest")
-    loners = cleared.union(others.where("size = 0").select("key", "size"))
-    placed = members.unionByName(loners.withColumn("group", F.col("key")))
-    return _name_groups(materialize(placed.join(texts.select("key", "id"), "key")))
+    members = spread_join(suspects, classes, ["digest"], ["key"], loads=classes)
+    leaders = classes.select(F.col("class_id").alias("key"))
+    sets = materialize(suspects.join(leaders, "key", "semi").drop("digest"))
+    return loners, materialize(members.select("key", "size", "class_id")), sets
 
 
 def _cleared(texts: DataFrame, rule: Similarity) -> DataFrame:
@@ -155,6 +181,17 @@ def _sorted_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 def _groups(sets: DataFrame, rule: Similarity) -> DataFrame:
     """The connected components of the links between distinct sets."""
+    lists, links = _prefix_index(sets, rule)
+    near_hub = _may_open(rule, F.col("hub.size"), F.col("hub.rest"))
+    spokes = lists.where(near_hub & (F.col("key") != F.col("hub.key"))).select("key", "hub.key")
+    groups = connected_components(links(_ordered(spokes)))
+    labelled = lists.join(groups.toDF("key", "group"), "key", "left")
+    across = links(_across_groups(labelled.withColumn("group", F.coalesce("group", "key")), rule))
+    return groups if across.isEmpty() else connected_components(groups.union(across))
+
+
+def _prefix_index(sets: DataFrame, rule: Similarity) -> tuple[DataFrame, Callable]:
+    """The sets of each token at which a link could open, and a filter of candidates for links."""
     entries = adaptive_prefixes(sets, rule)
     prefixes = materialize(
         entries.groupBy("key", "matches").agg(F.collect_list("token").alias("tokens"))
@@ -167,12 +204,7 @@ def _groups(sets: DataFrame, rule: Similarity) -> DataFrame:
         linked = common >= rule.overlap(F.col("first.size"), F.col("second.size"))
         return _pairs_where(promising, sets, linked)
 
-    lists = _with_hubs(entries.where("level <= 1").select("token", "key", "size", "rest"))
-    near_hub = _may_open(rule, F.col("hub.size"), F.col("hub.rest"))
-    spokes = lists.where(near_hub & (F.col("key") != F.col("hub.key"))).select("key", "hub.key")
-    groups = connected_components(links(_ordered(spokes)))
-    across = links(_across_groups(_with_group(lists, groups), rule))
-    return groups if across.isEmpty() else connected_components(groups.union(across))
+    return _with_hubs(entries.where("level <= 1").select("token", "key", "size", "rest")), links
 
 
 @materialized
@@ -260,11 +292,6 @@ def _pairs_where(pairs: DataFrame, details: DataFrame, condition: Column) -> Dat
     return joined.where(condition).select("a", "b")
 
 
-def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    joined = rows.join(groups.toDF("key", "group"), "key", "left")
-    return joined.withColumn("group", F.coalesce("group", "key"))
-
-
 def _name_groups(members: DataFrame) -> DataFrame:
     groups = materialize(
         members.groupBy("group").agg(

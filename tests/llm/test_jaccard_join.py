@@ -11,20 +11,21 @@ from quotemill.llm.jaccard_join import (
     adaptive_prefixes,
     drop_near_copies,
     group_near_copies,
+    similar_pairs,
 )
 from tests.llm.support import ODD_ROWS, bag, prose, table, with_clashes
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "component_size", "kept")
 
 
-def brute_force(rows, rule: Similarity = Similarity()) -> Counter:
-    def shingles(text):
-        words = (text or "").encode().lower().split()
-        starts = range(max(len(words) - rule.shingle_words + 1, bool(words)))
-        return {tuple(words[at : at + rule.shingle_words]) for at in starts}
+def shingles(text: str | None, width: int) -> set:
+    words = (text or "").encode().lower().split()
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
+
 
+def brute_force(rows, rule: Similarity = Similarity()) -> Counter:
     rows = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0))
-    sets, group = [shingles(text) for _, text in rows], list(range(len(rows)))
+    sets, group = [shingles(text, rule.shingle_words) for _, text in rows], list(range(len(rows)))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if a and group[i] != group[j] and 100 * len(a & b) >= rule.percent * len(a | b):
             low, high = sorted([group[i], group[j]])
@@ -66,6 +67,20 @@ def test_drifting_copies_match_brute_force(spark, rule, words, vocabulary):
     assert bag(group_near_copies(table(spark, rows), rule), *COLUMNS) == expected
 
 
+def test_all_links_can_be_listed(spark):
+    rows = [(at, prose(at % 280, 12, 24)) for at in range(300)]
+    sets = [shingles(text, 1) for _, text in rows]
+    expected = {
+        (i, j)
+        for (i, a), (j, b) in combinations(enumerate(sets), 2)
+        if 100 * len(a & b) >= 60 * len(a | b)
+    }
+    pairs, members = similar_pairs(table(spark, rows), Similarity(1, 60))
+    links, classes = {frozenset(pair) for pair in pairs.collect()}, sorted(members.collect())
+    found = {(i, j) for (i, a), (j, b) in combinations(classes, 2) if a == b or {a, b} in links}
+    assert len(expected) > 100 and found == expected
+
+
 def test_a_crowd_of_near_copies_needs_few_comparisons(spark):
     rng, base = random.Random(0), prose(0, 150)
     rows = [(at, edited(rng, base, at % 6, 10**9)) for at in range(900)]
