@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm import packing, token_files, warc
-from quotemill.llm.corpus import read_table
+from quotemill.llm.corpus import read_table, text_or_empty
 from quotemill.llm.decontamination import Benchmark, find_leaks
 from quotemill.llm.exact_dedup import mark_copies
 from quotemill.llm.jaccard_join import group_near_copies
@@ -26,6 +26,7 @@ TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 SEQUENCE_END_ID = 2
 FILE_END_ID = 1
+PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -67,12 +68,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    docs = read_table(spark, data_dir, "documents")
-    pieces = packing.cut_documents(docs, tokenizer_file(TOKENIZER), SEQUENCE_END_ID, SEQUENCE_TOKENS)
-    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(digested, SEQUENCE_TOKENS).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    pieces = sequence_pieces(read_table(spark, data_dir, "documents"))
+    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS).select(*PIECE_COLUMNS)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,5 +127,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sequence_pieces(docs: DataFrame) -> DataFrame:
+    """Documents cut into pieces that fit the training sequences, each with a checksum."""
+    tokenizer = tokenizer_file(TOKENIZER)
+    pieces = packing.cut_documents(docs, tokenizer, SEQUENCE_END_ID, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def _sha256(name: str) -> Column:
-    return F.sha2(F.coalesce(name, F.lit("")).cast("binary"), 256)
+    return F.sha2(text_or_empty(name).cast("binary"), 256)

@@ -131,9 +131,8 @@ def _templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
 
     labelled, weight = F.sum("labelled"), settings.prior_weight
     purity = F.try_divide(F.sum("bad") + weight * (prior or 0.0), labelled + weight)
-    templates = shapes.groupBy("host", "template").agg(
-        purity.alias("purity"), ((labelled > 0) & (purity >= settings.block_purity)).alias("blocked")
-    )
+    blocked = ((labelled > 0) & (purity >= settings.block_purity)).alias("blocked")
+    templates = shapes.groupBy("host", "template").agg(purity.alias("purity"), blocked)
     members = shapes.select("host", "shape", "template", "count")
     return spread_join(members, templates, ["host", "template"], ["shape"])
 
@@ -144,7 +143,8 @@ def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     parent, branch = ["host", "template"], ["host", "template", "segment"]
     going_on = shapes.where(F.isnotnull("segment")).groupBy(*branch)
     branches = materialize(going_on.agg(*(F.sum(name).alias(name) for name in _TALLIES)))
-    parents = branches.groupBy(*parent).agg(*(F.sum(name).alias(f"all_{name}") for name in _TALLIES))
+    totals = (F.sum(name).alias(f"all_{name}") for name in _TALLIES)
+    parents = branches.groupBy(*parent).agg(*totals)
     only_child = F.col("count") == F.col("all_count")
     named = (
         spread_join(branches, parents, parent, ["segment"])

@@ -139,11 +139,13 @@ def summarise_records(chunks: DataFrame) -> DataFrame:
             F.struct("payload_bytes", "payload_digest").alias("own"),
         )
     )
-    responses = records.where("record_type = 'response'").groupBy(
-        F.col("record_id").alias("response_id")
+    originals = (
+        records.where("record_type = 'response'")
+        .groupBy(F.col("record_id").alias("response_id"))
+        .agg(F.max(F.struct("page_id", "own")).alias("original"))
     )
-    originals = responses.agg(F.max(F.struct("page_id", "own")).alias("original"))
-    payload = F.when(F.col("record_type") == "revisit", F.col("original.own")).otherwise(F.col("own"))
+    is_revisit = F.col("record_type") == "revisit"
+    payload = F.when(is_revisit, F.col("original.own")).otherwise(F.col("own"))
     return spread_join(records, originals, ["response_id"], ["record_id"], "left").select(
         "page_id",
         payload.payload_bytes.alias("payload_bytes"),

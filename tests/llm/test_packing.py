@@ -65,7 +65,7 @@ def test_every_piece_finds_its_slot(spark):
 def test_ids_are_those_of_the_whole_text(spark, monkeypatch, name):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 50)
     rng, plain = random.Random(0), Tokenizer.from_file(tokenizer_file(name))
-    parts = [*"aB'stΣİ1.é\u0301\u00a0\u2028\x1c\x00日  \t\n\v\f\r", "<|endoftext|>"]
+    parts = [*"aBJ'stΣİ1.!×ßÉé\u030c\u0301\u00a0\u2028\x1c\x00日  \t\n\v\f\r", "<|endoftext|>"]
     encoder = Encoder.load(spark, tokenizer_file(name), 7)
     for _ in range(20):
         texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(50)]
@@ -77,7 +77,8 @@ def test_ids_are_those_of_the_whole_text(spark, monkeypatch, name):
 def test_odd_documents_can_be_read_back_from_the_sequences(spark):
     path, rows = tokenizer_file("word_bpe_49k.json"), [*ODD_ROWS[:-1], (20, "a " * 511)]
     rows += [(30 + at, prose(at, 7 * at)) for at in range(20)]
-    packed = packing.pack(packing.cut_documents(with_clashes(table(spark, rows)), path, 2, 512), 512)
+    docs = with_clashes(table(spark, rows))
+    packed = packing.pack(packing.cut_documents(docs, path, 2, 512), 512)
     pieces = sorted(packed.drop("ids").collect(), key=lambda piece: piece.start)
     sequences = {row[0]: token_list(row.ids) for row in packing.assemble(packed, 512, 9).collect()}
     for number, lengths in enumerate(sequences_of(pieces)):
@@ -91,7 +92,8 @@ def test_odd_documents_can_be_read_back_from_the_sequences(spark):
     assert all(len(ids) == count for (_, _, count), ids in documents.items())
     plain = Tokenizer.from_file(path)
     assert Counter((doc_id, *ids) for (_, doc_id, _), ids in documents.items()) == Counter(
-        (doc_id, *plain.encode(text or "", add_special_tokens=False).ids, 2) for doc_id, text in rows
+        (doc_id, *plain.encode(text or "", add_special_tokens=False).ids, 2)
+        for doc_id, text in rows
     )
 
 

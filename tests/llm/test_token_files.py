@@ -62,7 +62,8 @@ def test_odd_documents_come_back_in_id_order(spark, tmp_path, tokenizer):
 
     assert len(list(tmp_path.glob("*/*.tokens"))) > 1
     assert Counter((row.doc_id, *token_list(row.ids)) for row in stored) == Counter(
-        (doc_id, *plain.encode(text or "", add_special_tokens=False).ids, 1) for doc_id, text in rows
+        (doc_id, *plain.encode(text or "", add_special_tokens=False).ids, 1)
+        for doc_id, text in rows
     )
     ids, sizes = [row.doc_id for row in stored], [row.n_tokens for row in stored]
     assert ids == [None] * 3 + sorted(ids[3:])
