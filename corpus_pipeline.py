@@ -5,8 +5,9 @@ last return some of their rows, with every column unchanged, whatever its name.
 ids are allowed, texts are read whole, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotemill.llm import packing
 from quotemill.llm.corpus import read_table
@@ -14,8 +15,8 @@ from quotemill.llm.decontamination import Benchmark, drop_leaks
 from quotemill.llm.exact_dedup import drop_copies
 from quotemill.llm.jaccard_join import drop_near_copies
 from quotemill.llm.language_id import keep_identified, train_languages
-from quotemill.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS, TOKENIZER
-from quotemill.llm.tokens import tokenizer_file
+from quotemill.llm.queries import PIECE_COLUMNS, SEQUENCE_TOKENS, sequence_pieces
+from quotemill.session import build_session
 from quotemill.sources.scratch import materialized
 
 
@@ -45,11 +46,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row for each piece with its token ids and its place; `packing.assemble` joins them up."""
-    pieces = packing.cut_documents(docs, tokenizer_file(TOKENIZER), SEQUENCE_END_ID, SEQUENCE_TOKENS)
-    packed = packing.pack(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
-    return packed.select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
-    )
+    return packing.pack(sequence_pieces(docs), SEQUENCE_TOKENS).select(*PIECE_COLUMNS, "ids")
 
 
 STAGES = [
@@ -72,3 +69,16 @@ def _output_of(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
     *earlier, (_, last) = stages
     docs = _output_of(earlier, spark, sf_dir) if earlier else read_table(spark, sf_dir, "documents")
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline on a data folder, and write the packed pieces to a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
