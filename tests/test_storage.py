@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from quotemill.operators.tasks import whole_file
 from quotemill.sources import files, landing, scratch
 from quotemill.sources.state import RollingState
 from quotemill.sources.store import DatedTable, replace_table
@@ -120,6 +121,17 @@ def test_a_replacement_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     assert [entry.name for entry in tmp_path.iterdir()] == ["table"]
 
 
+def test_a_task_that_dies_while_writing_leaves_no_file_for_readers(tmp_path):
+    with pytest.raises(Stopped), whole_file(tmp_path.as_uri(), "part") as stream:
+        stream.write(b"half")
+        raise Stopped
+    assert not list(tmp_path.glob("[!.]*"))
+    for _ in range(2):
+        with whole_file(tmp_path.as_uri(), "part") as stream:
+            stream.write(b"whole")
+    assert [file.read_bytes() for file in tmp_path.glob("[!.]*")] == [b"whole"]
+
+
 def test_archived_files_are_restored_byte_for_byte(spark, tmp_path):
     bodies = {"a b+%41.json": '[{"id": "é"}]\r\n', "empty.json": "", "z[1].json": '{"id": "z"}'}
     folder = tmp_path / "landing 100%"
