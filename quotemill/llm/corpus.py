@@ -40,6 +40,15 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def narrow(rows: DataFrame) -> DataFrame:
+    """Mark the side of a join that has a few numbers per document, where the other has its content.
+
+    Each task then hashes its share of this side, and the wide rows pass by unsorted. The side grows
+    with the corpus, so it is never broadcast, however small its compressed files look.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def key_of_largest_id() -> Column:
     """The aggregate that picks the `key` of a group's row with the largest `id`; null is least."""
     return F.max_by("key", F.coalesce("id", F.lit(SMALLEST_ID)))
@@ -72,9 +81,9 @@ class Corpus:
         """Every document with the columns of `results`, which has at most one row per `key`."""
         results = results.withColumnRenamed("key", self._key)
         added = [name for name in results.columns if name != self._key]
-        return self._keyed.drop(*added).join(results, self._key, "left").drop(self._key)
+        return self._keyed.drop(*added).join(narrow(results), self._key, "left").drop(self._key)
 
     def without(self, dropped: DataFrame) -> DataFrame:
         """The documents, unchanged, whose `key` is not in `dropped`."""
         keys = dropped.select(F.col("key").alias(self._key))
-        return self._keyed.join(keys, self._key, "anti").drop(self._key)
+        return self._keyed.join(narrow(keys), self._key, "anti").drop(self._key)

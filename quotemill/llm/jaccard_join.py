@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.llm.batches import bounds_of, map_slices
-from quotemill.llm.corpus import LARGEST_ID, Corpus
+from quotemill.llm.corpus import LARGEST_ID, Corpus, narrow
 from quotemill.llm.words import LOWER_CASE, Words, gram_names
 from quotemill.operators.components import connected_components
 from quotemill.operators.skew import spread_join
@@ -122,14 +122,14 @@ def _components(texts: DataFrame, rule: Similarity) -> DataFrame:
 def _classes(texts: DataFrame, rule: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The documents that link with nothing, the others with their `class_id`, and its set."""
     cleared = materialize(_cleared(texts, rule))
-    others = materialize(_shingle_sets(texts.join(cleared, "key", "anti"), rule))
+    others = materialize(_shingle_sets(texts.join(narrow(cleared), "key", "anti"), rule))
     loners = cleared.union(others.where("size = 0").select("key", "size"))
     suspects = others.where("size > 0")
     classes = materialize(
         suspects.groupBy("digest").agg(F.min("key").alias("class_id"), F.count("*").alias("count"))
     )
     members = spread_join(suspects, classes, ["digest"], ["key"], loads=classes)
-    leaders = classes.select(F.col("class_id").alias("key"))
+    leaders = narrow(classes.select(F.col("class_id").alias("key")))
     sets = materialize(suspects.join(leaders, "key", "semi").drop("digest"))
     return loners, materialize(members.select("key", "size", "class_id")), sets
 
@@ -285,7 +285,10 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 @materialized
 def _pairs_where(pairs: DataFrame, details: DataFrame, condition: Column) -> DataFrame:
     """The pairs whose rows of `details`, as `first` and `second`, meet a condition."""
-    joined = pairs = materialize(pairs)
+    pairs = materialize(pairs)
+    if pairs.isEmpty():
+        return pairs
+    joined = narrow(pairs)
     for end, other, name in (("a", "b", "first"), ("b", "a", "second")):
         side = details.select(F.col("key").alias(end), F.struct("*").alias(name))
         joined = spread_join(joined, side, [end], [other], loads=pairs.groupBy(end).count())
