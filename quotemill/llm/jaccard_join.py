@@ -9,7 +9,8 @@ Filtering?", 2012), and a pair is verified only if it has the smaller `m` of mat
 2. Of the others, equal sets become one class, and tokens are ordered rarest first.
 3. Each set is tried against the most central set of each of its prefix tokens. That joins a crowd
    of near copies with about one comparison per member.
-4. All remaining candidates are tried, which are only those whose groups still differ.
+4. All remaining candidates are tried, which are only those whose groups still differ. If they are
+   many, growing shares of them go first, since each link that is found settles many others.
 
 So grouping loses no link, but does not look for one between sets that are in one group already.
 `similar_pairs` leaves out step 3, and lists them all. Shingles are compared by 64-bit names.
@@ -39,6 +40,9 @@ ship_with_tasks(__name__)
 _OVERLAP_PER_MATCH = 16
 _MOST_MATCHES = 16
 
+# The last step starts with so many comparisons per prefix token, and grows by this factor.
+_GROWTH = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -102,9 +106,9 @@ def similar_pairs(
     texts = Corpus.of(docs, id_col, text_col).texts
     _, members, sets = _classes(texts, rule)
     lists, links = _prefix_index(sets, rule)
-    pairs = links(_across_groups(lists.withColumn("group", F.col("key")), rule))
+    candidates, _ = _across_groups(lists.withColumn("group", F.col("key")), rule)
     named = members.join(texts, "key").select(F.col("id").alias("doc_id"), "class_id")
-    return pairs.toDF("class_a", "class_b"), named
+    return links(candidates).toDF("class_a", "class_b"), named
 
 
 @materialized
@@ -184,10 +188,20 @@ def _groups(sets: DataFrame, rule: Similarity) -> DataFrame:
     lists, links = _prefix_index(sets, rule)
     near_hub = _may_open(rule, F.col("hub.size"), F.col("hub.rest"))
     spokes = lists.where(near_hub & (F.col("key") != F.col("hub.key"))).select("key", "hub.key")
-    groups = connected_components(links(_ordered(spokes)))
-    labelled = lists.join(groups.toDF("key", "group"), "key", "left")
-    across = links(_across_groups(labelled.withColumn("group", F.coalesce("group", "key")), rule))
-    return groups if across.isEmpty() else connected_components(groups.union(across))
+    groups, allowance = connected_components(links(spokes)), lists.count()
+    while True:
+        labelled = lists.join(groups.toDF("key", "group"), "key", "left")
+        labelled = labelled.withColumn("group", F.coalesce("group", "key"))
+        candidates, comparisons = _across_groups(labelled, rule)
+        if not comparisons:
+            return groups
+        allowance *= _GROWTH
+        one_in = _divide_up(comparisons, allowance)
+        found = links(candidates.where(F.pmod(F.xxhash64("other_key"), one_in) == 0))
+        if not found.isEmpty():
+            groups = connected_components(groups.union(found))
+        if one_in == 1:
+            return groups
 
 
 def _prefix_index(sets: DataFrame, rule: Similarity) -> tuple[DataFrame, Callable]:
@@ -200,7 +214,8 @@ def _prefix_index(sets: DataFrame, rule: Similarity) -> tuple[DataFrame, Callabl
     def links(candidates: DataFrame) -> DataFrame:
         common = F.size(F.array_intersect("first.tokens", "second.tokens"))
         enough_matches = common >= F.least("first.matches", "second.matches")
-        promising = _pairs_where(candidates.distinct(), prefixes, enough_matches)
+        ordered = candidates.toDF("a", "b").select(F.greatest("a", "b"), F.least("a", "b"))
+        promising = _pairs_where(ordered.toDF("a", "b").distinct(), prefixes, enough_matches)
         linked = common >= rule.overlap(F.col("first.size"), F.col("second.size"))
         return _pairs_where(promising, sets, linked)
 
@@ -250,8 +265,11 @@ def _with_hubs(entries: DataFrame) -> DataFrame:
     return spread_join(entries, hubs.drop("count"), ["token"], ["key"], loads=hubs)
 
 
-def _across_groups(lists: DataFrame, rule: Similarity) -> DataFrame:
-    """The candidates whose groups differ. One of the two is outside the group of a token's hub."""
+def _across_groups(lists: DataFrame, rule: Similarity) -> tuple[DataFrame, int]:
+    """The candidates whose groups differ, and how many comparisons it will take to list them.
+
+    Of two such sets, at least one is outside the group of the token's hub.
+    """
     tokens = lists.groupBy("token").agg(
         F.max(F.when(F.col("key") == F.col("hub.key"), F.col("group"))).alias("main"),
         (F.min("group") < F.max("group")).alias("mixed"),
@@ -270,16 +288,13 @@ def _across_groups(lists: DataFrame, rule: Similarity) -> DataFrame:
     probes = spread_join(entries.where("group != main"), cells, ["token"], ["key"])
     probes = materialize(probes.where(_may_open(rule, F.col("other_size"), F.col("best"))))
     loads = probes.groupBy(*cell).agg(F.sum("sets").alias("count"))
-    return _ordered(
+    candidates = (
         spread_join(others, probes, cell, ["other_key"], loads=loads)
         .where("other_group = main OR other_group < group")
         .where(_may_open(rule, F.col("other_size"), F.col("other_rest")))
-        .select("key", "other_key")
     )
-
-
-def _ordered(pairs: DataFrame) -> DataFrame:
-    return pairs.toDF("a", "b").select(F.greatest("a", "b"), F.least("a", "b")).toDF("a", "b")
+    (comparisons,) = probes.select(F.zeroifnull(F.sum("sets"))).first()
+    return candidates.select("key", "other_key"), comparisons
 
 
 @materialized

@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 from itertools import combinations
@@ -81,9 +82,14 @@ def test_all_links_can_be_listed(spark):
     assert len(expected) > 100 and found == expected
 
 
-def test_a_crowd_of_near_copies_needs_few_comparisons(spark):
-    rng, base = random.Random(0), prose(0, 150)
-    rows = [(at, edited(rng, base, at % 6, 10**9)) for at in range(900)]
+@pytest.mark.parametrize("edits, share", [(range(6), 1 / 250), ([2], 1 / 8)])
+def test_a_crowd_needs_few_comparisons_with_or_without_its_original(spark, edits, share):
+    rng, rows = random.Random(0), []
+    for doc_id in range(900):
+        words = prose(0, 150).split()
+        for at in rng.sample(range(5, 145, 5), rng.choice(edits)):
+            words[at] = f"own{doc_id}"
+        rows.append((doc_id, " ".join(words)))
     compare, compared = jaccard_join._pairs_where, []
 
     def counting(pairs, *details):
@@ -92,7 +98,8 @@ def test_a_crowd_of_near_copies_needs_few_comparisons(spark):
 
     with mock.patch.object(jaccard_join, "_pairs_where", counting):
         assert bag(group_near_copies(table(spark, rows)), *COLUMNS) == brute_force(rows)
-    assert sum(compared) < 5 * len(rows)
+    candidates = sum(compared[::2])
+    assert candidates < share * math.comb(len(rows), 2)
 
 
 def test_a_prefix_grows_unless_its_next_token_is_far_more_common(spark):
