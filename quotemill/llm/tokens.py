@@ -4,15 +4,18 @@ In tables, the ids of a document are one binary value of little-endian unsigned
 """
 
 import os
+import string
 from array import array
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from quotemill.llm.batches import bounds_of, ranges
 from quotemill.llm.words import Words
@@ -22,11 +25,14 @@ ship_with_tasks(__name__)
 
 TOKEN = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
-_TEXTS_PER_CALL = 2_048
+_REMEMBERED_WORDS = 700_000
 
-# Words between all kinds of white space, to see whether a tokenizer cares what surrounds a word.
-_PROBE = " It's  1,024\tÉté\n\nend.\x0b\x0c\r(of) the\nline "
+# A plain word is a stem of Latin-1 letters, perhaps followed by ASCII punctuation.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_STEM = f"^[{_LETTERS}]+"
+
+# Shows whether a tokenizer cares about white space, case, or the punctuation after a stem.
+_PROBE = f" It's  1,024\tÉté\n\nEND.\v\f\r(of) it{string.punctuation} {_LETTERS} "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -57,45 +63,72 @@ class Encoder:
 
 
 class _CachingTokenizer:
-    """Encodes each distinct word once, if the tokenizer drops white space; else whole texts."""
+    """Gives a tokenizer's ids, but encodes each distinct word only once where that is the same.
+
+    It is for tokenizers that ignore white space and case, and split letters from punctuation. All
+    others are given whole texts.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._byte_symbols = {ord(letter): spell(letter)[0][0] for letter in _LETTERS}
         self._known: dict[str, bytes] = {}
-        whole, *words = self._ids([_PROBE, *_PROBE.split()])
-        self._by_word = whole == b"".join(words)
+        by_word, _ = self._encode_words(pa.array([_PROBE]))
+        self._is_wordwise = np.array_equal(by_word, _joined([self._text_ids(_PROBE)])[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self._by_word:
-            return _joined(self._ids(texts.to_pylist()))
-        words = Words.of(texts)
-        ids, bounds = _joined(self._word_ids(words.vocabulary.to_numpy(zero_copy_only=False)))
-        sizes = np.diff(bounds)[words.codes]
-        return ids[ranges(bounds[words.codes], sizes)], bounds_of(sizes)[words.bounds]
+        if self._is_wordwise:
+            return self._encode_words(texts)
+        return _joined([self._text_ids(text) for text in texts.to_pylist()])
 
-    def _word_ids(self, words: np.ndarray) -> list[bytes]:
-        found = list(map(self._known.get, words))
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words.of(texts)
+        distinct = words.vocabulary
+        is_plain = pc.match_substring_regex(distinct, f"{_STEM}[[:punct:]]*$")
+        stems = pc.utf8_lower(pc.ascii_rtrim(distinct, string.punctuation))
+        tails = pc.if_else(is_plain, pc.utf8_ltrim(distinct, _LETTERS), "")
+        parts = pa.concat_arrays([pc.if_else(is_plain, stems, distinct), tails]).dictionary_encode()
+
+        stem_then_tail = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        ids, bounds = _picked(*_joined(self._part_ids(parts.dictionary)), stem_then_tail)
+        ids, bounds = _picked(ids, bounds[::2], words.codes)
+        return ids, bounds[words.bounds]
+
+    def _part_ids(self, parts: pa.Array) -> list[bytes]:
+        texts = parts.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self._known.get, texts))
         new = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(new, self._ids(words[new].tolist())):
-            found[at] = self._known[words[at]] = ids
+        stems = pc.match_substring_regex(parts.take(pa.array(new, pa.int64())), f"{_STEM}$")
+        for at, is_stem in zip(new, stems.to_numpy(zero_copy_only=False).tolist()):
+            encode = self._stem_ids if is_stem else self._text_ids
+            found[at] = self._known[texts[at]] = encode(texts[at])
         # Frequent words are met early, so the latest ones make room.
         if len(self._known) > _REMEMBERED_WORDS:
             while len(self._known) > _REMEMBERED_WORDS * 3 // 4:
                 self._known.popitem()
         return found
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for at in range(0, len(texts), _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[at : at + _TEXTS_PER_CALL], add_special_tokens=False
-            )
-        ]
+    def _text_ids(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _stem_ids(self, stem: str) -> bytes:
+        """A lower-case stem needs no normalising or splitting, which cost more than its merges."""
+        symbols = stem if stem.isascii() else stem.translate(self._byte_symbols)
+        return array("I", [token.id for token in self._model.tokenize(symbols)]).tobytes()
 
 
 def _joined(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.fromiter(map(len, parts), np.int64) // TOKEN.itemsize
     return np.frombuffer(b"".join(parts), np.uintc).astype(TOKEN), bounds_of(sizes)
+
+
+def _picked(
+    ids: np.ndarray, bounds: np.ndarray, items: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the given items, end to end, and their new bounds."""
+    sizes = np.diff(bounds).take(items)
+    return ids.take(ranges(bounds.take(items), sizes)), bounds_of(sizes)
