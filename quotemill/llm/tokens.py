@@ -77,8 +77,10 @@ class _CachingTokenizer:
         spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._byte_symbols = {ord(letter): spell(letter)[0][0] for letter in _LETTERS}
         self._known: dict[str, bytes] = {}
-        by_word, _ = self._encode_words(pa.array([_PROBE]))
-        self._is_wordwise = np.array_equal(by_word, _joined([self._text_ids(_PROBE)])[0])
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probe = " ".join([_PROBE, *(token.content for token in added)])
+        by_word, _ = self._encode_words(pa.array([probe]))
+        self._is_wordwise = np.array_equal(by_word, _joined([self._text_ids(probe)])[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._is_wordwise:

@@ -74,6 +74,14 @@ def test_ids_are_those_of_the_whole_text(spark, monkeypatch, name):
             assert list(ids[start:stop]) == [*plain.encode(text, add_special_tokens=False).ids, 7]
 
 
+def test_added_words_of_a_tokenizer_are_respected(spark, tmp_path):
+    extended = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    extended.add_tokens(["zorvexium"])
+    extended.save(str(tmp_path / "extended.json"))
+    ids, _ = Encoder.load(spark, str(tmp_path / "extended.json"), 7).encode(pa.array(["zorvexium"]))
+    assert list(ids) == [extended.token_to_id("zorvexium"), 7]
+
+
 def test_odd_documents_can_be_read_back_from_the_sequences(spark):
     path, rows = tokenizer_file("word_bpe_49k.json"), [*ODD_ROWS[:-1], (20, "a " * 511)]
     rows += [(30 + at, prose(at, 7 * at)) for at in range(20)]
