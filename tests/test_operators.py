@@ -171,4 +171,4 @@ def test_gram_matrix_of_sparse_rows(spark):
     cells = spark.createDataFrame(rows, "id int, day int, v double")
     with settings(spark, MANY_TASKS):
         tall = matrix.to_matrix(cells, "id", "day", "v", matrix.columns_of(cells, "day"))
-        np.testing.assert_allclose(matrix.gram(tall, 6), dense.T @ dense)
+        np.testing.assert_allclose(matrix.gram_times(tall, np.eye(6)), dense.T @ dense)
