@@ -37,7 +37,7 @@ from quotemill.sources.scratch import materialize, materialized
 ship_with_tasks(__name__)
 
 # The first step asks for one match per so many tokens of overlap.
-_OVERLAP_PER_MATCH = 16
+_OVERLAP_PER_MATCH = 6
 _MOST_MATCHES = 16
 
 # The last step starts with so many comparisons per prefix token, and grows by this factor.
