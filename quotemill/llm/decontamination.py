@@ -30,6 +30,7 @@ ship_with_tasks(__name__)
 
 # A non-ASCII character that is no part of a word, or else one that is a word by itself.
 _BREAKS = r"[^\x00-\x7F\pL\pM\pN]|([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
+_HITS_AT_ONCE = 1_024
 _MATCHES = "matches array<struct<item_id: long, item_words: long, distance: long, last_word: long>>"
 
 
@@ -96,6 +97,8 @@ def closest_passage(item: Sequence[Hashable], text: Sequence[Hashable]) -> tuple
         falls = (grows << 1) & level & every
         rises = ((shrinks << 1) | ~((grows << 1) | level)) & every
         best = min(best, (distance, position))
+        if not distance:
+            break
     return best
 
 
@@ -149,29 +152,39 @@ class _PieceIndex:
             if distance <= self._budgets[item]:
                 found = (distance, start + last - words.bounds[doc])
                 best[doc, item] = min(found, best.get((doc, item), found))
-        rows = np.array([(*pair, *found) for pair, found in best.items()], np.int64)
+        rows = np.array([(*pair, *found) for pair, found in sorted(best.items())], np.int64)
         doc, item, distance, last = rows.reshape(-1, 4).T
         fields = {"item_id": self._ids.take(item), "item_words": self._sizes[item]}
         return [struct_lists(doc, len(texts), **fields, distance=distance, last_word=last)]
 
-    def _regions(self, names: np.ndarray, bounds: np.ndarray) -> list[list[int]]:
-        """The (document, item, start, stop) around all hits, in order, with overlaps merged."""
-        around = [np.empty((0, 4), np.int64)]
+    def _regions(self, names: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """The (document, item, start, stop) around all hits, with overlaps merged."""
+        # Each item has a stretch of one number line to itself, so that one sort merges them all.
+        stretch, around = len(names) + 1, [np.empty((2, 0), np.int64)]
+        for hit, item, origin in self._hits(names):
+            doc, budget = owners(bounds, hit), self._budgets[item]
+            start = np.maximum(origin - budget, bounds[doc])
+            stop = np.minimum(origin + self._sizes[item] + budget, bounds[doc + 1])
+            around.append(_merged(np.stack([start, stop]) + item * stretch))
+        (item, _), (start, stop) = np.divmod(_merged(np.hstack(around)), stretch)
+        return zip(owners(bounds, start), item, start, stop)
+
+    def _hits(self, names: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Where pieces occur, their items, and where those would start; a few at a time."""
         for width, (pieces, items, offsets) in self._pieces.items():
             grams = gram_names(names, width)
-            hits = pc.indices_nonzero(pc.is_in(grams, pa.array(pieces))).to_numpy().astype(np.int64)
-            hit, piece = look_up(pieces, grams[hits])
-            doc, item, origin = owners(bounds, hits[hit]), items[piece], hits[hit] - offsets[piece]
-            start = np.maximum(origin - self._budgets[item], bounds[doc])
-            stop = np.minimum(origin + self._sizes[item] + self._budgets[item], bounds[doc + 1])
-            around.append(np.column_stack([doc, item, start, stop]))
-        merged = []
-        for region in np.unique(np.vstack(around), axis=0).tolist():
-            if merged and merged[-1][:2] == region[:2] and region[2] <= merged[-1][3]:
-                merged[-1][3] = region[3]
-            else:
-                merged.append(region)
-        return merged
+            found = np.flatnonzero(pc.is_in(grams, pa.array(pieces)))
+            for at in np.array_split(found, len(found) // _HITS_AT_ONCE + 1):
+                hit, piece = look_up(pieces, grams[at])
+                yield at[hit], items[piece], at[hit] - offsets[piece]
+
+
+def _merged(spans: np.ndarray) -> np.ndarray:
+    """A row of starts and a row of stops, in which overlapping spans have become one."""
+    start, stop = np.sort(spans)
+    opens = np.ones(len(start), bool)
+    opens[1:] = start[1:] >= stop[:-1]
+    return np.stack([start[opens], stop[np.roll(opens, -1)]])
 
 
 def _plain_words(texts: pa.Array) -> Words:

@@ -69,6 +69,12 @@ def test_odd_rows_and_clashing_columns(spark):
     assert kept.columns == docs.columns and kept.count() == len(ODD_ROWS) - 5
 
 
+def test_a_long_text_in_which_every_place_is_a_hit(spark):
+    benchmark = Benchmark(table(spark, [(1, "la " * 39 + "end")], ITEMS))
+    found = find_leaks(table(spark, [(1, "la " * 200_000 + "end")]), benchmark)
+    assert bag(found) == {(1, 1, 40, 0, 200_000): 1}
+
+
 def test_empty_tables(spark):
     some, none = [(1, prose(1, 20))], []
     assert find_leaks(table(spark, none), Benchmark(table(spark, some, ITEMS))).collect() == []
