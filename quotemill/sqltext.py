@@ -12,6 +12,8 @@ from importlib.resources import files
 def sql_of(query: Callable) -> str | None:
     """The statement of a query function, or None where SQL cannot state its result."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     source = files(package) / "sql" / f"{query.__name__}.sql"
     return _expand(source) if source.is_file() else None
 
