@@ -2,8 +2,9 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from quotemill.functions import ColumnOrName, as_column, once
+from quotemill.functions import ColumnOrName, once
 
 # Reader options that turn off the extensions to JSON which Spark accepts by default.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -13,7 +14,7 @@ _BRACE_IN_STRING = r'"(\{|\\u007[bB])'
 
 def json_shape(text: ColumnOrName) -> Column:
     """`blank`, `malformed`, or the kind of the top-level value: `array`, `object` or `scalar`."""
-    opening = _opening(text)
+    opening = F.regexp_extract(text, r"[^ \t\r\n]", 0)
     return (
         F.when(opening == "", "blank")
         .when(~_is_one_document(text), "malformed")
@@ -23,56 +24,46 @@ def json_shape(text: ColumnOrName) -> Column:
     )
 
 
-def json_objects(text: ColumnOrName) -> Column:
-    """The texts of the objects in a top-level array, or of a top-level object by itself.
+def json_records(text: Column, schema: StructType) -> Column:
+    """The objects of a top-level array, or a top-level object by itself, under a schema.
 
     A blank text has none. The result is null for a scalar, and for anything but one JSON value.
     """
 
-    def objects(opening: Column) -> Column:
-        array = F.when(opening == "[", text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-        elements = _only_value(array, nested=True)
-        # A string is returned without its quotes, so one that starts with a brace would pass for an
-        # object. Where that may happen, a copy without such braces tells the two apart.
-        masked = _only_value(F.regexp_replace(array, _BRACE_IN_STRING, '"'), nested=True)
-        true_ones = F.zip_with(elements, masked, lambda one, mask: F.when(_is_object(mask), one))
-        found = F.when(text.rlike(_BRACE_IN_STRING), true_ones).otherwise(elements)
-        is_lone_object = (opening == "{") & _is_one_document(text)
-        return F.when(opening.isin("", "[") | is_lone_object, F.filter(found, _is_object))
+    def read(shape: Column) -> Column:
+        array = F.when(shape == "array", text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+        # Reading all at once is faster, but gives null if any element is no object.
+        at_once = F.from_json(array, ArrayType(schema), STRICT_JSON)
+        records = F.array_compact(F.coalesce(at_once, _one_by_one(array, schema)))
+        return F.when(shape.isin("array", "object", "blank"), records)
 
-    text = as_column(text)
-    return once(_opening(text), objects)
+    return once(json_shape(text), read)
 
 
-def _opening(text: ColumnOrName) -> Column:
-    return F.regexp_extract(text, r"[^ \t\r\n]", 0)
+def _one_by_one(array: Column, schema: StructType) -> Column:
+    """Each element of an array as a record, or as null if it is no object.
 
-
-def _is_object(element: Column) -> Column:
-    return element.startswith("{")
+    A string element comes without its quotes, so one that starts with a brace would pass for an
+    object. A copy in which no string does tells the two apart.
+    """
+    masked = F.regexp_replace(array, _BRACE_IN_STRING, '"_')
+    return F.zip_with(
+        F.from_json(array, "array<string>"),
+        F.from_json(masked, "array<string>"),
+        lambda one, mask: F.when(mask.startswith("{"), F.from_json(one, schema, STRICT_JSON)),
+    )
 
 
 def _is_one_document(text: ColumnOrName) -> Column:
-    return F.isnotnull(_only_value(text))
-
+    """Whether a text is exactly one JSON value.
 
-def _only_value(text: ColumnOrName, nested: bool = False) -> Column:
-    """A list of a text's one JSON value, or if `nested` of that array's elements; else null.
-
-    Spark's parsers ignore whatever follows the first value. So the text is put in a list before its
-    own digest, which it cannot contain, and which comes second only after one well-formed value.
+    Spark's parsers ignore whatever follows the first value. So the text is embedded in a document,
+    both as a member and as an element, which only a single value can be. The parser skims over
+    both, and reaches the text's digest, which the text cannot contain, only if all is well formed.
     """
-
-    def parse(digest: Column) -> Column:
-        end = F.array(digest) if nested else digest
-        wrapped = F.format_string('[%s, ["%s"]]' if nested else '[%s, "%s"]', text, digest)
-        schema = "array<array<string>>" if nested else "array<string>"
-        return once(
-            F.from_json(wrapped, schema, STRICT_JSON),
-            lambda both: F.when(F.get(both, 1) == end, both[0] if nested else F.slice(both, 1, 1)),
-        )
-
-    return once(F.md5(text), parse)
+    digest = F.md5(text)
+    wrapped = F.format_string('{"member": %1$s, "list": [%1$s], "end": "%2$s"}', text, digest)
+    return F.equal_null(F.from_json(wrapped, "end string", STRICT_JSON)["end"], digest)
 
 
 def json_type(value: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.json_text import STRICT_JSON, json_objects
+from quotemill.functions.json_text import json_records
 from quotemill.operators.tasks import whole_file
 from quotemill.schema import PROVIDER_RECORD
 from quotemill.sources import files
@@ -64,12 +64,9 @@ def stream_landed(spark: SparkSession, folder: str, **options) -> DataFrame:
 def _records(documents: DataFrame, column: str = "content") -> DataFrame:
     # Spark reports the name as part of a URI, in which a plus sign is not a space.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    objects = F.coalesce(json_objects(F.col(column).cast("string")), F.array(F.lit("{}")))
-    record = F.from_json("object", PROVIDER_RECORD, STRICT_JSON)
-    # As a generator, the record is parsed once however many of its fields later steps use.
-    return documents.select(F.explode(objects).alias("object"), name.alias("source_file")).select(
-        F.inline(F.array(record)), "source_file"
-    )
+    records = json_records(F.col(column).cast("string"), PROVIDER_RECORD)
+    broken = F.array(F.lit(None).cast(PROVIDER_RECORD))
+    return documents.select(F.inline(F.coalesce(records, broken)), name.alias("source_file"))
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:

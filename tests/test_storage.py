@@ -162,10 +162,14 @@ def test_batch_and_stream_keep_each_object_of_a_whole_document(spark, tmp_path):
     bodies = {
         '[{"id": "a"}, null, {"id": "b"}]': ["a", "b"],
         '[5, {"id": "a"}, "text", [{"id": "nested"}], true]': ["a"],
-        r'["{\"id\": \"quoted\"}", "{}", {"id": "{a"}]': ["{a"],
+        r'["{\"id\": \"quoted\"}", "{{}", {"id": "{a"}]': ["{a"],
         '[{"id": "a", "roi": 7, "sparkline_in_7d": {"price": ["1"]}}]': ["a"],
         ' \n{"id": "a"}\n': ["a"],
+        '[{"sparkline_in_7d": {"price": [1, {"a": 2}, 3]}, "id": "a"}, {"id": "b"}]': ["a", "b"],
+        '[{"market_cap": 1.5, "roi": [{}], "ath": {}, "id": "a"}, {"id": "b"}]': ["a", "b"],
         "[null]": [],
+        "null": [None],
+        '[{"id": "a", "sparkline_in_7d": {"price": [NaN]}}]': [None],
         " \n": [],
         '[{"id": "a"}] junk': [None],
         '[{"id": "a"}], [{"id": "b"}]': [None],
