@@ -11,8 +11,8 @@ from tokenizers import Tokenizer
 from quotemill.llm.huffman import Code, code_lengths
 from quotemill.llm.token_files import TokenFile, read_token_files, write_token_files
 from quotemill.llm.tokens import tokenizer_file
+from tests import support
 from tests.llm.support import ODD_ROWS, prose, table, token_list, with_clashes
-from tests.support import settings
 
 
 @pytest.fixture
@@ -56,7 +56,7 @@ def test_too_many_ids_for_the_limit():
 def test_odd_documents_come_back_in_id_order(spark, tmp_path, tokenizer):
     rows = [*ODD_ROWS[:-1], *((100 - at, prose(at, at)) for at in range(60))]
     folder, plain = str(tmp_path / "token files"), Tokenizer.from_file(tokenizer)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_token_files(with_clashes(table(spark, rows)), folder, tokenizer, 1, block_tokens=50)
     stored = sorted(read_token_files(spark, folder).collect(), key=lambda row: row.start)
 
