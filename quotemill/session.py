@@ -1,6 +1,6 @@
 """Spark sessions for the command line, and the session settings that the library reads."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -43,14 +43,13 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one setting of the session inside the block."""
-    before = spark.conf.get(name, None)
-    spark.conf.set(name, value)
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, use those of the settings that the session has not set itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        if before is None:
+        for name in unset:
             spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)

@@ -14,11 +14,16 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.session import setting
+from quotemill.session import defaults
 from quotemill.sources import files
 
 _RUN_ID = uuid.uuid4().hex
-_RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Shuffle files go once a table is written, and wide rows reach Python in batches of modest size.
+_WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 _scoped_folders: ContextVar[list | None] = ContextVar("scoped_folders", default=None)
 
@@ -75,7 +80,7 @@ def materialize(rows: DataFrame, **options) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
-    with setting(spark, _RELEASE_SHUFFLE_FILES, "true"):
+    with defaults(spark, _WRITE_SETTINGS):
         rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

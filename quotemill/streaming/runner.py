@@ -1,12 +1,11 @@
 """Running streaming queries until they have caught up."""
 
 from collections.abc import Mapping
-from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from quotemill.session import setting, shuffle_partitions
+from quotemill.session import defaults, shuffle_partitions
 
 _BATCH_BYTES_PER_TASK = 256 * 2**20
 
@@ -34,9 +33,7 @@ def catch_up(spark: SparkSession, folder: str, writers: Mapping[str, DataStreamW
     queries = []
     try:
         # A query copies the session's settings when it starts.
-        with ExitStack() as defaults:
-            for key, value in STATE_SETTINGS.items():
-                defaults.enter_context(setting(spark, key, spark.conf.get(key, value)))
+        with defaults(spark, STATE_SETTINGS):
             for name, writer in writers.items():
                 resumable = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}")
                 queries.append(resumable.trigger(availableNow=True).start())
