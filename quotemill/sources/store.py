@@ -27,7 +27,8 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 def replace_table(rows: DataFrame, path: str) -> None:
     """Make the rows the whole content of an unpartitioned table.
 
-    They are written aside and then moved in, so a write that fails leaves the table as it was.
+    They are written aside and then moved in, so a write that fails leaves the table as it was. If
+    the move is what stops, the remaining files are kept in an `_aside` folder next to the table.
     """
     spark = rows.sparkSession
     if not files.exists(spark, path):
@@ -36,12 +37,14 @@ def replace_table(rows: DataFrame, path: str) -> None:
     aside = OwnFolder.under(spark, posixpath.dirname(path.rstrip("/")) or ".", "_aside")
     try:
         rows.write.parquet(aside.path)
-        rows.limit(0).write.parquet(path, "overwrite")
-        for name in files.list_names(spark, aside.path):
-            if name.endswith(".parquet"):
-                files.move(spark, f"{aside.path}/{name}", f"{path}/{name}")
-    finally:
+    except BaseException:
         aside.remove()
+        raise
+    rows.limit(0).write.parquet(path, "overwrite")
+    for name in files.list_names(spark, aside.path):
+        if name.endswith(".parquet"):
+            files.move(spark, f"{aside.path}/{name}", f"{path}/{name}")
+    aside.remove()
 
 
 def write_once(rows: DataFrame, path: str) -> DataFrame:

@@ -121,6 +121,15 @@ def test_a_replacement_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     assert [entry.name for entry in tmp_path.iterdir()] == ["table"]
 
 
+def test_a_replacement_that_stops_while_moving_in_keeps_the_new_rows(spark, tmp_path):
+    path = str(tmp_path / "table")
+    replace_table(spark.range(3), path)
+    with stopping_at(files, "move"):
+        replace_table(spark.read.parquet(path).selectExpr("id + 1 AS id"), path)
+    kept = spark.read.parquet(*map(str, tmp_path.glob("_aside*/*.parquet")))
+    assert_same_rows(kept, [(1,), (2,), (3,)])
+
+
 def test_a_task_that_dies_while_writing_leaves_no_file_for_readers(tmp_path):
     with pytest.raises(Stopped), whole_file(tmp_path.as_uri(), "part") as stream:
         stream.write(b"half")
