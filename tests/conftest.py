@@ -11,7 +11,8 @@ from tests.support import settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # A task that fails gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
