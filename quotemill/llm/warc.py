@@ -66,6 +66,8 @@ def archive_pages(
     repeated rows exactly one is the response. Null html is an empty payload, and a missing url is
     `about:blank`. No pages give an empty folder.
     """
+    if chunk_bytes < 1:
+        raise ValueError("chunk_bytes must be positive")
     columns = pages.select(id_col, text_or_empty(url_col), text_or_empty(html_col))
     corpus = Corpus.of(columns.toDF("page_id", "url", "html"), "page_id", "html")
     records = corpus.annotate(_record_ids(corpus.texts, min_revisit_bytes))
@@ -183,7 +185,7 @@ def _record_ids(texts: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 def _as_chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
     revisit, body = F.isnotnull("response_id"), F.col("html").cast("binary")
-    stored = F.when(revisit, 0).otherwise(F.length(body))
+    stored = F.when(revisit, F.lit(b"")).otherwise(body)
     http_head = _head(
         "HTTP/1.1 200 OK",
         {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.length(body)},
@@ -200,18 +202,22 @@ def _as_chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
             "WARC-Profile": F.when(revisit, _REVISIT_PROFILE),
             "WARC-Refers-To": F.col("response_id"),
             "Content-Type": "application/http; msgtype=response",
-            "Content-Length": F.length(http_head) + stored,
+            "Content-Length": F.length(http_head) + F.length(stored),
         },
     )
-    starts = F.sequence(F.lit(0), F.greatest(stored - 1, F.lit(0)), F.lit(chunk_bytes))
-    size = F.least(stored, F.lit(chunk_bytes))
-    cut = records.withColumn("sha1", F.sha1(body)).select(
+
+    def cut(payload: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(payload), F.lit(1)), F.lit(chunk_bytes))
+        return F.transform(starts, lambda start: F.substring(payload, start, F.lit(chunk_bytes)))
+
+    # A lambda copies a column each time it reads it, so the payload is bound to a variable first.
+    whole = records.withColumn("sha1", F.sha1(body)).select(
         warc_head.alias("warc_head"),
         http_head.cast("binary").alias("http_head"),
-        F.size(starts).alias("chunks"),
-        F.transform(starts, lambda start: F.substring(body, start + 1, size)).alias("parts"),
+        F.transform(F.array(stored), cut)[0].alias("parts"),
     )
-    chunks = cut.select("*", F.posexplode("parts").alias("chunk_no", "data"))
+    counted = whole.withColumn("chunks", F.size("parts"))
+    chunks = counted.select("*", F.posexplode_outer("parts").alias("chunk_no", "data"))
     return chunks.withColumn("is_last", F.col("chunk_no") == F.col("chunks") - 1)
 
 

@@ -90,6 +90,14 @@ def test_chunks_carry_running_digests_and_can_be_written_in_any_order(spark, tmp
         warc.write_chunks(chunks.where("NOT is_last"), str(tmp_path / "broken"))
 
 
+def test_payloads_that_end_around_a_chunk_edge_or_take_many_chunks(spark, tmp_path):
+    texts = [LONG_TEXT[:size] for size in (1, 255, 256, 257, 512)] + [LONG_TEXT * 2]
+    rows = [(at, "http://a/", html) for at, html in enumerate(texts)]
+    chunks = warc.read_chunks(spark, archived(spark, tmp_path, rows, chunk_bytes=256))
+    expected = Counter(summary(at, html, "response") for at, html in enumerate(texts))
+    assert bag(warc.summarise_records(chunks), *COLUMNS) == expected
+
+
 def test_plain_files_of_other_writers_are_read_unless_they_are_cut_short(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(FOREIGN * 2)
     chunks = warc.read_chunks(spark, str(tmp_path)).withColumn("kind", warc.header("WARC-Type"))
