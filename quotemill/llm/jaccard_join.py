@@ -105,10 +105,39 @@ def similar_pairs(
     """
     texts = Corpus.of(docs, id_col, text_col).texts
     _, members, sets = _classes(texts, rule)
+    named = members.join(texts, "key").select(F.col("id").alias("doc_id"), "class_id")
+    return _all_links(sets, rule).toDF("class_a", "class_b"), named
+
+
+def count_links(
+    docs: DataFrame, rule: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Add `n_links` to every row: the number of other rows that it links with directly.
+
+    Rows are read as by `group_near_copies`. Copies of a set are counted without being paired, but
+    all links between different sets are found, at the cost of `similar_pairs`.
+    """
+    corpus = Corpus.of(docs, id_col, text_col)
+    return corpus.annotate(_link_counts(corpus.texts, rule))
+
+
+@materialized
+def _link_counts(texts: DataFrame, rule: Similarity) -> DataFrame:
+    loners, members, sets = _classes(texts, rule)
+    sizes, links = materialize(members.groupBy("class_id").count()), _all_links(sets, rule)
+    both_ways = links.union(links.select("b", "a")).toDF("class_id", "other")
+    partners = spread_join(both_ways, sizes.toDF("other", "count"), ["other"], ["class_id"])
+    reached = sizes.unionByName(partners.drop("other")).groupBy("class_id")
+    totals = reached.agg((F.sum("count") - 1).alias("n_links"))
+    counted = spread_join(members, totals, ["class_id"], ["key"], loads=sizes)
+    return counted.select("key", "n_links").union(loners.select("key", F.lit(0)))
+
+
+def _all_links(sets: DataFrame, rule: Similarity) -> DataFrame:
+    """Every link between distinct sets, once."""
     lists, links = _prefix_index(sets, rule)
     candidates, _ = _across_groups(lists.withColumn("group", F.col("key")), rule)
-    named = members.join(texts, "key").select(F.col("id").alias("doc_id"), "class_id")
-    return links(candidates).toDF("class_a", "class_b"), named
+    return links(candidates)
 
 
 @materialized

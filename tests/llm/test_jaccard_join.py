@@ -10,6 +10,7 @@ from quotemill.llm import jaccard_join
 from quotemill.llm.jaccard_join import (
     Similarity,
     adaptive_prefixes,
+    count_links,
     drop_near_copies,
     group_near_copies,
     similar_pairs,
@@ -82,6 +83,19 @@ def test_all_links_can_be_listed(spark):
     assert len(expected) > 100 and found == expected
 
 
+def test_links_are_counted_over_copies_near_copies_and_odd_rows(spark):
+    rng, rows = random.Random(1), [*ODD_ROWS[:-2], (20, prose(20, 90))]
+    for doc_id in range(21, 120):
+        rows.append((doc_id, edited(rng, rng.choice(rows[3:])[1], rng.randrange(4), 5_000)))
+    sets = [shingles(text, 5) for _, text in rows]
+    expected = Counter(
+        (doc_id, sum(100 * len(a & b) >= 80 * len(a | b) for b in sets) - 1 if a else 0)
+        for (doc_id, _), a in zip(rows, sets)
+    )
+    assert len({links for _, links in expected}) > 5
+    assert bag(count_links(with_clashes(table(spark, rows))), "doc_id", "n_links") == expected
+
+
 @pytest.mark.parametrize("edits, share", [(range(6), 1 / 250), ([2], 1 / 8)])
 def test_a_crowd_needs_few_comparisons_with_or_without_its_original(spark, edits, share):
     rng, rows = random.Random(0), []
