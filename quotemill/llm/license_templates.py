@@ -61,6 +61,30 @@ _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you
 _MOZILLA = f"""This Source Code {_optional("Form")} is subject to the terms of the Mozilla Public
     License, {_one_of("v", "version")} 2.0."""
 
+# The short SPDX identifier by which a source file declares each license.
+_IDENTIFIERS = {
+    "mit": "MIT",
+    "isc": "ISC",
+    "bsd-2": "BSD-2-Clause",
+    "bsd-3": "BSD-3-Clause",
+    "apache-2": "Apache-2.0",
+    "mpl-2": "MPL-2.0",
+    "gpl-2": "GPL-2.0",
+    "gpl-3": "GPL-3.0",
+    "lgpl-2.1": "LGPL-2.1",
+    "lgpl-3": "LGPL-3.0",
+    "agpl-3": "AGPL-3.0",
+    "unlicense": "Unlicense",
+}
+
+
+def _tag(label: str, identifier: str) -> Template:
+    """The identifier by itself, or as the second license of an expression."""
+    first = f"""{_one_of(*(one.replace(".", " ") for one in _IDENTIFIERS.values()))}
+        {_optional(_one_of("only", "or later"))} {_one_of("OR", "AND")}"""
+    markup = f"SPDX-License-Identifier: {_optional(first)} {identifier}"
+    return Template(f"{label} tag", label, markup)
+
 
 def _gnu(label: str, kind: str, version: str) -> tuple[Template, Template]:
     title = f"GNU {kind} General Public License"
@@ -105,5 +129,6 @@ TEMPLATES = (
         "unlicense",
         "This is free and unencumbered software released into the public domain.",
     ),
+    *(_tag(label, identifier) for label, identifier in _IDENTIFIERS.items()),
     Template("reservation", "all-rights-reserved", "All rights reserved."),
 )
