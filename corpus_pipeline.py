@@ -26,7 +26,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     If no row has a language, there is nothing to judge by, and all texts with a letter stay.
     """
     model = train_languages(docs)
-    return keep_identified(docs, model) if model.trees else docs.where(docs.text.rlike(r"\p{L}"))
+    if not model.languages:
+        return docs.where(docs.text.rlike(r"\p{L}"))
+    return keep_identified(docs, model)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

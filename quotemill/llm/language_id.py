@@ -5,8 +5,12 @@ best: PPM with escape method C and exclusions (Moffat, "Implementing the PPM Dat
 Scheme", 1990), with the counts frozen after training. Texts are read whole, in lower case.
 
 A gram, which is a context and the byte after it, is one integer: its bytes behind a leading 1.
+
+Every gram is kept, however rare. Trees that fit a task travel with the tasks. Larger ones stay in a
+table, where the texts' grams meet them block by block; the code lengths are the same either way.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,10 +19,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quotemill.llm.batches import flatten, map_slices, per_text
-from quotemill.llm.corpus import text_or_empty, unused_name, with_fields
-from quotemill.operators.tasks import ship_with_tasks
+from quotemill.llm.batches import flatten, map_slices, owners, per_text
+from quotemill.llm.corpus import narrow, text_or_empty, unused_name, with_fields
+from quotemill.operators.skew import spread_join
+from quotemill.operators.tasks import as_lists, ship_with_tasks
 from quotemill.sources import scratch
 
 ship_with_tasks(__name__)
@@ -27,6 +33,7 @@ UNDETERMINED = "und"
 
 _HIGHEST_ORDER = 6
 _BYTES_AT_ONCE = 4 << 20
+_PREDICTION = "lang_pred string, score double, bits_per_byte double"
 
 
 class ContextTree:
@@ -82,57 +89,134 @@ class LanguageModel:
                 row[present] += np.add.reduceat(bits, bounds[:-1][present])
         return lengths, pc.binary_length(texts).to_numpy()
 
+    @property
+    def languages(self) -> list[str]:
+        """The languages that were learned."""
+        return list(self.trees)
+
+    def with_prediction(self, docs: DataFrame, text: Column, name: str) -> DataFrame:
+        """Add each text's prediction as a struct, without a shuffle."""
+        languages = np.array([*self.trees, UNDETERMINED], object)
+
+        def predict(texts: pa.Array) -> list:
+            if not self.trees:
+                return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), pa.nulls(len(texts))]
+            lengths, sizes = self.code_lengths(texts)
+            blank, shortest = _blank(texts), lengths.min(axis=0)
+            return [
+                languages[np.where(blank, -1, lengths.argmin(axis=0))],
+                np.where(blank, 0, 1 / np.exp2(shortest - lengths).sum(axis=0)),
+                pa.array(shortest / np.maximum(sizes, 1), mask=blank),
+            ]
+
+        return docs.withColumn(name, per_text(predict, _PREDICTION, text))
+
+
+@dataclass(frozen=True)
+class StoredLanguageModel:
+    """Trees too large for a task, as a table of the `count` of each `lang` and `gram`."""
+
+    order: int
+    languages: list[str]
+    counts: DataFrame
+    blocks: int
+
+    def with_prediction(self, docs: DataFrame, text: Column, name: str) -> DataFrame:
+        """Add each text's prediction as a struct. The rows are numbered and stored for that."""
+        key = unused_name(docs, "key")
+        keyed = scratch.materialize(docs.withColumn(key, F.monotonically_increasing_id()))
+        found = self._predictions(keyed.select(key, text).toDF("key", "text")).toDF(key, name)
+        blank = _prediction(F.lit(UNDETERMINED), F.lit(0), F.lit(None))
+        joined = keyed.join(narrow(found), key, "left").drop(key)
+        return joined.withColumn(name, F.coalesce(name, blank))
+
+    @scratch.materialized
+    def _predictions(self, texts: DataFrame) -> DataFrame:
+        """The key and prediction of each text that has a letter."""
+        uses = scratch.materialize(_gram_uses(texts, self.order))
+        coded = spread_join(uses, self._bits(uses.select("gram").distinct()), ["gram"], ["key"])
+        sums = (F.sum(F.col("count") * F.col("bits")[at]) for at in range(len(self.languages)))
+        totals = coded.groupBy("key").agg(
+            F.array(*sums).alias("lengths"), F.sum("count").alias("bytes")
+        )
+        shortest = F.col("shortest")
+        best = F.array_position("lengths", shortest).cast("int")
+        odds = F.aggregate("lengths", F.lit(0.0), lambda total, one: total + 2 ** (shortest - one))
+        fields = F.element_at(F.lit(self.languages), best), 1 / odds, shortest / F.col("bytes")
+        return totals.withColumn("shortest", F.array_min("lengths")).select(
+            "key", _prediction(*fields).alias("prediction")
+        )
+
+    def _bits(self, grams: DataFrame) -> DataFrame:
+        """Each gram's code length in each language.
+
+        The longer contexts of a gram all end in the same two bytes, which choose its block. The
+        grams of one and two bytes are few, and go to every block.
+        """
+        order, languages, is_short = self.order, self.languages, F.col("gram") < 256**3
+        short = self.counts.where(is_short).toArrow()
+
+        def code(wanted: pa.Table, longer: pa.Table) -> pa.Table:
+            own = [longer.select(short.column_names).cast(short.schema)] if len(longer) else []
+            trees = _trees(pa.concat_tables([short, *own]), languages, order)
+            ascending = np.sort(wanted["gram"].to_numpy())
+            bits = np.column_stack([tree.bits(ascending) for tree in trees.values()])
+            return pa.table({"gram": ascending, "bits": as_lists(bits)})
+
+        block = F.pmod(F.xxhash64(F.shiftright("gram", 8) % 256**2), self.blocks)
+        wanted, longer = (
+            rows.withColumn("block", block).groupBy("block")
+            for rows in (grams, self.counts.where(~is_short))
+        )
+        return wanted.cogroup(longer).applyInArrow(code, "gram long, bits array<double>")
+
 
-@scratch.scope()
 def train_languages(
     docs: DataFrame,
     text_col: str = "text",
     lang_col: str = "lang",
     order: int = 4,
-    grams_per_order: int = 100_000,
+    grams_per_task: int = 4_000_000,
     max_languages: int = 256,
-) -> LanguageModel:
+) -> LanguageModel | StoredLanguageModel:
     """Count the contexts of up to `order` bytes in all rows that have a language and a text.
 
-    A gram stays in the tree if it ends at least one in `grams_per_order` of its language's bytes,
-    and rarer ones are predicted by shorter contexts. So whatever the corpus, the model holds at
-    most that many grams per order and language. More than `max_languages` are refused. A repeated
-    row counts each time, and no labelled text gives a model without languages.
+    With more than `grams_per_task` grams in all, the model stays in a scratch table. That makes it
+    slower to apply, but changes no result. More than `max_languages` are refused. A repeated row
+    counts each time, and no labelled text gives a model without languages.
     """
     if not 0 <= order <= _HIGHEST_ORDER:
         raise ValueError(f"order must be from 0 to {_HIGHEST_ORDER}")
-    texts = docs.select(F.col(lang_col).cast("string"), F.make_valid_utf8(text_or_empty(text_col)))
+    texts = docs.select(F.col(lang_col).cast("string"), _valid_text(text_col))
     labelled = texts.toDF("lang", "text").where(F.col("lang") != UNDETERMINED)
     counts = scratch.materialize(_gram_counts(labelled, order))
 
-    single_byte = F.col("gram") < 2 * 256
-    sizes = counts.where(single_byte).groupBy("lang").agg(F.sum("count").alias("bytes"))
-    languages = sorted(row.lang for row in sizes.take(max_languages + 1))
+    sizes = dict(counts.groupBy("lang").count().take(max_languages + 1))
+    languages, grams = sorted(sizes), sum(sizes.values())
     if len(languages) > max_languages:
         raise ValueError(f"{lang_col} has more than {max_languages} languages")
-    frequent = F.col("count") >= F.col("bytes") / grams_per_order
-    kept = counts.join(F.broadcast(sizes), "lang").where(single_byte | frequent).toArrow()
-
-    trees = {}
-    for language in languages:
-        own = kept.filter(pc.field("lang") == language)
-        trees[language] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
-    return LanguageModel(order, trees)
+    if grams > grams_per_task:
+        return StoredLanguageModel(order, languages, counts, math.ceil(grams / grams_per_task))
+    return LanguageModel(order, _trees(counts.toArrow(), languages, order))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel | StoredLanguageModel, text_col: str = "text"
+) -> DataFrame:
     """Add `lang_pred`, its `score` and its `bits_per_byte`, from each row's text alone.
 
     The score is the language's probability if all are equally likely beforehand. A tie goes to the
     first language in alphabetical order. If the text is null or has no letter, or the model has no
     language, the prediction is `und` with score 0 and null bits.
     """
-    return with_fields(docs, _prediction(model, text_col))
+    name = unused_name(docs, "prediction")
+    predicted = model.with_prediction(docs, _valid_text(text_col), name)
+    return with_fields(predicted, F.col(name)).drop(name)
 
 
 def keep_identified(
     docs: DataFrame,
-    model: LanguageModel,
+    model: LanguageModel | StoredLanguageModel,
     text_col: str = "text",
     min_score: float = 0.65,
     max_bits_per_byte: float = 8.0,
@@ -144,26 +228,42 @@ def keep_identified(
     name = unused_name(docs, "prediction")
     found = F.col(name)
     accepted = (found.score >= min_score) & (found.bits_per_byte <= max_bits_per_byte)
-    return docs.withColumn(name, _prediction(model, text_col)).where(accepted).drop(name)
-
-
-def _prediction(model: LanguageModel, text_col: str) -> Column:
-    languages = np.array([*model.trees, UNDETERMINED], object)
-
-    def predict(texts: pa.Array) -> list:
-        if not model.trees:
-            return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), pa.nulls(len(texts))]
-        lengths, sizes = model.code_lengths(texts)
-        blank = ~pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        shortest = lengths.min(axis=0)
-        return [
-            languages[np.where(blank, -1, lengths.argmin(axis=0))],
-            np.where(blank, 0, 1 / np.exp2(shortest - lengths).sum(axis=0)),
-            pa.array(shortest / np.maximum(sizes, 1), mask=blank),
-        ]
+    return model.with_prediction(docs, _valid_text(text_col), name).where(accepted).drop(name)
+
+
+def _prediction(*fields: Column) -> Column:
+    return F.struct(*fields).cast(StructType.fromDDL(_PREDICTION))
+
+
+def _valid_text(name: str) -> Column:
+    return F.make_valid_utf8(text_or_empty(name))
+
+
+def _blank(texts: pa.Array) -> np.ndarray:
+    return ~pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+
 
-    schema = "lang_pred string, score double, bits_per_byte double"
-    return per_text(predict, schema, F.make_valid_utf8(text_or_empty(text_col)))
+def _trees(counts: pa.Table, languages: list[str], order: int) -> dict[str, ContextTree]:
+    trees = {}
+    for language in languages:
+        own = counts.filter(pc.equal(counts["lang"], language))
+        trees[language] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
+    return trees
+
+
+def _gram_uses(texts: DataFrame, order: int) -> DataFrame:
+    """How often each text with a letter has each longest gram; a long text may list one twice."""
+
+    def count(batch: pa.RecordBatch) -> list:
+        lettered, parts = batch.filter(~_blank(batch["text"])), []
+        for grams, bounds in _grams(lettered["text"], order):
+            keys = lettered["key"].take(owners(bounds, np.arange(len(grams))))
+            uses = pa.table({"key": keys, "gram": grams}).group_by(["key", "gram"], False)
+            parts.append(uses.aggregate([([], "count_all")]))
+        counted = pa.concat_tables(parts)
+        return [counted[name].combine_chunks() for name in ("key", "gram", "count_all")]
+
+    return map_slices(texts, count, "key long, gram long, count long")
 
 
 def _gram_counts(labelled: DataFrame, order: int) -> DataFrame:

@@ -59,12 +59,28 @@ def test_code_lengths_are_those_of_the_textbook(spark, monkeypatch, order):
         assert list(row) == pytest.approx([textbook_bits(training, text, order) for text in texts])
 
 
-def test_a_pruned_tree_still_gives_probabilities(spark):
-    trained = train_languages(table(spark, [(prose(1, 500), "x")], LABELLED), grams_per_order=200)
+def test_a_tree_gives_probabilities(spark):
+    trained = train_languages(table(spark, [(prose(1, 500), "x")], LABELLED))
     (lengths,), _ = trained.code_lengths(pa.array(["1 w2", *(f"1 w2{c}" for c in " w0123456789")]))
     assert 0.9 < (2 ** (lengths[0] - lengths[1:])).sum() <= 1
 
 
+@pytest.mark.parametrize("order", [0, 4])
+def test_a_model_too_large_for_a_task_gives_the_same_results(spark, order):
+    samples = table(spark, SAMPLES, LABELLED)
+    whole = train_languages(samples, order=order)
+    stored = train_languages(samples, order=order, grams_per_task=20)
+    assert stored.blocks > 1
+    texts = ["they are in the garden " * 3, "die Kinder täten", "t", "123 ?!", None, "Привет, мир"]
+    docs = with_clashes(table(spark, enumerate(texts * 2)))
+    expected, found = (identify_languages(docs, one) for one in (whole, stored))
+    assert found.dtypes == expected.dtypes
+    for row, wanted in zip(sorted(found.collect()), sorted(expected.collect()), strict=True):
+        assert row.asDict() == pytest.approx(wanted.asDict())
+    assert bag(keep_identified(docs, stored)) == bag(keep_identified(docs, whole))
+    assert identify_languages(table(spark, [(1, "")]), stored).first().lang_pred == "und"
+
+
 def test_predictions_and_rejections(spark, model):
     texts = ["they are in the garden", "die Kinder sind im Garten", "123 ?!", None, "Привет, мир"]
     docs = with_clashes(table(spark, enumerate(texts)))

@@ -4,8 +4,10 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from quotemill.llm import language_id
 from quotemill.sources.scratch import materialize
 from tests.llm.support import ODD_ROWS, bag, prose, table, with_clashes
 
@@ -46,6 +48,22 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, data_dir):
     assert survivors == list(map(Counter, expected))
 
 
+@pytest.mark.parametrize("factor", [1, 1_000])
+def test_texts_with_rare_wording_stay_at_any_corpus_size(spark, data_dir, monkeypatch, factor):
+    counted = language_id._gram_counts
+    monkeypatch.setattr(
+        language_id,
+        "_gram_counts",
+        lambda *args: counted(*args).withColumn("count", F.col("count") * factor),
+    )
+    # The phone number, address and key are made up for the test.
+    lines = ["Released under the MIT license.", "Call +1 555-0142 or 192.0.2.17", "key=QZXJ-kvbp"]
+    texts = [prose(0, 60_000), *(f"{prose(1, 3)} {line}" for line in lines)]
+    rows = [(at, text, "xx") for at, text in enumerate(texts)] + [(9, "чужой текст", None)]
+    kept = corpus_pipeline.identify_language(spark, table(spark, rows, DOCUMENTS), data_dir)
+    assert bag(kept, "doc_id") == Counter((at,) for at in range(len(texts)))
+
+
 def test_odd_unlabelled_rows_and_clashing_columns(spark, data_dir):
     docs = with_clashes(table(spark, [(*row, None) for row in ODD_ROWS], DOCUMENTS))
     lettered, *others = ids_after_each_stage(spark, docs, data_dir)
