@@ -59,6 +59,14 @@ def test_code_lengths_are_those_of_the_textbook(spark, monkeypatch, order):
         assert list(row) == pytest.approx([textbook_bits(training, text, order) for text in texts])
 
 
+def test_grams_seen_once_in_a_large_corpus_count_in_the_code_length(spark):
+    training = [prose(2, 40_000), "a quixotic zebra"]
+    trained = train_languages(table(spark, [(text, "x") for text in training], LABELLED))
+    text = "w12 quixotic zebras"
+    found = identify_languages(table(spark, [(1, text)]), trained).first()
+    assert found.bits_per_byte == pytest.approx(textbook_bits(training, text, 4) / len(text))
+
+
 def test_a_tree_gives_probabilities(spark):
     trained = train_languages(table(spark, [(prose(1, 500), "x")], LABELLED))
     (lengths,), _ = trained.code_lengths(pa.array(["1 w2", *(f"1 w2{c}" for c in " w0123456789")]))
