@@ -9,6 +9,7 @@ blocked if its smoothed share of bad labels is high. Everything here is built-in
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -39,8 +40,7 @@ class TreeSettings:
 
     A branch stands out with `min_labels` labels whose bad share is `min_gap` and `min_z` standard
     errors away from its siblings'. A template's share is smoothed with `prior_weight` labels at
-    the rate of the whole table, and blocks from `block_purity` on. In a path of more than
-    `max_depth` segments, the remaining ones count as one.
+    the rate of the whole table, and blocks from `block_purity` on.
     """
 
     min_labels: int = 5
@@ -48,7 +48,6 @@ class TreeSettings:
     min_z: float = 3.0
     prior_weight: float = 4.0
     block_purity: float = 0.7
-    max_depth: int = 6
 
 
 def judge_urls(
@@ -122,12 +121,14 @@ def _templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
         F.count("bad").alias("labelled"),
         F.count_if("bad").alias("bad"),
     )
-    segments = F.split("shape", "/", settings.max_depth)
-    shapes = materialize(tallied.withColumns({"segments": segments, "template": F.lit("")}))
-    overall = F.try_divide(F.sum("bad"), F.sum("labelled"))
-    depth, prior = shapes.select(F.max(F.size("segments")), overall).first()
-    for level in range(depth or 0):
-        shapes = _descend(shapes.withColumn("segment", F.get("segments", level)), settings)
+    at_root = {"segments": F.split("shape", "/"), "template": F.lit("")}
+    shapes, finished = materialize(tallied.withColumns(at_root)), []
+    (prior,) = shapes.select(F.try_divide(F.sum("bad"), F.sum("labelled"))).first()
+    while not finished or not shapes.isEmpty():
+        shapes = _descend(shapes, settings)
+        finished.append(shapes.where(F.size("segments") == 0))
+        shapes = shapes.where(F.size("segments") > 0)
+    shapes = reduce(DataFrame.unionByName, finished)
 
     labelled, weight = F.sum("labelled"), settings.prior_weight
     purity = F.try_divide(F.sum("bad") + weight * (prior or 0.0), labelled + weight)
@@ -139,21 +140,44 @@ def _templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
 
 @materialized
 def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Extend each shape's template by its `segment`, or by `*` if that branch is merged."""
-    parent, branch = ["host", "template"], ["host", "template", "segment"]
-    going_on = shapes.where(F.isnotnull("segment")).groupBy(*branch)
-    branches = materialize(going_on.agg(*(F.sum(name).alias(name) for name in _TALLIES)))
+    """Move each shape's `segments` to its template, down to the next level where one stands out.
+
+    Until then the shapes of a template stay together, so all those levels are judged at once: the
+    number of passes follows the nesting of the branches that stand out, not the length of a path.
+    """
+    node = F.unhex(F.sha2(F.concat("host", "template"), 256))
+    placed, parent = shapes.withColumn("node", node), ["node", "level"]
+    steps = placed.select("node", *_TALLIES, F.posexplode("segments").alias("level", "segment"))
+    sums = (F.sum(name).alias(name) for name in _TALLIES)
+    branches = materialize(steps.groupBy(*parent, "segment").agg(*sums))
     totals = (F.sum(name).alias(f"all_{name}") for name in _TALLIES)
-    parents = branches.groupBy(*parent).agg(*totals)
-    only_child = F.col("count") == F.col("all_count")
-    named = (
+    shared_name = F.when(F.count("*") == 1, F.min("segment")).otherwise("*")
+    parents = branches.groupBy(*parent).agg(*totals, shared_name.alias("name"))
+    named = materialize(
         spread_join(branches, parents, parent, ["segment"])
-        .where(only_child | _stands_out(settings))
-        .select(*branch, F.col("segment").alias("name"))
+        .where(_stands_out(settings))
+        .select(*parent, "segment", F.col("segment").alias("name"))
     )
-    step = F.when(F.isnotnull("segment"), F.coalesce("name", F.lit("*")))
-    joined = spread_join(shapes, named, branch, ["shape"], "left")
-    return joined.withColumn("template", F.concat_ws("/", "template", step)).drop("segment", "name")
+
+    splits = named.groupBy("node").agg(F.min("level").alias("split"))
+    trunks = (
+        parents.join(splits, "node", "left")
+        .where("split IS NULL OR level <= split")
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_list(F.struct("level", "name")))["name"].alias("trunk"))
+    )
+    level = F.least(F.size("segments"), F.size("trunk")) - 1
+    advanced = {
+        "level": level,
+        "segment": F.get("segments", level),
+        "merged": F.get("trunk", level),
+        "template": F.concat_ws("/", "template", F.slice("trunk", 1, level)),
+        "segments": F.slice("segments", level + 2, F.size("segments")),
+    }
+    walked = spread_join(placed, trunks, ["node"], ["shape"]).withColumns(advanced).drop("trunk")
+    joined = spread_join(walked, named, [*parent, "segment"], ["shape"], "left")
+    template = F.concat_ws("/", "template", F.coalesce("name", "merged"))
+    return joined.withColumn("template", template).select(*shapes.columns)
 
 
 def _stands_out(settings: TreeSettings) -> Column:

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 from quotemill.llm.queries import URL_RULES
-from quotemill.llm.url_filter import ALLOW, BLOCK, Rule, TreeSettings, judge_urls
+from quotemill.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from tests.llm.support import bag, table, with_clashes
 
 PAGES = "page_id long, url string, bad boolean"
@@ -47,10 +47,26 @@ def test_similar_branches_merge_and_a_pure_template_blocks_unlabelled_urls(spark
     assert judged.where("host = 'b.net'").first().purity == pytest.approx((1 + 4 * 21 / 61) / 5)
 
 
+@pytest.mark.parametrize("depth", [5, 300])
+def test_branches_split_and_merge_at_any_depth(spark, depth):
+    stem, users = "/k" * depth, "ghijklmnopqrstuvwxyz"
+    tails = {"ads/1": True, "posts/1": False, "mixed/on/spam/1": True, "mixed/on/news": False}
+    tails |= {"posts/2": False, "posts/3": False, "posts/4": False, "mixed/on/spam/2": True}
+    rows = [(f"http://a{stem}/{user}/{end}", bad) for user in users for end, bad in tails.items()]
+    rows += [(f"http://a{stem}/new/ads/7", None), ("http://a/k", None)]
+    assert bag(judge_urls(pages(spark, rows)), "template", "verdict") == {
+        (stem + "/*/ads/{n}", BLOCK): 21,
+        (stem + "/*/posts/{n}", ALLOW): 80,
+        (stem + "/*/mixed/on/spam/{n}", BLOCK): 40,
+        (stem + "/*/mixed/on/news", ALLOW): 20,
+        ("/k", ALLOW): 1,
+    }
+
+
 def test_odd_rows_clashing_columns_and_tied_rules(spark):
     rows = [(None, "http://a" + "/x" * 5_000, None)] * 2 + [(1, "http://b/", True), (1, "", None)]
     rules = [Rule(ALLOW, "a", "/x"), Rule(BLOCK, "a", "/x")]
-    judged = judge_urls(with_clashes(table(spark, rows, PAGES)), rules, TreeSettings(max_depth=2))
+    judged = judge_urls(with_clashes(table(spark, rows, PAGES)), rules)
     assert bag(judged, "page_id", "host", "verdict", "count") == Counter(
         [(None, "a", BLOCK, "mine")] * 2 + [(1, "b", BLOCK, "mine"), (1, "", ALLOW, "mine")]
     )
