@@ -4,7 +4,11 @@ The markup is that of the SPDX license list:
 
     <<beginOptional>> ... <<endOptional>>   may be left out; regions may nest
     <<var;name="x";match="a|b c">>          one of the listed phrases
-    <<var;name="x";match=".+">>             any other pattern: up to `free_words` words of any kind
+    <<var;name="x";match=".{0,20}">>        any words, as many as 20 characters can hold
+    <<var;name="x";match=".+">>             any other pattern: any number of words of any kind
+
+A region without a bound ends where the rest of its template first matches, or with the text if the
+template has no more wording.
 
 All other wording is mandatory and must match word for word. A word is a run of ASCII letters and
 digits and of non-ASCII characters, with A-Z in lower case, so punctuation, comment marks and line
@@ -13,8 +17,8 @@ pass without a shuffle.
 """
 
 import re
-from collections.abc import Sequence
-from itertools import count
+from collections.abc import Callable, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +47,6 @@ def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
     text_col: str = "text",
-    free_words: int = 16,
 ) -> DataFrame:
     """Add `n_words`, `matches`, their distinct sorted `licenses`, and the `coverage` of the text.
 
@@ -51,7 +54,7 @@ def scan_licenses(
     from 0. Coverage is the share of the words that lie in a match. Each row is judged by itself,
     and a null or empty text has no words, no matches and coverage 0.
     """
-    automaton = _Automaton([template.markup for template in templates], free_words)
+    automaton = _Automaton([template.markup for template in templates])
     names = pa.array([template.name for template in templates], pa.string())
     labels = pa.array([template.label for template in templates], pa.string())
 
@@ -78,41 +81,70 @@ def scan_licenses(
 class _Automaton:
     """A nondeterministic automaton without empty moves: each word of a template is one state."""
 
-    def __init__(self, markups: Sequence[str], free_words: int):
+    def __init__(self, markups: Sequence[str]):
         self._symbols: dict[str, int] = {}
         self._edges: list[tuple[int, int, int]] = []
         self._states = 1
-        ends = [self._compile(markup, free_words) for markup in markups]
+        ends = [self._compile(markup) for markup in markups]
         self._accepts = np.full(self._states, -1)
         for template, states in enumerate(ends):
             self._accepts[list(states)] = template
         self._alphabet = _FIRST_WORD + len(self._symbols)
         source, symbol, self._targets = np.array(sorted(self._edges), np.int64).reshape(-1, 3).T
         self._moves = source * self._alphabet + symbol
+        self._last_states = np.array([max(states) for states in ends], np.int64)
+        # The states of the regions without a bound, and the words that lead out of each.
+        self._loops = source[source == self._targets]
+        self._exits = {loop: symbol[source == loop] for loop in self._loops}
 
     def matches(self, words: Words) -> np.ndarray:
         """The start, template and length of each match, in order. All starts advance together."""
         known = pc.index_in(words.vocabulary, pa.array(list(self._symbols), words.vocabulary.type))
         symbols = pc.add(known, _FIRST_WORD).fill_null(_OTHER_WORD).to_numpy()[words.codes]
         start = np.flatnonzero(np.isin(np.arange(self._alphabet), self._moves)[symbols])
-        state, found = np.full(len(start), _START), []
-        for length in count(1):
+        state, at, found = np.full(len(start), _START), start, []
+
+        @cache
+        def exits(loop: int) -> np.ndarray:
+            return np.append(np.flatnonzero(np.isin(symbols, self._exits[loop])), len(symbols))
+
+        while True:
             row = state * self._alphabet
-            asked = np.concatenate([row + symbols[start + length - 1], row + _ANY_WORD])
-            run, edge = look_up(self._moves, asked)
-            runs = np.unique(np.tile(start, 2)[run] * self._states + self._targets[edge])
-            start, state = np.divmod(runs, self._states)
-            reached = np.stack([start, self._accepts[state], np.full(len(start), length)])
+            run, edge = look_up(self._moves, np.concatenate([row + symbols[at], row + _ANY_WORD]))
+            moved = np.tile(start, 2)[run] * self._states + self._targets[edge]
+            runs, first = np.unique(moved, return_index=True)
+            (start, state), at = np.divmod(runs, self._states), np.tile(at, 2)[run[first]] + 1
+            reached = np.stack([start, self._accepts[state], at - start])
             found.append(reached[:, self._accepts[state] >= 0])
-            goes_on = start + length < words.bounds[owners(words.bounds, start) + 1]
-            start, state = start[goes_on], state[goes_on]
+            end = words.bounds[owners(words.bounds, start) + 1]
+            goes_on = (at < end) & ~self._closed(runs)
+            start, state, at = start[goes_on], state[goes_on], at[goes_on]
             if not len(start):
                 break
+            at = np.minimum(self._skip(start, state, at, exits), end[goes_on] - 1)
         start, template, length = matches = np.hstack(found)
         matches = matches[:, np.lexsort([-length, template, start])]
         return matches[:, run_starts(*matches[:2])]
 
-    def _compile(self, markup: str, free_words: int) -> set[int]:
+    def _closed(self, runs: np.ndarray) -> np.ndarray:
+        """Which runs wait in a region after which their template has just matched."""
+        state = runs % self._states
+        last = runs - state + self._last_states[np.searchsorted(self._last_states, state)]
+        before, through = np.searchsorted(runs[self._accepts[state] >= 0], [runs, last], "right")
+        return np.isin(state, self._loops) & (before < through)
+
+    def _skip(
+        self, start: np.ndarray, state: np.ndarray, at: np.ndarray, exits: Callable
+    ) -> np.ndarray:
+        """A start whose runs all wait in regions goes straight to the next word that leaves one."""
+        due = at.copy()
+        for loop in np.intersect1d(state, self._loops):
+            waits = state == loop
+            due[waits] = exits(loop)[np.searchsorted(exits(loop), at[waits])]
+        firsts = run_starts(start)
+        return np.repeat(np.minimum.reduceat(due, firsts), np.diff(firsts, append=len(start)))
+
+    def _compile(self, markup: str) -> set[int]:
         """Add a template, and return the states in which it may end."""
         tails, skipped = {_START}, []
         for position, part in enumerate(re.split(r"<<(.*?)>>", markup, flags=re.DOTALL)):
@@ -125,7 +157,8 @@ class _Automaton:
             elif listed := re.fullmatch(r'var;.*match="([\w\s|-]+)"', part, re.DOTALL):
                 tails = set().union(*(self._wording(tails, one) for one in listed[1].split("|")))
             elif part.startswith("var;"):
-                tails = self._free_region(tails, free_words)
+                bound = re.search(r'match="\.\{(?:\d*,)?(\d+)\}\??"', part)
+                tails = self._free_region(tails, (int(bound[1]) + 1) // 2 if bound else None)
             else:
                 raise ValueError(f"unexpected markup <<{part}>>")
         if skipped or _START in tails:
@@ -138,9 +171,13 @@ class _Automaton:
             tails = self._step(tails, symbol)
         return tails
 
-    def _free_region(self, tails: set[int], most: int) -> set[int]:
+    def _free_region(self, tails: set[int], most: int | None) -> set[int]:
         """Free words never open a match: they could be left out, and would start everywhere."""
         last = tails - {_START}
+        if last and most is None:
+            (loop,) = self._step(last, _ANY_WORD)
+            self._edges.append((loop, _ANY_WORD, loop))
+            return tails | {loop}
         for _ in range(most if last else 0):
             last = self._step(last, _ANY_WORD)
             tails = tails | last
